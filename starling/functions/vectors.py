@@ -1,0 +1,53 @@
+"""Feature-vector helpers on ``array<double>`` columns and ML vectors.
+
+Arrays keep vector work inside Spark SQL's higher-order functions; MLlib
+vectors are converted at the edge with ``array_to_vector`` and
+``vector_to_array``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _c(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
+
+
+def assemble(cols: Sequence[str]) -> Column:
+    """Numeric columns as one ``array<double>``."""
+    return F.array(*[F.col(c).cast("double") for c in cols])
+
+
+def as_vector(arr: Column | str) -> Column:
+    """``array<double>`` to an MLlib dense vector."""
+    return array_to_vector(_c(arr))
+
+
+def as_array(vec: Column | str) -> Column:
+    """MLlib vector to ``array<double>``."""
+    return vector_to_array(_c(vec))
+
+
+def slice_slots(arr: Column | str, indices: Sequence[int]) -> Column:
+    """Keep the slots at the given 0-based indices, in the given order."""
+    a = _c(arr)
+    return F.array(*[F.try_element_at(a, F.lit(i + 1)) for i in indices])
+
+
+def nonzero_entries(arr: Column | str) -> Column:
+    """``array<struct<index, value>>`` of the non-zero slots (0-based index)."""
+    indexed = F.transform(_c(arr), lambda v, i: F.struct(i.alias("index"), v.alias("value")))
+    return F.filter(indexed, lambda e: e["value"] != 0)
+
+
+def count_nonzero(arr: Column | str) -> Column:
+    return F.size(F.filter(_c(arr), lambda v: v != 0))
+
+
+def max_value(arr: Column | str) -> Column:
+    return F.array_max(_c(arr))

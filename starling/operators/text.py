@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starling.functions import text as tf
 from starling.operators import ids
+from starling.session import materialize
 
 
 def term_counts(docs: DataFrame, doc: str, tokens: Column | str, term: str = "term", n: str = "n") -> DataFrame:
@@ -113,30 +114,45 @@ def word_cooccurrence(lines: DataFrame, line_key: list[str], words: Column | str
 
     Per line, an ordered pair of different words adds the line's count of
     ``w2``; a word occurring at least twice adds 1 to ``(w, w)``.  Summed over
-    lines; not symmetric.  The per-line word counts are self-joined on the
-    line key (a sparse product), and the sums are combined map-side before
-    the shuffle on the pair.
+    lines; not symmetric.
+
+    Words are replaced by dense integer ids first (a distributed dictionary),
+    so the pair stage hashes and shuffles two ints instead of two strings.
+    Each unordered pair of different words in a line is produced once by a
+    self-join of per-line counts restricted to ``a < b``; it carries both
+    counts, so one aggregate gives both ``(a, b)`` and ``(b, a)`` -- half the
+    rows of an ordered join.  Self pairs need no join at all.  The per-line
+    counts are checkpointed once, so the text is cleaned once and every later
+    step (dictionary, both join sides) reads them.
     """
     w = F.col(words) if isinstance(words, str) else words
-    per_line = (
+    counted = materialize(
         lines.select(*line_key, F.explode(w).alias("word"))
         .groupBy(*line_key, "word")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    left = per_line.select(*[F.col(k).alias(f"_l{i}") for i, k in enumerate(line_key)], F.col("word").alias("w1"), F.col("c").alias("c1"))
-    right = per_line.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(line_key)], F.col("word").alias("w2"), F.col("c").alias("c2"))
-    cond = None
-    for i in range(len(line_key)):
-        eq = left[f"_l{i}"] == right[f"_r{i}"]
-        cond = eq if cond is None else cond & eq
-    pairs = left.join(right, cond)
-    contribution = F.when(F.col("w1") != F.col("w2"), F.col("c2")).when(F.col("c1") >= 2, F.lit(1)).otherwise(F.lit(0))
-    return (
-        pairs.select("w1", "w2", contribution.alias("_add"))
-        .where(F.col("_add") > 0)
-        .groupBy("w1", "w2")
-        .agg(F.sum("_add").cast("long").alias("n"))
+    vocab = ids.fit_sorted_dictionary(counted, "word", "wid")
+    per_line = ids.encode(counted, vocab, "word", "wid").select(*line_key, "wid", "c")
+    left = per_line.select(*line_key, F.col("wid").alias("a"), F.col("c").alias("ca"))
+    right = per_line.select(*[F.col(k).alias(f"_r_{k}") for k in line_key], F.col("wid").alias("b"), F.col("c").alias("cb"))
+    cond = F.col("a") < F.col("b")
+    for k in line_key:
+        cond = cond & (left[k] == right[f"_r_{k}"])
+    halves = (
+        left.join(right, cond)
+        .groupBy("a", "b")
+        .agg(F.sum("cb").alias("n_ab"), F.sum("ca").alias("n_ba"))
+    )
+    both_ways = F.array(
+        F.struct(F.col("a").alias("a"), F.col("b").alias("b"), F.col("n_ab").alias("n")),
+        F.struct(F.col("b").alias("a"), F.col("a").alias("b"), F.col("n_ba").alias("n")),
     )
+    ordered = halves.select(F.explode(both_ways).alias("p")).select("p.a", "p.b", "p.n")
+    selves = per_line.where(F.col("c") >= 2).groupBy("wid").agg(F.count(F.lit(1)).alias("n"))
+    sums = ordered.unionByName(selves.select(F.col("wid").alias("a"), F.col("wid").alias("b"), "n"))
+    first = vocab.select(F.col("wid").alias("a"), F.col("word").alias("w1"))
+    second = vocab.select(F.col("wid").alias("b"), F.col("word").alias("w2"))
+    return sums.join(first, "a").join(second, "b").select("w1", "w2", F.col("n").cast("long").alias("n"))
 
 
 def clean_line_words(text: Column | str) -> Column:

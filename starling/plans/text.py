@@ -181,10 +181,12 @@ def review_word_cooccurrence(spark: SparkSession, base_dir: str, out_dir: str |
     lines = docs.select("review_id", F.posexplode(tf.split_lines("text")).alias("line_no", "line"))
     words = lines.select("review_id", "line_no", tx.clean_line_words("line").alias("words"))
     pairs = tx.word_cooccurrence(words, ["review_id", "line_no"], "words")
-    sinks.write_parquet(pairs, sub(out, "pairs"))
-    written = spark.read.parquet(sub(out, "pairs"))
-    sinks.write_text(written, sub(out, "lines"), "%s %s %d", "w1", "w2", "n")
-    return written
+    sinks.write_text(pairs, sub(out, "lines"), "%s %s %d", "w1", "w2", "n")
+    # Words never contain ASCII white space, so each written line splits back exactly.
+    parts = F.split(F.col("value"), " ")
+    return spark.read.text(sub(out, "lines")).select(
+        parts.getItem(0).alias("w1"), parts.getItem(1).alias("w2"), parts.getItem(2).cast("long").alias("n")
+    )
 
 
 def review_hashed_tf(spark: SparkSession, base_dir: str, num_buckets: int = 10_000) -> DataFrame:

@@ -2,8 +2,8 @@
 
 * ``review_stream_dedup`` passes each review_id once: the first arrival wins,
   later redeliveries and edits are dropped however late they come.  The
-  seen ids live in checkpointed state of an ``applyInPandasWithState``
-  operator keyed by review_id, so a restart neither repeats nor loses rows.
+  seen ids live in Spark's checkpointed de-duplication state, so a restart
+  neither repeats nor loses rows.
 * ``business_running_ratings_stream`` keeps a running count and mean per
   business over first arrivals.
 * ``late_review_monitor_stream`` counts records per arrival day, and those
@@ -12,11 +12,11 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starling.functions import time
 from starling.plans.common import job_dir
@@ -39,25 +39,37 @@ def review_arrivals(spark: SparkSession, source: str, max_files_per_trigger: int
     return stream_parquet(spark, source, SCHEMAS["reviews"], max_files_per_trigger)
 
 
-def _first_arrival(key, frames, state):
-    """Emit the earliest record of a review_id never seen before; remember it as seen."""
-    if state.exists:
+def _earliest_in_partition(batches):
+    """Keep each review_id's earliest record among this partition's rows (vectorised)."""
+    tables = [pa.Table.from_batches([b]) for b in batches]
+    if not tables:
         return
-    batch = pd.concat(list(frames), ignore_index=True)
-    order = ["received_at"] + [c for c in ARRIVAL_COLUMNS if c != "received_at"]
-    earliest = batch.sort_values(by=order, na_position="first", kind="mergesort").head(1)
-    state.update((True,))
-    yield earliest[ARRIVAL_COLUMNS]
+    table = pa.concat_tables(tables)
+    if table.num_rows == 0:
+        return
+    keys = [("review_id", "ascending"), ("received_at", "ascending")] + [
+        (c, "ascending") for c in ARRIVAL_COLUMNS if c not in ("review_id", "received_at")
+    ]
+    table = table.take(pc.sort_indices(table, sort_keys=keys, null_placement="at_start"))
+    ids = table.column("review_id")
+    starts = pc.not_equal(ids.slice(1), ids.slice(0, table.num_rows - 1))
+    mask = pa.concat_arrays([pa.array([True]), pc.fill_null(starts, True).combine_chunks()])
+    yield from table.filter(mask).to_batches()
 
 
 def first_arrivals(arrivals: DataFrame) -> DataFrame:
-    """Stateful pass-once filter: one record per review_id, its earliest arrival."""
+    """Pass-once filter: one record per review_id, its earliest arrival, never repeated.
+
+    Rows are hash-partitioned by review_id; within each micro-batch partition
+    an Arrow sort keeps the earliest record per id, and Spark's stateful
+    de-duplication (seen ids in the checkpointed state store) drops ids
+    passed in earlier micro-batches.
+    """
     return (
         arrivals.select(*ARRIVAL_COLUMNS)
-        .groupBy("review_id")
-        .applyInPandasWithState(
-            _first_arrival, ARRIVAL_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-        )
+        .repartition("review_id")
+        .mapInArrow(_earliest_in_partition, ARRIVAL_SCHEMA)
+        .dropDuplicates(["review_id"])
     )
 
 
