@@ -55,9 +55,17 @@ def inverse_doc_frequency(docs: DataFrame, doc: str, tokens: Column | str, term:
 
 
 def tf_idf(docs: DataFrame, doc: str, tokens: Column | str, term: str = "term") -> DataFrame:
-    """``(doc, term, weight)``: raw count times idf, no normalisation."""
+    """``(doc, term, weight)``: raw count times idf, no normalisation.
+
+    Document frequencies come from the per-document counts themselves (one
+    row per document and term), so the text is tokenised for one plan only;
+    the per-term idf table is joined by size (broadcast by AQE when small).
+    """
     counts = term_counts(docs, doc, tokens, term, "_n")
-    idf = inverse_doc_frequency(docs, doc, tokens, term).select(F.col(term).alias("_t"), "idf")
+    n_docs = docs.select(F.count(F.lit(1))).scalar()
+    idf = counts.groupBy(F.col(term).alias("_t")).agg(
+        F.log((n_docs + F.lit(1.0)) / (F.count(F.lit(1)) + F.lit(1.0))).alias("idf")
+    )
     return counts.join(idf, counts[term] == idf["_t"]).select(
         doc, term, (F.col("_n") * F.col("idf")).alias("weight")
     )
