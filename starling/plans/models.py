@@ -255,6 +255,21 @@ def lda_fit_metrics(spark: SparkSession, base_dir: str, k: int = 5, max_iter: in
     )
 
 
+def review_topic_mixtures(
+    spark: SparkSession, base_dir: str, k: int = 5, max_iter: int = 10, seed: int = 42
+) -> DataFrame:
+    """Topic mixture of every current review with text: ``(review_id, topics)``.
+
+    A review without any vocabulary term has an all-zero mixture; every other
+    mixture sums to 1.
+    """
+    docs = review_corpus(spark, base_dir)
+    with reused(docs) as docs:
+        _, model, vectors = fit_topics(docs, k, max_iter, seed=seed)
+        mixed = model.transform(vectors).select("review_id", vector_to_array("topicDistribution").alias("topics"))
+    return mixed
+
+
 def topic_features(rows: DataFrame, k: int, max_iter: int, seed: int = 42) -> tuple[DataFrame, list[str]]:
     """Add ``topic_0 .. topic_{k-1}``: each row's topic mixture from an LDA fitted on ``rows``' text."""
     docs = rows.withColumn("tokens", tf.clean_tokens("text"))

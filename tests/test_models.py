@@ -113,3 +113,10 @@ def test_point_classifiers(spark, base_dir):
 def test_sweep_has_one_row_per_setting(spark, base_dir):
     out = models.als_regularization_sweep(spark, base_dir, regs=(0.1, 0.3), iters=(3,), ranks=(5,)).collect()
     assert len(out) == 2
+
+
+def test_review_topic_mixtures(spark, base_dir):
+    rows = models.review_topic_mixtures(spark, base_dir, k=3, max_iter=3).collect()
+    assert len(rows) == len({r.review_id for r in rows}) > 0
+    assert all(len(r.topics) == 3 for r in rows)
+    assert all(abs(sum(r.topics) - 1) < 1e-6 or sum(r.topics) == 0 for r in rows)
