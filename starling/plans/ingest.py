@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starling.operators import ids, prepare
 from starling.plans.common import job_dir, sub
 from starling.plans.rating_sql import CURRENT_REVIEWS_CTE
-from starling.session import materialize, path_exists
+from starling.session import fresh_path, materialize, path_exists
 from starling.sources import parsing, sinks, tables
 
 DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
@@ -130,7 +130,13 @@ def upsert_reviews(
     spark = reviews.sparkSession
     order = [F.col("received_at").asc(), *[F.col(c).asc_nulls_first() for c in UPSERT_COLUMNS if c != "received_at"]]
     indexed = ids.ordered_index(reviews.select(*UPSERT_COLUMNS), order, "_arrival")
-    numbered = materialize(indexed.withColumn("_batch", (F.col("_arrival") / F.lit(batch_rows)).cast("long")))
+    # Arrivals are staged once, partitioned by batch number, so each batch
+    # reads only its own files.
+    staged = fresh_path(spark, "upsert-arrivals")
+    indexed.withColumn("_batch", (F.col("_arrival") / F.lit(batch_rows)).cast("long")).drop("_arrival").write.partitionBy(
+        "_batch"
+    ).parquet(staged)
+    numbered = spark.read.parquet(staged)
     n_batches = numbered.agg(F.max("_batch")).first()[0]
     done = set()
     if path_exists(spark, progress_dir):

@@ -29,7 +29,7 @@ from starling.operators import activity, baseline, evaluation, ids, prepare, reg
 from starling.plans import ingest
 from starling.plans.baseline import later_years, split_by
 from starling.plans.common import job_dir, reused, sub
-from starling.session import checkpoint_dir
+from starling.session import checkpoint_dir, materialize
 from starling.sources import parsing, sinks, tables
 
 # --------------------------------------------------------------------------
@@ -411,17 +411,18 @@ def logistic_fit_summary(spark: SparkSession, base_dir: str, seed: int = 42) ->
 
 
 def point_roc_curve(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
-    """ROC points ``(threshold, fpr, tpr)`` of the logistic scores on held-out points, with ``auc``."""
+    """ROC points ``(threshold, fpr, tpr)`` of the logistic scores on held-out points, with ``auc``.
+
+    The curve stays a distributed table (one row per distinct score); only
+    the single AUC number reaches the driver.
+    """
     train, test = _point_split(spark, base_dir, seed=seed)
     model, _ = _logistic_models(train)
     scored = model.transform(test).select("label", vector_to_array("probability").getItem(1).alias("score"))
     with reused(scored) as scored:
-        curve = evaluation.roc_curve(scored)
         auc = evaluation.roc_auc(scored).first().auc
-        rows = curve.collect()
-    return spark.createDataFrame(
-        [(r.threshold, r.fpr, r.tpr, auc) for r in rows], "threshold double, fpr double, tpr double, auc double"
-    )
+        curve = materialize(evaluation.roc_curve(scored))
+    return curve.select("threshold", "fpr", "tpr", F.lit(auc).cast("double").alias("auc"))
 
 
 def _indexed_pipeline(classifier, train_and_test: DataFrame, max_categories: int = 4):
