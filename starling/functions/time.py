@@ -39,3 +39,9 @@ def time_sigmoid(bucket: Column | str, midpoint: float = 1.35, slope: float = 20
 def days_since_epoch(col: Column | str) -> Column:
     """Days since 1970-01-01 of the date prefix of ``col``; NULL when unreadable."""
     return F.unix_date(parse_date_prefix(col)).cast("double")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date in UTC of a timestamp, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(micros_per_day)).cast("int"))

@@ -164,7 +164,7 @@ def run_late_monitor(arrivals: DataFrame, root: str, late_days: int = 30) -> Dat
     spark = arrivals.sparkSession
     sink, checkpoint = query_dirs(root)
     visit = time.parse_date_prefix("date")
-    arrival = F.to_date("received_at")
+    arrival = time.utc_date("received_at")
     per_day = (
         arrivals.select(
             arrival.alias("arrival_date"),
