@@ -6,6 +6,7 @@ import math
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from starling.functions import text as tf
 from starling.operators import text as tx
@@ -68,3 +69,11 @@ def test_stop_words_keep_order_and_repeats(spark):
     df = spark.createDataFrame([Row(t="The cat, the DOG don't  cat\tA")])
     got = df.select(tf.clean_tokens("t").alias("x")).first().x
     assert got == ["cat", "dog", "dont", "cat"]
+
+
+def test_large_result_comparison_detects_a_change(spark, base_dir, duck):
+    pairs = text.review_word_counts(spark, base_dir)
+    changed = pairs.withColumn("n", F.when(F.col("word") == "the", F.col("n") + 1).otherwise(F.col("n")))
+    with pytest.raises(AssertionError):
+        assert_same(changed, duck, text.REVIEW_WORD_COUNTS_SQL, large=10)
+    assert_same(pairs, duck, text.REVIEW_WORD_COUNTS_SQL, large=10)
