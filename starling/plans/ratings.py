@@ -189,6 +189,22 @@ FROM s FULL OUTER JOIN f ON s.user_id = f.user_id
 """
 
 
+def sorted_value_list(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Per key, all values sorted ascending with repeats, as one list.
+
+    Values are first counted per (key, value) -- combined map-side, so a key
+    holding a third of all rows costs one partial count per task -- and only
+    the few distinct (value, count) pairs of each key are gathered and
+    expanded into the list.
+    """
+    counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    runs = counted.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"), F.col("_n").alias("n")))).alias("_runs")
+    )
+    expanded = F.flatten(F.transform(F.col("_runs"), lambda r: F.array_repeat(r["v"], r["n"].cast("int"))))
+    return runs.select(key, expanded.alias(name))
+
+
 def cogroup_lists(
     left: DataFrame, left_key: str, left_value: str, right: DataFrame, right_key: str, right_list: str,
     key: str, left_name: str, right_name: str,
@@ -197,9 +213,7 @@ def cogroup_lists(
 
     A missing side gives an empty list, never NULL.
     """
-    lists = left.groupBy(F.col(left_key).alias("_lk")).agg(
-        F.sort_array(F.collect_list(left_value)).alias(left_name)
-    )
+    lists = sorted_value_list(left, left_key, left_value, left_name).withColumnRenamed(left_key, "_lk")
     other = right.select(
         F.col(right_key).alias("_rk"),
         F.sort_array(F.filter(F.col(right_list), lambda x: x.isNotNull())).alias(right_name),
@@ -231,9 +245,7 @@ SELECT business_id, list_sort(list(stars)) AS stars_list FROM rating_rows GROUP
 
 def business_star_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     """All stars each business received, sorted ascending."""
-    return _rating_rows(spark, base_dir).groupBy("business_id").agg(
-        F.sort_array(F.collect_list("stars")).alias("stars_list")
-    )
+    return sorted_value_list(_rating_rows(spark, base_dir), "business_id", "stars", "stars_list")
 
 
 RETURNING_BUSINESSES_SQL = f"""

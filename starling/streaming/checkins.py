@@ -16,6 +16,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +38,25 @@ from starling.streaming.common import (
 CHECKIN_COLUMNS = ["user_id", "checkin_time", "latitude", "longitude", "location_id"]
 
 
+def _distinct_in_partition(batches):
+    """Drop rows repeated within this partition (a map-side pass before the de-duplication state)."""
+    tables = [pa.Table.from_batches([b]) for b in batches]
+    if not tables:
+        return
+    table = pa.concat_tables(tables)
+    if table.num_rows:
+        yield from table.group_by(CHECKIN_COLUMNS, use_threads=False).aggregate([]).select(CHECKIN_COLUMNS).to_batches()
+
+
+def distinct_checkins(arrivals: DataFrame) -> DataFrame:
+    """Stream of check-ins with identical rows passed once (state kept without a watermark)."""
+    return (
+        arrivals.select(*CHECKIN_COLUMNS)
+        .mapInArrow(_distinct_in_partition, SCHEMAS["checkins"])
+        .dropDuplicates(CHECKIN_COLUMNS)
+    )
+
+
 def checkin_arrivals(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Check-in records streaming in from ``source`` (a folder of Parquet files or one file)."""
     return stream_parquet(spark, source, SCHEMAS["checkins"], max_files_per_trigger)
@@ -57,8 +77,8 @@ def run_hourly_counts(arrivals: DataFrame, root: str) -> DataFrame:
     """Check-ins and distinct users per (spot, hour); per-user counts kept as an upsert log."""
     spark = arrivals.sparkSession
     sink, checkpoint = query_dirs(root)
-    rows = arrivals.where(F.col("checkin_time").isNotNull() & F.col("location_id").isNotNull()).dropDuplicates(
-        CHECKIN_COLUMNS
+    rows = distinct_checkins(
+        arrivals.where(F.col("checkin_time").isNotNull() & F.col("location_id").isNotNull())
     )
     per_user = rows.groupBy(
         "location_id", F.window("checkin_time", "1 hour").getField("start").alias("window_start"), "user_id"
@@ -136,7 +156,7 @@ def run_sessions(arrivals: DataFrame, root: str, gap_minutes: int = 30, num_buck
     spark = arrivals.sparkSession
     sink, checkpoint = query_dirs(root)
     bronze = sink + "-bronze"
-    rows = arrivals.where(F.col("checkin_time").isNotNull()).dropDuplicates(CHECKIN_COLUMNS)
+    rows = distinct_checkins(arrivals.where(F.col("checkin_time").isNotNull()))
     query = (
         rows.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)

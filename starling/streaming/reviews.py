@@ -60,13 +60,15 @@ def _earliest_in_partition(batches):
 def first_arrivals(arrivals: DataFrame) -> DataFrame:
     """Pass-once filter: one record per review_id, its earliest arrival, never repeated.
 
-    Rows are hash-partitioned by review_id; within each micro-batch partition
-    an Arrow sort keeps the earliest record per id, and Spark's stateful
-    de-duplication (seen ids in the checkpointed state store) drops ids
-    passed in earlier micro-batches.
+    Within each micro-batch an Arrow sort keeps the earliest record per id,
+    first in every input partition (so a review delivered many times costs
+    one row per task before the shuffle), then again after hash-partitioning
+    by review_id; Spark's stateful de-duplication (seen ids in the
+    checkpointed state store) drops ids passed in earlier micro-batches.
     """
     return (
         arrivals.select(*ARRIVAL_COLUMNS)
+        .mapInArrow(_earliest_in_partition, ARRIVAL_SCHEMA)
         .repartition("review_id")
         .mapInArrow(_earliest_in_partition, ARRIVAL_SCHEMA)
         .dropDuplicates(["review_id"])
