@@ -72,7 +72,13 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when every edge points at a vertex that has no edge of its own (a root)."""
+    """True when every vertex has at most one edge and it points at a root (a vertex without one).
+
+    Edges always point from the larger id to the smaller, so each star's
+    root is then the smallest id of its component.
+    """
+    if e.groupBy("u").count().where(F.col("count") > 1).limit(1).count() > 0:
+        return False
     starts = e.select(F.col("u").alias("_s")).distinct()
     return e.join(starts, e["v"] == starts["_s"], "left_semi").limit(1).count() == 0
 
@@ -102,7 +108,8 @@ def connected_components(
         .distinct()
     )
     for _ in range(max_rounds):
-        current = materialize(_small_star(materialize(_large_star(current))))
+        # One checkpoint per round: the round's two steps share one short lineage.
+        current = materialize(_small_star(_large_star(current)))
         if _is_star_forest(current):
             break
     else:

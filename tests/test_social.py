@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Row
 
 from starling.operators import graph
@@ -59,3 +61,13 @@ def test_components_of_string_ids_use_binary_order(spark):
     edges = spark.createDataFrame([Row(src="b", dst="B"), Row(src="a", dst="é"), Row(src="x", dst="x")])
     got = {r.vertex: r.component for r in graph.connected_components(edges).collect()}
     assert got == {"b": "B", "B": "B", "a": "a", "é": "a", "x": "x"}
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)), min_size=1, max_size=80))
+def test_components_match_union_find_on_random_graphs(spark, pairs):
+    edges = spark.createDataFrame([Row(src=a, dst=b) for a, b in pairs], "src long, dst long")
+    rows = graph.connected_components(edges).collect()
+    got = {r.vertex: r.component for r in rows}
+    assert len(rows) == len(got)
+    assert got == union_find(pairs)
