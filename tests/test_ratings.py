@@ -81,3 +81,15 @@ def test_approx_reach_within_error(spark, base_dir, duck):
     assert set(got) == set(exact)
     for b, n in exact.items():
         assert abs(got[b] - n) <= 0.05 * n + 1
+
+
+@pytest.mark.parametrize("name", ["user_id_dictionary", "business_star_lists", "global_review_stats"])
+def test_results_do_not_depend_on_partitioning(spark, base_dir, name):
+    results = []
+    for parts in ("1", "7"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            results.append(sorted(tuple(r) for r in getattr(ratings, name)(spark, base_dir).collect()))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert results[0] == results[1]
