@@ -215,12 +215,16 @@ def fit_topics(docs: DataFrame, k: int = 5, max_iter: int = 10, vocab_size: int
     """``(vocabulary, model, vectors)``: CountVectorizer then online LDA.
 
     The vocabulary keeps the ``vocab_size`` most frequent terms, the only
-    per-term state that reaches the driver.
+    per-term state that reaches the driver.  The count vectors are kept
+    (memory, spilling to disk) while the optimizer samples its mini-batches,
+    so the texts are tokenised once for the whole fit.
     """
     cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocab_size).fit(docs)
     vectors = cv.transform(docs)
     lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed, featuresCol="counts")
-    return cv.vocabulary, lda.fit(vectors), vectors
+    with reused(vectors.select("counts")) as counts:
+        model = lda.fit(counts)
+    return cv.vocabulary, model, vectors
 
 
 def lda_topic_terms(spark: SparkSession, base_dir: str, k: int = 5, max_iter: int = 10, top: int = 10) -> DataFrame:
