@@ -210,7 +210,7 @@ def review_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.select("review_id", tf.clean_tokens("text").alias("tokens"))
 
 
-def fit_topics(docs: DataFrame, k: int = 5, max_iter: int = 10, vocab_size: int = 1 << 16, seed: int = 42):
+def fit_topics(docs: DataFrame, k: int = 5, max_iter: int = 10, vocab_size: int = 1 << 18, seed: int = 42):
     """``(vocabulary, model, vectors)``: CountVectorizer then online LDA.
 
     The vocabulary keeps the ``vocab_size`` most frequent terms, the only
