@@ -36,19 +36,27 @@ def running_totals(df: DataFrame, order_by: Sequence[Column], cols: Sequence[str
     )
 
 
-def roc_curve(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+def _score_counts(scored: DataFrame, label: str, score: str) -> DataFrame:
+    return scored.groupBy(F.col(score).alias("threshold")).agg(
+        F.sum(F.when(F.col(label) > 0.5, 1).otherwise(0)).alias("pos"),
+        F.sum(F.when(F.col(label) > 0.5, 0).otherwise(1)).alias("neg"),
+    )
+
+
+def roc_table(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
+    """Per distinct score, highest first: ``threshold, pos, neg, cum_pos, cum_neg`` (checkpointed)."""
+    return running_totals(_score_counts(scored, label, score), [F.col("threshold").desc()], ["pos", "neg"])
+
+
+def roc_curve(scored: DataFrame, label: str = "label", score: str = "score", table: DataFrame | None = None) -> DataFrame:
     """``(threshold, fpr, tpr)`` per distinct score, highest threshold first, plus ``(inf, 0, 0)``.
 
     A row at threshold t counts predictions with ``score >= t`` as positive.
     """
-    per_score = scored.groupBy(F.col(score).alias("threshold")).agg(
-        F.sum(F.when(F.col(label) > 0.5, 1).otherwise(0)).alias("pos"),
-        F.sum(F.when(F.col(label) > 0.5, 0).otherwise(1)).alias("neg"),
-    )
-    totals = per_score.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    cum = table if table is not None else roc_table(scored, label, score)
+    totals = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     p_total = totals.select("P").scalar()
     n_total = totals.select("N").scalar()
-    cum = running_totals(per_score, [F.col("threshold").desc()], ["pos", "neg"])
     points = cum.select(
         "threshold",
         F.try_divide(F.col("cum_neg").cast("double"), n_total).alias("fpr"),
@@ -60,26 +68,19 @@ def roc_curve(scored: DataFrame, label: str = "label", score: str = "score") ->
     return start.unionByName(points)
 
 
-def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
-    """One row ``auc``: area under the ROC curve (ties interpolated linearly).
+def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", table: DataFrame | None = None) -> DataFrame:
+    """One row ``auc``: area under the ROC curve, ties counted as half (trapezoid rule).
 
-    Computed as the Mann-Whitney statistic from average ranks: one grouped
-    count per distinct score, one running sum and one aggregate.
+    For every negative, the positives scored above it count 1 and those tied
+    with it count 1/2; one aggregate over the per-score running counts.
     """
-    per_score = scored.groupBy(F.col(score).alias("s")).agg(
-        F.sum(F.when(F.col(label) > 0.5, 1).otherwise(0)).alias("pos"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    cum = running_totals(per_score, [F.col("s").asc()], ["n"])
-    avg_rank = F.col("cum_n") - F.col("n") + (F.col("n") + F.lit(1)) / F.lit(2.0)
+    cum = table if table is not None else roc_table(scored, label, score)
     stats = cum.agg(
-        F.sum(F.col("pos") * avg_rank).alias("rank_sum"),
+        F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / F.lit(2.0))).alias("wins"),
         F.sum("pos").cast("double").alias("P"),
-        F.sum(F.col("n") - F.col("pos")).cast("double").alias("N"),
-    )
-    return stats.select(
-        F.try_divide(F.col("rank_sum") - F.col("P") * (F.col("P") + 1) / 2, F.col("P") * F.col("N")).alias("auc")
+        F.sum("neg").cast("double").alias("N"),
     )
+    return stats.select(F.try_divide(F.col("wins"), F.col("P") * F.col("N")).alias("auc"))
 
 
 def classification_error(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

@@ -423,8 +423,9 @@ def point_roc_curve(spark: SparkSession, base_dir: str, seed: int = 42) -> DataF
     model, _ = _logistic_models(train)
     scored = model.transform(test).select("label", vector_to_array("probability").getItem(1).alias("score"))
     with reused(scored) as scored:
-        auc = evaluation.roc_auc(scored).first().auc
-        curve = materialize(evaluation.roc_curve(scored))
+        table = evaluation.roc_table(scored)
+    auc = evaluation.roc_auc(scored, table=table).first().auc
+    curve = materialize(evaluation.roc_curve(scored, table=table))
     return curve.select("threshold", "fpr", "tpr", F.lit(auc).cast("double").alias("auc"))
 
 
