@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starling.functions import time
 from starling.operators import activity, density, ids, prepare, sampling
 from starling.plans.common import DEFAULT_RUN_TS, job_dir, reused, run_log_path, sub
 from starling.plans.rating_sql import CHECKIN_ROWS_CTE, RATING_ROWS_CTE, dictionary_cte
@@ -426,3 +427,31 @@ def run_metrics_log(
     log = run_log_path(spark, log_path)
     sinks.log_figures(figures, log, run, run_ts, ["n_users", "n_items", "n_pairs", "density_pct"])
     return sinks.read_run_log(spark, log).where(F.col("run") == run)
+
+
+# --------------------------------------------------------------------------
+# Weekly spot popularity.
+
+SPOT_WEEKLY_CHECKINS_SQL = f"""
+WITH {CHECKIN_ROWS_CTE}
+SELECT location_id, CAST(date_trunc('week', checkin_time) AS DATE) AS week_start,
+       count(*) AS n_checkins, count(DISTINCT user_id) AS n_users
+FROM checkin_rows WHERE checkin_time IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def spot_weekly_checkins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check-ins and distinct users per spot and ISO week (weeks start on Monday, UTC).
+
+    Identical rows count once.  Distinct users are counted from a per
+    (spot, week, user) aggregate, so a spot holding a tenth of all rows is
+    combined map-side rather than held as one set.
+    """
+    rows = prepare.checkin_rows(tables.checkins(spark, base_dir)).where(F.col("checkin_time").isNotNull())
+    day = time.utc_date("checkin_time")
+    week = F.date_sub(day, F.dayofweek(day) - F.lit(2) + F.when(F.dayofweek(day) == 1, F.lit(7)).otherwise(F.lit(0)))
+    per_user = rows.groupBy("location_id", week.alias("week_start"), "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_user.groupBy("location_id", "week_start").agg(
+        F.sum("_n").cast("long").alias("n_checkins"), F.count(F.lit(1)).alias("n_users")
+    )

@@ -43,3 +43,7 @@ def test_run_log_rerun_replaces_rows(spark, base_dir, tmp_out):
     again = exports.run_metrics_log(spark, base_dir, run="a", log_path=log)
     assert again.count() == 4
     assert spark.read.parquet(log).count() == 8
+
+
+def test_spot_weekly_checkins_matches_sql(spark, base_dir, duck):
+    assert_same(exports.spot_weekly_checkins(spark, base_dir), duck, exports.SPOT_WEEKLY_CHECKINS_SQL)
