@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.functions import numeric, time
-from starling.operators import activity, density, ids, prepare, sampling
+from starling.operators import activity, density, ids, prepare, regression, sampling
 from starling.plans.common import job_dir, sub
 from starling.plans.rating_sql import CURRENT_REVIEWS_CTE, RATING_ROWS_CTE
 from starling.sources import sinks, tables
@@ -391,3 +391,32 @@ APPROX_BUSINESS_REACH_EXACT_SQL = f"""
 WITH {RATING_ROWS_CTE}
 SELECT business_id, count(DISTINCT user_id) AS users FROM rating_rows GROUP BY business_id
 """
+
+
+# --------------------------------------------------------------------------
+USER_RATING_DRIFT_SQL = f"""
+WITH {RATING_ROWS_CTE},
+xy AS (SELECT user_id, stars AS y,
+              CAST(date_diff('day', DATE '1970-01-01', CAST(try_strptime(substr(date, 1, 10), '%Y-%m-%d') AS DATE)) AS DOUBLE) AS x
+       FROM rating_rows),
+m AS (SELECT user_id, count(*) AS n_rows, avg(x) AS mx, avg(y) AS my,
+             CASE WHEN var_pop(x) > 0 THEN covar_pop(x, y) / var_pop(x) ELSE 0 END AS slope
+      FROM xy WHERE x IS NOT NULL GROUP BY user_id)
+SELECT user_id, n_rows, slope, my - slope * mx AS intercept FROM m
+"""
+
+
+def user_rating_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: least-squares line of stars over visit date (stars per day), from dated rating rows.
+
+    Fitted from per-user moments aggregated in Spark, so a very active user
+    costs no more than any other; a user whose ratings share one date gets
+    slope 0 and their mean as intercept.
+    """
+    rows = _rating_rows(spark, base_dir, ["date"]).select(
+        "user_id", F.col("stars"), time.days_since_epoch("date").alias("x")
+    )
+    fits = regression.fit_elastic_net_by_group(rows, "user_id", ["x"], "stars", 0.0, 0.0)
+    return fits.select(
+        "user_id", F.col("n_train").alias("n_rows"), F.col("coefficients").getItem(0).alias("slope"), "intercept"
+    )

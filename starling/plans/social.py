@@ -311,3 +311,17 @@ def geo_trust_export(spark: SparkSession, base_dir: str, out_dir: str | None = N
 def read_rating_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a ``(user_idx, item_idx, rating)`` CSV written by these jobs."""
     return sinks.read_csv_back(spark, path, RATING_SCHEMA)
+
+
+COMPONENT_SIZE_HISTOGRAM_SQL = f"""
+WITH comps AS ({FRIEND_GROUP_COMPONENTS_SQL})
+SELECT size, count(*) AS n_components FROM (SELECT component, count(*) AS size FROM comps GROUP BY component)
+GROUP BY size
+"""
+
+
+def component_size_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of friend circles of each size (vertices per connected component)."""
+    comps = graph.connected_components(prepare.friend_edges(tables.members(spark, base_dir)), vertex="user_id")
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return sizes.groupBy("size").agg(F.count(F.lit(1)).alias("n_components"))

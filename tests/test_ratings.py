@@ -93,3 +93,7 @@ def test_results_do_not_depend_on_partitioning(spark, base_dir, name):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert results[0] == results[1]
+
+
+def test_user_rating_drift_matches_sql(spark, base_dir, duck):
+    assert_same(ratings.user_rating_drift(spark, base_dir), duck, ratings.USER_RATING_DRIFT_SQL, places=6)

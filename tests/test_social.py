@@ -71,3 +71,7 @@ def test_components_match_union_find_on_random_graphs(spark, pairs):
     got = {r.vertex: r.component for r in rows}
     assert len(rows) == len(got)
     assert got == union_find(pairs)
+
+
+def test_component_size_histogram_matches_sql(spark, base_dir, duck):
+    assert_same(social.component_size_histogram(spark, base_dir), duck, social.COMPONENT_SIZE_HISTOGRAM_SQL)
