@@ -118,3 +118,61 @@ def connected_components(
     return vertices.join(labels, vertices[vertex] == labels["_leaf"], "left").select(
         F.col(vertex), F.coalesce(F.col("_root"), F.col(vertex)).alias(component)
     )
+
+
+def edge_value_agreement(
+    edges: DataFrame,
+    values: DataFrame,
+    vertex: str = "user_id",
+    item: str = "item",
+    value: str = "value",
+    src: str = "src",
+    dst: str = "dst",
+) -> DataFrame:
+    """Per edge, how closely its two ends score the items both of them scored.
+
+    ``values`` holds one ``(vertex, item, value)`` row per vertex and item.
+    Returns ``(src, dst, n_common, mean_abs_diff, mean_diff)`` for every edge
+    with at least one common item, ``mean_diff`` being ``src`` minus ``dst``.
+    Pass distinct edges: a repeated edge counts each common item once per copy.
+
+    Each edge is expanded through the end with fewer items only, then looked
+    up at the other end on the composite ``(vertex, item)`` key, so the work is
+    the sum over edges of the smaller item count.  Joining the two value lists
+    on ``item`` instead would emit every pair of scorers of a popular item.
+    ``values`` is read three times, so it is checkpointed once first.
+    """
+    values = materialize(values.select(vertex, item, value))
+    counts = values.groupBy(vertex).agg(F.count(F.lit(1)).alias("_n"))
+    s_counts = counts.select(F.col(vertex).alias("_sv"), F.col("_n").alias("_ns"))
+    d_counts = counts.select(F.col(vertex).alias("_dv"), F.col("_n").alias("_nd"))
+    sized = (
+        edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d"))
+        .join(s_counts, F.col("_s") == F.col("_sv"))
+        .join(d_counts, F.col("_d") == F.col("_dv"))
+    )
+    probe_is_src = F.col("_ns") <= F.col("_nd")
+    routed = sized.select(
+        "_s",
+        "_d",
+        probe_is_src.alias("_probe_src"),
+        F.when(probe_is_src, F.col("_s")).otherwise(F.col("_d")).alias("_probe"),
+        F.when(probe_is_src, F.col("_d")).otherwise(F.col("_s")).alias("_other"),
+    )
+    probe_vals = values.select(F.col(vertex).alias("_pv"), F.col(item).alias("_i"), F.col(value).alias("_x"))
+    other_vals = values.select(F.col(vertex).alias("_ov"), F.col(item).alias("_j"), F.col(value).alias("_y"))
+    expanded = routed.join(probe_vals, F.col("_probe") == F.col("_pv"))
+    matched = expanded.join(
+        other_vals, (F.col("_other") == F.col("_ov")) & (F.col("_i") == F.col("_j"))
+    )
+    diff = F.when(F.col("_probe_src"), F.col("_x") - F.col("_y")).otherwise(F.col("_y") - F.col("_x"))
+    return (
+        matched.select("_s", "_d", diff.alias("_diff"))
+        .groupBy("_s", "_d")
+        .agg(
+            F.count(F.lit(1)).alias("n_common"),
+            F.avg(F.abs("_diff")).alias("mean_abs_diff"),
+            F.avg("_diff").alias("mean_diff"),
+        )
+        .select(F.col("_s").alias(src), F.col("_d").alias(dst), "n_common", "mean_abs_diff", "mean_diff")
+    )

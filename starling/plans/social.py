@@ -325,3 +325,35 @@ def component_size_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     comps = graph.connected_components(prepare.friend_edges(tables.members(spark, base_dir)), vertex="user_id")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return sizes.groupBy("size").agg(F.count(F.lit(1)).alias("n_components"))
+
+
+FRIEND_RATING_AGREEMENT_SQL = f"""
+WITH {RATING_ROWS_CTE},
+{FRIEND_EDGES_CTE},
+scores AS (SELECT user_id, business_id, avg(stars) AS stars FROM rating_rows GROUP BY user_id, business_id),
+edges AS (SELECT DISTINCT src, dst FROM friend_edges WHERE src <> dst)
+SELECT e.src, e.dst, count(*) AS n_common,
+       avg(abs(a.stars - b.stars)) AS mean_abs_diff, avg(a.stars - b.stars) AS mean_diff
+FROM edges e
+JOIN scores a ON a.user_id = e.src
+JOIN scores b ON b.user_id = e.dst AND b.business_id = a.business_id
+GROUP BY e.src, e.dst
+"""
+
+
+def friend_rating_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Do friends rate alike?  Per friend edge, the star gap on places both rated.
+
+    ``(src, dst, n_common, mean_abs_diff, mean_diff)`` for each distinct
+    friend-list edge (self edges left out) whose two members rated at least
+    one common business.  A member's score for a business is the mean of their
+    current rating rows for it; ``mean_diff`` is ``src`` minus ``dst``.  This is
+    the input a trust-aware recommender uses to weigh a friend's ratings.
+    """
+    scores = (
+        prepare.rating_rows(tables.reviews(spark, base_dir))
+        .groupBy("user_id", "business_id")
+        .agg(F.avg("stars").alias("stars"))
+    )
+    edges = prepare.friend_edges(tables.members(spark, base_dir)).where(F.col("src") != F.col("dst")).distinct()
+    return graph.edge_value_agreement(edges, scores, vertex="user_id", item="business_id", value="stars")

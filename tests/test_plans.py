@@ -18,6 +18,7 @@ JOBS = [
     (places, "state_top_businesses"),
     (social, "friend_distances"),
     (social, "outgoing_friend_edges"),
+    (social, "friend_rating_agreement"),
     (text, "review_tfidf_ranked_terms"),
     (text, "review_tokens"),
     (baseline, "baseline_predict"),

@@ -24,6 +24,7 @@ CASES = [
     ("rating_trust_export", social.RATING_TRUST_EXPORT_SQL),
     ("active_rating_trust_export", social.ACTIVE_RATING_TRUST_EXPORT_SQL),
     ("geo_trust_export", social.GEO_TRUST_EXPORT_SQL),
+    ("friend_rating_agreement", social.FRIEND_RATING_AGREEMENT_SQL),
 ]
 
 
@@ -75,3 +76,37 @@ def test_components_match_union_find_on_random_graphs(spark, pairs):
 
 def test_component_size_histogram_matches_sql(spark, base_dir, duck):
     assert_same(social.component_size_histogram(spark, base_dir), duck, social.COMPONENT_SIZE_HISTOGRAM_SQL)
+
+
+def brute_force_agreement(edges, values):
+    scored = {}
+    for v, i, x in values:
+        scored.setdefault(v, {})[i] = x
+    out = {}
+    for s, d in edges:
+        common = sorted(set(scored.get(s, {})) & set(scored.get(d, {})))
+        if common:
+            diffs = [scored[s][i] - scored[d][i] for i in common]
+            out[(s, d)] = (len(diffs), sum(abs(x) for x in diffs) / len(diffs), sum(diffs) / len(diffs))
+    return out
+
+
+def test_edge_value_agreement_against_brute_force(spark):
+    # Edges route through either end: "a" scores many items, "b" few, "c" as many as "a";
+    # "z" scores nothing and "e" shares no item with "a".
+    values = [("a", i, float(i % 5 + 1)) for i in range(40)]
+    values += [("b", 3, 2.0), ("b", 7, 5.0), ("b", 99, 1.0)]
+    values += [("c", i, float((i * 3) % 5 + 1)) for i in range(0, 80, 2)]
+    values += [("e", 500, 4.0)]
+    edges = [("a", "b"), ("b", "a"), ("a", "c"), ("c", "a"), ("a", "z"), ("a", "e"), ("b", "c")]
+    got = graph.edge_value_agreement(
+        spark.createDataFrame(edges, "src string, dst string"),
+        spark.createDataFrame(values, "user_id string, item long, value double"),
+    ).collect()
+    want = brute_force_agreement(edges, values)
+    assert {(r.src, r.dst) for r in got} == set(want)
+    for r in got:
+        n, mad, md = want[(r.src, r.dst)]
+        assert r.n_common == n
+        assert r.mean_abs_diff == pytest.approx(mad)
+        assert r.mean_diff == pytest.approx(md)
