@@ -381,9 +381,14 @@ def _point_split(spark: SparkSession, base_dir: str, weights=(0.7, 0.3), seed: i
     return sampling.train_test_split(point_vectors(spark, base_dir), weights, "point_id", seed)
 
 
+def _base_logistic() -> LogisticRegression:
+    """The base logistic model: 10 iterations, reg 0.01."""
+    return LogisticRegression(maxIter=10, regParam=0.01)
+
+
 def _logistic_models(train: DataFrame):
-    """The base model (10 iterations, reg 0.01) and its refit with 30 iterations, reg 0.1, threshold 0.55."""
-    base = LogisticRegression(maxIter=10, regParam=0.01)
+    """The base model and its refit with 30 iterations, reg 0.1, threshold 0.55."""
+    base = _base_logistic()
     first = base.fit(train)
     second = base.fit(train, {base.maxIter: 30, base.regParam: 0.1, base.threshold: 0.55})
     return first, second
@@ -406,7 +411,7 @@ def point_logistic_classify(spark: SparkSession, base_dir: str, seed: int = 42)
 def logistic_fit_summary(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """``(kind, idx, value)``: coefficients, intercept and the loss at each iteration."""
     train, _ = _point_split(spark, base_dir, seed=seed)
-    model, _ = _logistic_models(train)
+    model = _base_logistic().fit(train)
     rows = [("coefficient", j, float(v)) for j, v in enumerate(model.coefficients.toArray())]
     rows.append(("intercept", 0, float(model.intercept)))
     rows += [("loss", i, float(v)) for i, v in enumerate(model.summary.objectiveHistory)]
@@ -420,7 +425,7 @@ def point_roc_curve(spark: SparkSession, base_dir: str, seed: int = 42) -> DataF
     the single AUC number reaches the driver.
     """
     train, test = _point_split(spark, base_dir, seed=seed)
-    model, _ = _logistic_models(train)
+    model = _base_logistic().fit(train)
     scored = model.transform(test).select("label", vector_to_array("probability").getItem(1).alias("score"))
     with reused(scored) as scored:
         table = evaluation.roc_table(scored)
