@@ -120,7 +120,7 @@ def connected_components(
     )
 
 
-def edge_value_agreement(
+def edge_common_values(
     edges: DataFrame,
     values: DataFrame,
     vertex: str = "user_id",
@@ -128,21 +128,21 @@ def edge_value_agreement(
     value: str = "value",
     src: str = "src",
     dst: str = "dst",
+    checkpointed: bool = False,
 ) -> DataFrame:
-    """Per edge, how closely its two ends score the items both of them scored.
+    """Every item scored at both ends of an edge: ``(src, dst, item, src_value, dst_value)``.
 
     ``values`` holds one ``(vertex, item, value)`` row per vertex and item.
-    Returns ``(src, dst, n_common, mean_abs_diff, mean_diff)`` for every edge
-    with at least one common item, ``mean_diff`` being ``src`` minus ``dst``.
-    Pass distinct edges: a repeated edge counts each common item once per copy.
-
     Each edge is expanded through the end with fewer items only, then looked
     up at the other end on the composite ``(vertex, item)`` key, so the work is
     the sum over edges of the smaller item count.  Joining the two value lists
     on ``item`` instead would emit every pair of scorers of a popular item.
-    ``values`` is read three times, so it is checkpointed once first.
+    ``values`` is read three times, so it is checkpointed once first unless
+    the caller says it already is.
     """
-    values = materialize(values.select(vertex, item, value))
+    values = values.select(vertex, item, value)
+    if not checkpointed:
+        values = materialize(values)
     counts = values.groupBy(vertex).agg(F.count(F.lit(1)).alias("_n"))
     s_counts = counts.select(F.col(vertex).alias("_sv"), F.col("_n").alias("_ns"))
     d_counts = counts.select(F.col(vertex).alias("_dv"), F.col("_n").alias("_nd"))
@@ -165,14 +165,35 @@ def edge_value_agreement(
     matched = expanded.join(
         other_vals, (F.col("_other") == F.col("_ov")) & (F.col("_i") == F.col("_j"))
     )
-    diff = F.when(F.col("_probe_src"), F.col("_x") - F.col("_y")).otherwise(F.col("_y") - F.col("_x"))
-    return (
-        matched.select("_s", "_d", diff.alias("_diff"))
-        .groupBy("_s", "_d")
-        .agg(
-            F.count(F.lit(1)).alias("n_common"),
-            F.avg(F.abs("_diff")).alias("mean_abs_diff"),
-            F.avg("_diff").alias("mean_diff"),
-        )
-        .select(F.col("_s").alias(src), F.col("_d").alias(dst), "n_common", "mean_abs_diff", "mean_diff")
+    return matched.select(
+        F.col("_s").alias(src),
+        F.col("_d").alias(dst),
+        F.col("_i").alias(item),
+        F.when(F.col("_probe_src"), F.col("_x")).otherwise(F.col("_y")).alias("src_value"),
+        F.when(F.col("_probe_src"), F.col("_y")).otherwise(F.col("_x")).alias("dst_value"),
+    )
+
+
+def edge_value_agreement(
+    edges: DataFrame,
+    values: DataFrame,
+    vertex: str = "user_id",
+    item: str = "item",
+    value: str = "value",
+    src: str = "src",
+    dst: str = "dst",
+) -> DataFrame:
+    """Per edge, how closely its two ends score the items both of them scored.
+
+    Returns ``(src, dst, n_common, mean_abs_diff, mean_diff)`` for every edge
+    with at least one common item, ``mean_diff`` being ``src`` minus ``dst``
+    (see :func:`edge_common_values` for the join strategy).  Pass distinct
+    edges: a repeated edge counts each common item once per copy.
+    """
+    common = edge_common_values(edges, values, vertex, item, value, src, dst)
+    diff = F.col("src_value") - F.col("dst_value")
+    return common.groupBy(src, dst).agg(
+        F.count(F.lit(1)).alias("n_common"),
+        F.avg(F.abs(diff)).alias("mean_abs_diff"),
+        F.avg(diff).alias("mean_diff"),
     )

@@ -19,6 +19,7 @@ from starling.operators import activity, graph, ids, prepare
 from starling.plans.common import job_dir, reused, sub
 from starling.plans.exports import RATING_SCHEMA, encode_ratings
 from starling.plans.rating_sql import FRIEND_EDGES_CTE, RATING_ROWS_CTE, dictionary_cte
+from starling.session import materialize
 from starling.sources import sinks, tables
 
 # --------------------------------------------------------------------------
@@ -327,11 +328,31 @@ def component_size_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return sizes.groupBy("size").agg(F.count(F.lit(1)).alias("n_components"))
 
 
-FRIEND_RATING_AGREEMENT_SQL = f"""
-WITH {RATING_ROWS_CTE},
+# Member scores (mean current stars per member and business) and distinct
+# non-self friend edges, shared by the friend rating jobs below.
+FRIEND_SCORES_CTES = f"""{RATING_ROWS_CTE},
 {FRIEND_EDGES_CTE},
 scores AS (SELECT user_id, business_id, avg(stars) AS stars FROM rating_rows GROUP BY user_id, business_id),
-edges AS (SELECT DISTINCT src, dst FROM friend_edges WHERE src <> dst)
+edges AS (SELECT DISTINCT src, dst FROM friend_edges WHERE src <> dst)"""
+
+
+def member_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(user_id, business_id, stars)``: mean of a member's current rating rows per business."""
+    return (
+        prepare.rating_rows(tables.reviews(spark, base_dir))
+        .groupBy("user_id", "business_id")
+        .agg(F.avg("stars").alias("stars"))
+    )
+
+
+def distinct_friend_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Friend-list edges once each, self edges left out."""
+    edges = prepare.friend_edges(tables.members(spark, base_dir))
+    return edges.where(F.col("src") != F.col("dst")).distinct()
+
+
+FRIEND_RATING_AGREEMENT_SQL = f"""
+WITH {FRIEND_SCORES_CTES}
 SELECT e.src, e.dst, count(*) AS n_common,
        avg(abs(a.stars - b.stars)) AS mean_abs_diff, avg(a.stars - b.stars) AS mean_diff
 FROM edges e
@@ -350,10 +371,76 @@ def friend_rating_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     current rating rows for it; ``mean_diff`` is ``src`` minus ``dst``.  This is
     the input a trust-aware recommender uses to weigh a friend's ratings.
     """
-    scores = (
-        prepare.rating_rows(tables.reviews(spark, base_dir))
-        .groupBy("user_id", "business_id")
-        .agg(F.avg("stars").alias("stars"))
+    return graph.edge_value_agreement(
+        distinct_friend_edges(spark, base_dir),
+        member_scores(spark, base_dir),
+        vertex="user_id",
+        item="business_id",
+        value="stars",
+    )
+
+
+FRIEND_PREDICTIONS_SELECT = """
+SELECT e.src AS user_id, a.business_id, a.stars, count(*) AS n_friends, avg(b.stars) AS friend_mean
+FROM edges e
+JOIN scores a ON a.user_id = e.src
+JOIN scores b ON b.user_id = e.dst AND b.business_id = a.business_id
+GROUP BY e.src, a.business_id, a.stars"""
+
+FRIEND_RATING_PREDICTION_SQL = f"WITH {FRIEND_SCORES_CTES}{FRIEND_PREDICTIONS_SELECT}"
+
+
+def friend_predictions_of(edges: DataFrame, scores: DataFrame, checkpointed: bool = False) -> DataFrame:
+    """Per scored (member, business) that a listed friend also scored: own score, friend count, friend mean."""
+    common = graph.edge_common_values(
+        edges, scores, vertex="user_id", item="business_id", value="stars", checkpointed=checkpointed
+    )
+    return common.groupBy(
+        F.col("src").alias("user_id"), "business_id", F.col("src_value").alias("stars")
+    ).agg(F.count(F.lit(1)).alias("n_friends"), F.avg("dst_value").alias("friend_mean"))
+
+
+def friend_rating_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trust-based rating prediction: a member's score for a place from their friends' scores.
+
+    ``(user_id, business_id, stars, n_friends, friend_mean)`` for every
+    member score (see :func:`member_scores`) where at least one member on the
+    rater's friend list (distinct entries, self left out) scored the same
+    business; ``friend_mean`` is the plain mean of those friends' scores.
+    """
+    return friend_predictions_of(distinct_friend_edges(spark, base_dir), member_scores(spark, base_dir))
+
+
+FRIEND_PREDICTION_ERROR_SQL = f"""
+WITH {FRIEND_SCORES_CTES},
+p AS ({FRIEND_PREDICTIONS_SELECT})
+SELECT count(*) AS n_scores, count(p.friend_mean) AS n_covered,
+       count(p.friend_mean) / count(*) AS coverage,
+       sqrt(avg(pow(p.friend_mean - s.stars, 2))) AS rmse,
+       avg(abs(p.friend_mean - s.stars)) AS mae
+FROM scores s LEFT JOIN p ON p.user_id = s.user_id AND p.business_id = s.business_id
+"""
+
+
+def friend_prediction_error(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well friends' mean scores predict a member's own: one row
+    ``(n_scores, n_covered, coverage, rmse, mae)``.
+
+    ``coverage`` is the share of member scores with at least one friend score
+    for the same business; the errors are over those covered scores.
+    """
+    scores = materialize(member_scores(spark, base_dir))
+    preds = friend_predictions_of(distinct_friend_edges(spark, base_dir), scores, checkpointed=True).select(
+        F.col("user_id").alias("_u"), F.col("business_id").alias("_b"), "friend_mean"
+    )
+    joined = scores.join(
+        preds, (scores["user_id"] == preds["_u"]) & (scores["business_id"] == preds["_b"]), "left"
+    )
+    err = F.col("friend_mean") - F.col("stars")
+    return joined.agg(
+        F.count(F.lit(1)).alias("n_scores"),
+        F.count("friend_mean").alias("n_covered"),
+        (F.count("friend_mean") / F.count(F.lit(1))).alias("coverage"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"),
     )
-    edges = prepare.friend_edges(tables.members(spark, base_dir)).where(F.col("src") != F.col("dst")).distinct()
-    return graph.edge_value_agreement(edges, scores, vertex="user_id", item="business_id", value="stars")

@@ -19,6 +19,7 @@ JOBS = [
     (social, "friend_distances"),
     (social, "outgoing_friend_edges"),
     (social, "friend_rating_agreement"),
+    (social, "friend_rating_prediction"),
     (text, "review_tfidf_ranked_terms"),
     (text, "review_tokens"),
     (baseline, "baseline_predict"),

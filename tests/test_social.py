@@ -25,6 +25,8 @@ CASES = [
     ("active_rating_trust_export", social.ACTIVE_RATING_TRUST_EXPORT_SQL),
     ("geo_trust_export", social.GEO_TRUST_EXPORT_SQL),
     ("friend_rating_agreement", social.FRIEND_RATING_AGREEMENT_SQL),
+    ("friend_rating_prediction", social.FRIEND_RATING_PREDICTION_SQL),
+    ("friend_prediction_error", social.FRIEND_PREDICTION_ERROR_SQL),
 ]
 
 
@@ -110,3 +112,22 @@ def test_edge_value_agreement_against_brute_force(spark):
         assert r.n_common == n
         assert r.mean_abs_diff == pytest.approx(mad)
         assert r.mean_diff == pytest.approx(md)
+
+
+def test_friend_predictions_against_brute_force(spark):
+    # Made-up scores: "v" shares one business with "u", "x" two, "w" none; "v" also lists "u".
+    scores = [("u", "b1", 4.0), ("u", "b2", 2.0), ("v", "b1", 5.0), ("x", "b1", 1.0), ("x", "b2", 3.0), ("w", "b9", 3.0)]
+    edges = [("u", "v"), ("u", "x"), ("u", "w"), ("v", "u")]
+    got = social.friend_predictions_of(
+        spark.createDataFrame(edges, "src string, dst string"),
+        spark.createDataFrame(scores, "user_id string, business_id string, stars double"),
+    ).collect()
+    own = {(u, b): x for u, b, x in scores}
+    want = {}
+    for s, d in edges:
+        for (u, b), x in own.items():
+            if u == s and (d, b) in own:
+                want.setdefault((s, b), []).append(own[(d, b)])
+    assert {(r.user_id, r.business_id): (r.stars, r.n_friends, r.friend_mean) for r in got} == {
+        k: (own[k], len(v), sum(v) / len(v)) for k, v in want.items()
+    }
