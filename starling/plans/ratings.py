@@ -420,3 +420,73 @@ def user_rating_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return fits.select(
         "user_id", F.col("n_train").alias("n_rows"), F.col("coefficients").getItem(0).alias("slope"), "intercept"
     )
+
+
+# --------------------------------------------------------------------------
+# Per-key sums, folds and set intersections.
+
+BUSINESS_VOTE_SUMS_SQL = f"""
+WITH {CURRENT_REVIEWS_CTE}
+SELECT business_id, count(*) AS n_reviews,
+       sum(votes.funny) AS funny, sum(votes.useful) AS useful, sum(votes.cool) AS cool
+FROM current_reviews WHERE business_id IS NOT NULL
+GROUP BY business_id
+"""
+
+
+def business_vote_sums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per business: current reviews and the sums of their funny, useful and cool votes.
+
+    Missing counters are skipped (a sum is NULL only when every counter is).
+    Partial sums are taken before the shuffle, so a business holding a large
+    share of the reviews sends one row per input partition, not its reviews.
+    """
+    cur = prepare.current_reviews(tables.reviews(spark, base_dir), ["review_id", "business_id", "votes"])
+    v = F.col("votes")
+    return (
+        cur.where(F.col("business_id").isNotNull())
+        .groupBy("business_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_reviews"),
+            F.sum(v.getField("funny")).alias("funny"),
+            F.sum(v.getField("useful")).alias("useful"),
+            F.sum(v.getField("cool")).alias("cool"),
+        )
+    )
+
+
+BUSINESS_STAR_RANGE_SQL = f"""
+WITH {RATING_ROWS_CTE}
+SELECT business_id, count(*) AS n_rows, min(stars) AS min_stars, max(stars) AS max_stars,
+       max(stars) - min(stars) AS spread
+FROM rating_rows GROUP BY business_id
+"""
+
+
+def business_star_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per business: rating rows, lowest and highest stars and their spread, folded in one pass."""
+    return (
+        _rating_rows(spark, base_dir)
+        .groupBy("business_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.min("stars").alias("min_stars"),
+            F.max("stars").alias("max_stars"),
+        )
+        .withColumn("spread", F.col("max_stars") - F.col("min_stars"))
+    )
+
+
+REVIEWING_MEMBER_IDS_SQL = f"""
+WITH {CURRENT_REVIEWS_CTE}
+SELECT user_id FROM members
+INTERSECT
+SELECT user_id FROM current_reviews
+"""
+
+
+def reviewing_member_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids of members who wrote at least one current review, each once (set intersection)."""
+    members = tables.members(spark, base_dir).select("user_id")
+    writers = prepare.current_reviews(tables.reviews(spark, base_dir), ["review_id", "user_id"]).select("user_id")
+    return members.intersect(writers)

@@ -25,6 +25,9 @@ CASES = [
     ("lowest_rated_businesses", ratings.LOWEST_RATED_BUSINESSES_SQL),
     ("review_vote_totals", ratings.REVIEW_VOTE_TOTALS_SQL),
     ("review_time_features", ratings.REVIEW_TIME_FEATURES_SQL),
+    ("business_vote_sums", ratings.BUSINESS_VOTE_SUMS_SQL),
+    ("business_star_range", ratings.BUSINESS_STAR_RANGE_SQL),
+    ("reviewing_member_ids", ratings.REVIEWING_MEMBER_IDS_SQL),
 ]
 
 
