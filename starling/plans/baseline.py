@@ -70,6 +70,21 @@ def baseline_predict(spark: SparkSession, base_dir: str, is_test: Column | DataF
     )
 
 
+BASELINE_PREDICTION_RATIO_SQL = f"""
+SELECT *, abs(stars / CASE WHEN prediction = 0 THEN 1e-7 ELSE prediction END) AS ratio
+FROM ({BASELINE_PREDICT_SQL})
+"""
+
+
+def baseline_prediction_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out baseline predictions with ``ratio = |stars / prediction|`` (1e-7 stands in for a 0 prediction).
+
+    A ratio far from 1 marks a rating the mean baseline misjudges in relative terms.
+    """
+    preds = baseline_predict(spark, base_dir)
+    return preds.withColumn("ratio", numeric.residual_ratio("stars", "prediction"))
+
+
 BASELINE_RESIDUALS_SQL = f"""
 WITH {SPLIT_CTE}
 SELECT t.review_id, t.user_id, t.business_id,

@@ -460,3 +460,34 @@ def spot_weekly_checkins(spark: SparkSession, base_dir: str) -> DataFrame:
     return per_user.groupBy("location_id", "week_start").agg(
         F.sum("_n").cast("long").alias("n_checkins"), F.count(F.lit(1)).alias("n_users")
     )
+
+
+# --------------------------------------------------------------------------
+# The mean rating matrix decoded back to the original ids.
+
+RATING_MATRIX_DECODED_SQL = f"""
+WITH {RATING_ROWS_CTE}
+SELECT user_id, business_id, avg(stars) AS rating FROM rating_rows GROUP BY user_id, business_id
+"""
+
+
+def rating_matrix_decoded(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The dense-id rating matrix and its two dictionaries as written, decoded back to
+    ``(user_id, business_id, rating)``.
+
+    A consumer of the exported matrix maps model output back to members and
+    places this way; the result equals the mean stars per (user, business),
+    so a dictionary that loses or duplicates an id shows up as a mismatch.
+    """
+    out = job_dir(spark, "rating_matrix_decoded", out_dir)
+    rows = prepare.rating_rows(tables.reviews(spark, base_dir))
+    with reused(rows) as rows:
+        matrix, users, items = mean_rating_matrix(rows)
+        sinks.write_parquet(users, sub(out, "user_dictionary"))
+        sinks.write_parquet(items, sub(out, "item_dictionary"))
+        sinks.write_csv(matrix, sub(out, "ratings"))
+    written = sinks.read_csv_back(spark, sub(out, "ratings"), RATING_SCHEMA)
+    users = spark.read.parquet(sub(out, "user_dictionary"))
+    items = spark.read.parquet(sub(out, "item_dictionary"))
+    decoded = ids.decode(ids.decode(written, users, "user_idx", "user_id", "user_idx"), items, "item_idx", "business_id", "item_idx")
+    return decoded.select("user_id", "business_id", "rating")

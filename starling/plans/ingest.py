@@ -235,3 +235,23 @@ def point_vector_slices(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size(F.filter("features", lambda x: x != 0)).alias("n_nonzero"),
         F.array_max("features").alias("max_value"),
     )
+
+
+SVM_POINT_ENTRIES_SQL = f"""
+WITH pts AS ({SVM_POINT_PARSE_SQL}),
+e AS (SELECT point_id, unnest(range(1, len(features) + 1)) AS idx, unnest(features) AS value FROM pts)
+SELECT point_id, CAST(idx AS INTEGER) AS idx, value FROM e WHERE value <> 0
+"""
+
+
+def svm_point_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored entries of every good point in long form: ``(point_id, idx, value)``, idx from 1, zeros left out.
+
+    Long form keeps wide sparse points as narrow rows that join and
+    aggregate like any table.
+    """
+    pts = parsed_points(spark, base_dir)
+    entries = pts.select("point_id", F.posexplode("features").alias("pos", "value"))
+    return entries.where(F.col("value") != 0).select(
+        "point_id", (F.col("pos") + 1).cast("int").alias("idx"), "value"
+    )

@@ -18,6 +18,7 @@ from tests.compare import assert_same
 CASES = [
     (baseline, "baseline_predict", baseline.BASELINE_PREDICT_SQL),
     (baseline, "baseline_residuals", baseline.BASELINE_RESIDUALS_SQL),
+    (baseline, "baseline_prediction_ratio", baseline.BASELINE_PREDICTION_RATIO_SQL),
     (baseline, "baseline_error_metrics", baseline.BASELINE_ERROR_METRICS_SQL),
     (baseline, "stars_votes_linear_fit", baseline.STARS_VOTES_LINEAR_FIT_SQL),
     (baseline, "residual_votes_trend", baseline.RESIDUAL_VOTES_TREND_SQL),

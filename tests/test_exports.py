@@ -19,6 +19,7 @@ CASES = [
     ("active_checkins_export", exports.ACTIVE_CHECKINS_EXPORT_SQL),
     ("encoded_checkins", exports.ENCODED_CHECKINS_SQL),
     ("run_metrics_log", exports.RUN_METRICS_LOG_SQL),
+    ("rating_matrix_decoded", exports.RATING_MATRIX_DECODED_SQL),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     ("rating_line_parse", ingest.RATING_LINE_PARSE_SQL),
     ("svm_point_parse", ingest.SVM_POINT_PARSE_SQL),
     ("point_vector_slices", ingest.POINT_VECTOR_SLICES_SQL),
+    ("svm_point_entries", ingest.SVM_POINT_ENTRIES_SQL),
 ]
 
 
