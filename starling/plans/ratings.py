@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.functions import numeric, time
-from starling.operators import activity, density, ids, prepare, regression, sampling
+from starling.operators import activity, density, ids, prepare, regression, relational, sampling
 from starling.plans.common import job_dir, sub
 from starling.plans.rating_sql import CURRENT_REVIEWS_CTE, RATING_ROWS_CTE
 from starling.sources import sinks, tables
@@ -490,3 +490,20 @@ def reviewing_member_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     members = tables.members(spark, base_dir).select("user_id")
     writers = prepare.current_reviews(tables.reviews(spark, base_dir), ["review_id", "user_id"]).select("user_id")
     return members.intersect(writers)
+
+
+MID_BAND_REVIEWS_SQL = f"""
+WITH {RATING_ROWS_CTE}
+SELECT user_id AS "user", business_id AS item, stars AS rating, text
+FROM rating_rows WHERE stars BETWEEN 2 AND 4
+"""
+
+
+def mid_band_reviews(spark: SparkSession, base_dir: str, lo: float = 2.0, hi: float = 4.0) -> DataFrame:
+    """Current ratings with ``lo <= stars <= hi`` (both ends included) as ``(user, item, rating, text)``, raw ids kept.
+
+    Middling ratings are the ones whose text carries most of the nuance a
+    text-to-rating model has to learn.
+    """
+    rows = activity.filter_between(_rating_rows(spark, base_dir, extra=("text",)), "stars", lo, hi)
+    return relational.project_roles(rows, user="user_id", item="business_id", rating="stars", text="text")

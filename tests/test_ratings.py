@@ -28,6 +28,7 @@ CASES = [
     ("business_vote_sums", ratings.BUSINESS_VOTE_SUMS_SQL),
     ("business_star_range", ratings.BUSINESS_STAR_RANGE_SQL),
     ("reviewing_member_ids", ratings.REVIEWING_MEMBER_IDS_SQL),
+    ("mid_band_reviews", ratings.MID_BAND_REVIEWS_SQL),
 ]
 
 
