@@ -18,6 +18,8 @@ from starling.session import materialize
 
 WINDOW = 13
 GRAM = 5
+#: Suspects up to this size are sent to every task; beyond it they are joined by shuffle.
+BROADCAST_BYTES = 32 << 20
 #: A word is a run of ASCII digits, ASCII letters in lower case and anything beyond ASCII.
 WORD = r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -66,7 +68,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, key: str = "doc_id", item_
     bench = materialize(items.select(F.col(item_key).cast("string").alias("item"), words_of(F.col("text")).alias("w")))
     size = F.least(F.size("w"), F.lit(WINDOW))
     widths = sorted(r[0] for r in bench.where(F.size("w") > 0).select(size).distinct().collect())
-    texts = docs.select(F.col(key).alias("id"), F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("w"))
+    raw = docs.select(F.col(key).alias("id"), F.xxhash64("text").alias("text_hash"), "text")
+    texts = raw.withColumn("w", words_of(F.col("text")))
     prints = F.array_distinct(F.concat(F.array().cast("array<long>"), *[_window_prints(F.col("w"), n) for n in widths]))
     marked = materialize(texts.select("id", "text_hash", F.size("w").cast("long").alias("n_words"), prints.alias("prints")))
 
@@ -97,8 +100,12 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, key: str = "doc_id", item_
         .groupBy("id", "text_hash")
         .agg(F.collect_set("print").alias("shared"))
     )
-    suspects = materialize(suspects).select(F.col("id").alias("sid"), F.col("text_hash").alias("stext"), "shared")
-    again = texts.join(suspects, texts["id"].eqNullSafe(suspects["sid"]) & texts["text_hash"].eqNullSafe(suspects["stext"]))
+    suspects = materialize(suspects.select(F.col("id").alias("sid"), F.col("text_hash").alias("stext"), "shared"))
+    held = suspects.agg(F.sum(8 * F.size("shared") + 64)).first()[0] or 0
+    if held <= BROADCAST_BYTES:
+        suspects = F.broadcast(suspects)
+    again = raw.join(suspects, raw["id"].eqNullSafe(F.col("sid")) & raw["text_hash"].eqNullSafe(F.col("stext")))
+    again = again.select("id", "text_hash", "shared", words_of(F.col("text")).alias("w"))
     occurring = union([windows(again, ["id", "text_hash"], n, F.col("shared")) for n in widths])
     known = item_windows.select("window").distinct()
     hits = materialize(occurring.distinct().join(known, "window", "left_semi"))
