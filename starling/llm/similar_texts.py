@@ -308,9 +308,13 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, key: str
 
 
 def one_of_each_group(docs: DataFrame, n: int = 5, threshold: float = 0.8, key: str = "doc_id") -> DataFrame:
-    """``docs`` with only the smallest key of each group of similar texts; of rows that repeat it, one stays."""
-    found = similar_groups(docs, n, threshold, key)
-    gone = found.where(F.col(key) != F.col("component")).select(F.col(key).alias("_gone")).distinct()
+    """``docs`` with only the smallest key of each group of similar texts.
+
+    A key with several texts stays if one of them is the first of its group; of
+    rows that repeat a key, one stays.
+    """
+    found = similar_groups(docs, n, threshold, key).groupBy(F.col(key).alias("_gone"))
+    gone = found.agg(F.max(F.col(key).eqNullSafe(F.col("component"))).alias("first")).where("NOT first").select("_gone")
     return docs.join(_small(materialize(gone)), docs[key] == F.col("_gone"), "left_anti").dropDuplicates([key])
 
 

@@ -25,7 +25,7 @@ STEMS = (4, 5, 6)
 #: Labelled rows that a model is fitted on, at most.
 FIT_ROWS = 8_000
 #: A document is toxic from this expected severity on (0 clean, 1 toxic, 2 severely toxic).
-TOXIC_FROM = 0.5
+TOXIC_FROM = 0.3
 
 
 def features(data: np.ndarray, bounds: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -70,6 +70,7 @@ class SeverityModel:
 def fit_severity(bucket: np.ndarray, text: np.ndarray, grades: np.ndarray, epochs: int = 1000, l1: float = 2e-5) -> SeverityModel:
     """Fit by proximal gradient steps scaled per weight; the L1 penalty leaves chance words at zero.
 
+    Weights are never negative: harmless words do not make up for an insult.
     Only features that tell graded texts from others take part.  Graded texts
     together weigh as much as the others, so that a single telling word counts.
     """
@@ -96,7 +97,7 @@ def fit_severity(bucket: np.ndarray, text: np.ndarray, grades: np.ndarray, epoch
         moved += gradient**2
         rate = 0.3 / np.sqrt(moved)
         step = weights + rate * gradient
-        weights = np.sign(step) * np.maximum(np.abs(step) - rate * l1, 0)
+        weights = np.maximum(step - rate * l1, 0)
         cut = np.zeros(top)
         for j in range(top):
             cut[j] = (((grades == j) - 1.0 * (grades == j + 1)) * slope[:, j + 1] * weigh / chance).mean()
@@ -108,12 +109,12 @@ def fit_severity(bucket: np.ndarray, text: np.ndarray, grades: np.ndarray, epoch
 
 
 def _telling(bucket: np.ndarray, text: np.ndarray, grades: np.ndarray) -> np.ndarray:
-    """Features in at least three texts whose share among graded texts is four standard errors off that among all."""
+    """Features in at least three texts whose share among graded texts is five standard errors off that among all."""
     bad = grades > 0
     n, n_bad = max(1, len(grades)), max(1, int(bad.sum()))
     seen = np.bincount(bucket, minlength=BUCKETS)
     expected = seen * n_bad / n
-    return (seen >= 3) & (np.abs(np.bincount(bucket, bad[text], BUCKETS) - expected) > 4 * np.sqrt(expected + 0.01))
+    return (seen >= 3) & (np.abs(np.bincount(bucket, bad[text], BUCKETS) - expected) > 5 * np.sqrt(expected + 0.01))
 
 
 def graded(bucket: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
