@@ -89,14 +89,12 @@ def connected_components(
     dst: str = "dst",
     vertex: str = "vertex",
     component: str = "component",
-    max_rounds: int = 64,
 ) -> DataFrame:
     """``(vertex, component)`` for every id on an edge, direction ignored.
 
     The component label is the smallest id of the component in the ids' own
     ordering (binary order for strings).  A vertex whose only edge is a self
-    loop is its own component.  Raises if ``max_rounds`` rounds do not
-    converge.
+    loop is its own component.  Rounds go on until the labels are stable.
     """
     ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull()
@@ -107,13 +105,9 @@ def connected_components(
         .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
         .distinct()
     )
-    for _ in range(max_rounds):
+    while not _is_star_forest(current):
         # One checkpoint per round: the round's two steps share one short lineage.
         current = materialize(_small_star(_large_star(current)))
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = current.select(F.col("u").alias("_leaf"), F.col("v").alias("_root"))
     return vertices.join(labels, vertices[vertex] == labels["_leaf"], "left").select(
         F.col(vertex), F.coalesce(F.col("_root"), F.col(vertex)).alias(component)

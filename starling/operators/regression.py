@@ -45,7 +45,13 @@ def moment_columns(features: Sequence[str], label: str) -> list[Column]:
 
 
 def solve_standardized(G: np.ndarray, c: np.ndarray, l1: float, l2: float, tol: float = 1e-13, max_sweeps: int = 100_000) -> np.ndarray:
-    """Minimise ``1/2 w'Gw - c'w + l1 |w|_1 + l2/2 |w|^2`` by coordinate descent."""
+    """Minimise ``1/2 w'Gw - c'w + l1 |w|_1 + l2/2 |w|^2``.
+
+    Without a penalty this is a least-squares solution; with one it is found by
+    coordinate descent, and an unfinished descent is an error.
+    """
+    if l1 == 0 and l2 == 0:
+        return np.linalg.lstsq(G, c, rcond=None)[0]
     k = len(c)
     w = np.zeros(k)
     active = np.array([G[j, j] > 0 for j in range(k)])
@@ -59,8 +65,8 @@ def solve_standardized(G: np.ndarray, c: np.ndarray, l1: float, l2: float, tol:
             biggest = max(biggest, abs(new - w[j]))
             w[j] = new
         if biggest <= tol:
-            break
-    return w
+            return w
+    raise ArithmeticError(f"coordinate descent did not converge in {max_sweeps} sweeps")
 
 
 def coefficients_from_moments(row: dict, k: int, reg: float, mix: float) -> tuple[float, np.ndarray]:
@@ -113,7 +119,8 @@ def fit_least_squares(df: DataFrame, features: Sequence[str], label: str) -> tup
 
 
 def linear_prediction(intercept: float, coefficients: Sequence[float], features: Sequence[str]) -> Column:
-    pred = F.lit(float(intercept))
+    """The fitted value of each row; null if the fit had no rows."""
+    pred = F.lit(intercept).cast("double")
     for b, f in zip(coefficients, features):
         pred = pred + F.lit(float(b)) * F.col(f)
     return pred

@@ -1,20 +1,9 @@
-"""General relational operators on DataFrames, named for what they compute.
-
-These are thin on purpose: each is one or two DataFrame calls that Catalyst
-optimises.  They exist so jobs read as the operation they perform, and so
-the few rules worth enforcing live in one place -- an explicit final
-``select`` (a join on a column name otherwise moves the key first), keyed
-folds that never depend on partitioning, and no unbounded all-pairs product.
-"""
+"""Small relational helpers: columns by role, and SQL over files or DataFrames."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def project_roles(df: DataFrame, **roles: str) -> DataFrame:
@@ -22,90 +11,6 @@ def project_roles(df: DataFrame, **roles: str) -> DataFrame:
     return df.select(*[F.col(src).alias(role) for role, src in roles.items()])
 
 
-def cast_truncating(col: Column | str, to: str = "int") -> Column:
-    """Text or double to an integer type by truncation (``'3.7'`` -> 3); unreadable -> NULL."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast("double").try_cast(to)
-
-
-def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Inner equi-join; repeated keys multiply.  Key columns once, then left, then right."""
-    keys = [on] if isinstance(on, str) else list(on)
-    rest_l = [c for c in left.columns if c not in keys]
-    rest_r = [c for c in right.columns if c not in keys]
-    return left.join(right, keys, "inner").select(*keys, *rest_l, *rest_r)
-
-
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Union by column name, keeping repeats."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df)
-    return out
-
-
-def intersect_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Distinct rows present in both."""
-    return a.intersect(b)
-
-
-def distinct_rows(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Remove repeated rows, or repeated keys (keeping one row per key)."""
-    return df.distinct() if not keys else df.dropDuplicates(list(keys))
-
-
-def sum_by_key(df: DataFrame, key: str, value: str, name: str = "total") -> DataFrame:
-    """Per-key sum, combined map-side."""
-    return df.groupBy(key).agg(F.sum(value).alias(name))
-
-
-def collect_by_key(df: DataFrame, key: str, value: str, name: str = "values") -> DataFrame:
-    """Per key, all values as one sorted list (ordering makes it partitioning-independent)."""
-    return df.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias(name))
-
-
-def fold_by_key(
-    df: DataFrame, key: str, value: str, zero, step: Callable[[Column, Column], Column], name: str = "folded"
-) -> DataFrame:
-    """Fold each key's values in ascending order: ``step(acc, value)`` from ``zero``.
-
-    The values are sorted first, so the result never depends on how rows
-    are partitioned.  Prefer a built-in aggregate when one exists.
-    """
-    values = F.sort_array(F.collect_list(value))
-    return df.groupBy(key).agg(F.aggregate(values, F.lit(zero), step).alias(name))
-
-
-def sort_rows(df: DataFrame, *cols: str | Column) -> DataFrame:
-    """Global ascending order (a range-partitioned sort)."""
-    return df.orderBy(*cols)
-
-
-def first_n(df: DataFrame, n: int, *order: str | Column) -> DataFrame:
-    """The first ``n`` rows in ``order`` (a per-partition top-n and one small merge)."""
-    return df.orderBy(*order).limit(n)
-
-
-def repartition_rows(df: DataFrame, n: int, *keys: str, shuffle: bool = True) -> DataFrame:
-    """Change the partition count: a hash shuffle (optionally by keys) or a narrow merge."""
-    if not shuffle:
-        return df.coalesce(n)
-    return df.repartition(n, *keys) if keys else df.repartition(n)
-
-
-def split_explode(df: DataFrame, col: str, pattern: str, name: str = "piece") -> DataFrame:
-    """One row per piece of ``col`` split at ``pattern`` (other columns repeated)."""
-    return df.select(*[c for c in df.columns if c != col], F.explode(F.split(F.col(col), pattern)).alias(name))
-
-
-def row_to_map(df: DataFrame, cols: Sequence[str], name: str = "row_map") -> DataFrame:
-    """Append a map from column name to the value as text."""
-    pairs = []
-    for c in cols:
-        pairs += [F.lit(c), F.col(c).cast("string")]
-    return df.withColumn(name, F.create_map(*pairs))
-
-
 def sql_on_view(spark: SparkSession, query: str, **views: DataFrame) -> DataFrame:
     """Run SQL whose ``{name}`` placeholders refer to the given DataFrames (no shared views)."""
     return spark.sql(query, **views)
@@ -115,30 +20,3 @@ def sql_on_file(spark: SparkSession, query: str, path: str, fmt: str = "parquet"
     """Run SQL with ``{table}`` standing for the files at ``path``."""
     escaped = path.replace("`", "``")
     return spark.sql(query.format(table=f"{fmt}.`{escaped}`"))
-
-
-def map_partitions(
-    df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: T.StructType | str
-) -> DataFrame:
-    """Apply ``fn`` to every Arrow record batch of every partition (vectorised, no per-row Python)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield fn(batch)
-
-    return df.mapInArrow(run, schema)
-
-
-def map_partitions_indexed(
-    df: DataFrame, fn: Callable[[int, pa.RecordBatch], pa.RecordBatch], schema: T.StructType | str
-) -> DataFrame:
-    """Like :func:`map_partitions`, with the partition number passed to ``fn``."""
-    tagged = df.withColumn("_partition", F.spark_partition_id())
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = batch.column("_partition")
-            pid = parts[0].as_py() if len(parts) else -1
-            yield fn(pid, batch.drop_columns(["_partition"]))
-
-    return tagged.mapInArrow(run, schema)

@@ -161,7 +161,7 @@ FROM xy CROSS JOIN f GROUP BY f.slope, f.mx, f.my, f.vy, f.n
 def _fit_report(df: DataFrame, x: str, y: str, intercept: float, slope: float, n: int, with_r2: bool) -> DataFrame:
     pred = regression.linear_prediction(intercept, [slope], [x])
     m = regression.regression_metrics(df, y, pred)
-    cols = [F.lit(float(slope)).alias("slope"), F.lit(float(intercept)).alias("intercept"), "rmse"]
+    cols = [F.lit(float(slope)).alias("slope"), F.lit(intercept).cast("double").alias("intercept"), "rmse"]
     cols += ["r2"] if with_r2 else ["mae"]
     return m.select(*cols, F.col("n_rows"))
 

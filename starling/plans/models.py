@@ -16,11 +16,11 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer, VectorIndexer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StopWordsRemover, StringIndexer, VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -202,6 +202,10 @@ def movie_rating_als_eval(
 # Topic models.
 
 
+#: Stop lists of the languages that reviews are written in.
+TOPIC_STOP_LISTS = ("english", "french", "german", "spanish")
+
+
 def review_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(review_id, tokens)``: clean tokens of every current review with text."""
     docs = prepare.current_reviews(tables.reviews(spark, base_dir), ["review_id", "text"]).where(
@@ -210,33 +214,54 @@ def review_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.select("review_id", tf.clean_tokens("text").alias("tokens"))
 
 
-def fit_topics(docs: DataFrame, k: int = 5, max_iter: int = 10, vocab_size: int = 1 << 18, seed: int = 42):
-    """``(vocabulary, model, vectors)``: CountVectorizer then online LDA.
+def content_terms(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``terms``: the tokens without the stop words of the review languages."""
+    stops = [w for name in TOPIC_STOP_LISTS for w in StopWordsRemover.loadDefaultStopWords(name)]
+    return StopWordsRemover(inputCol="tokens", outputCol="terms", stopWords=stops).transform(
+        docs.withColumn("tokens", F.coalesce("tokens", F.array().cast("array<string>")))
+    )
+
+
+def _bucket(term: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(term), F.lit(buckets))
+
 
-    The vocabulary keeps the ``vocab_size`` most frequent terms, the only
-    per-term state that reaches the driver.  The count vectors are kept
-    (memory, spilling to disk) while the optimizer samples its mini-batches,
-    so the texts are tokenised once for the whole fit.
+def fit_topics(docs: DataFrame, k: int = 5, max_iter: int = 10, buckets: int = 1 << 18, seed: int = 42):
+    """``(model, vectors)``: counts of hashed terms, then online LDA.
+
+    Every term counts, in the bucket of its hash, so no vocabulary is collected
+    and none is cut off.  The count vectors are kept (memory, spilling to disk)
+    while the optimizer samples its mini-batches, so the texts are tokenised
+    once for the whole fit.
     """
-    cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocab_size).fit(docs)
-    vectors = cv.transform(docs)
+    numbered = content_terms(docs).withColumn("terms", F.transform("terms", lambda t: _bucket(t, buckets).cast("string")))
+    counter = CountVectorizerModel.from_vocabulary([str(i) for i in range(buckets)], "terms", "counts")
+    vectors = counter.transform(numbered).drop("terms")
     lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed, featuresCol="counts")
     with reused(vectors.select("counts")) as counts:
         model = lda.fit(counts)
-    return cv.vocabulary, model, vectors
+    return model, vectors
+
 
+def lda_topic_terms(
+    spark: SparkSession, base_dir: str, k: int = 5, max_iter: int = 10, top: int = 10, buckets: int = 1 << 18
+) -> DataFrame:
+    """Each topic's ``top`` terms and weights: ``(topic, rank, term, weight)``.
 
-def lda_topic_terms(spark: SparkSession, base_dir: str, k: int = 5, max_iter: int = 10, top: int = 10) -> DataFrame:
-    """Each topic's ``top`` terms and weights: ``(topic, rank, term, weight)``."""
+    A bucket goes by its most frequent term.
+    """
     docs = review_corpus(spark, base_dir)
     with reused(docs) as docs:
-        vocab, model, _ = fit_topics(docs, k, max_iter)
+        model, _ = fit_topics(docs, k, max_iter, buckets)
     described = model.describeTopics(top)
     exploded = described.select(
         "topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw")
     )
-    vocab_df = spark.createDataFrame(list(enumerate(vocab)), "term_index int, term string")
-    return exploded.join(F.broadcast(vocab_df), exploded["tw.termIndices"] == vocab_df["term_index"]).select(
+    counted = content_terms(docs).select(F.explode("terms").alias("term")).groupBy("term").count()
+    names = counted.groupBy(_bucket(F.col("term"), buckets).alias("bucket")).agg(
+        F.max_by("term", F.struct("count", "term")).alias("term")
+    )
+    return exploded.join(names, exploded["tw.termIndices"] == names["bucket"]).select(
         F.col("topic").cast("int").alias("topic"),
         (F.col("pos") + 1).cast("int").alias("rank"),
         "term",
@@ -248,13 +273,14 @@ def lda_fit_metrics(spark: SparkSession, base_dir: str, k: int = 5, max_iter: in
     """Log-likelihood lower bound and log-perplexity upper bound on the training corpus."""
     docs = review_corpus(spark, base_dir)
     with reused(docs) as docs:
-        vocab, model, vectors = fit_topics(docs, k, max_iter)
+        model, vectors = fit_topics(docs, k, max_iter)
+        n_terms = content_terms(docs).select(F.explode("terms")).distinct().count()
         ll = model.logLikelihood(vectors)
         lp = model.logPerplexity(vectors)
         n_docs = docs.count()
     return spark.createDataFrame(
-        [(n_docs, len(vocab), k, max_iter, float(ll), float(lp))],
-        "n_docs long, vocab_size int, k int, max_iter int, log_likelihood double, log_perplexity double",
+        [(n_docs, n_terms, k, max_iter, float(ll), float(lp))],
+        "n_docs long, vocab_size long, k int, max_iter int, log_likelihood double, log_perplexity double",
     )
 
 
@@ -268,7 +294,7 @@ def review_topic_mixtures(
     """
     docs = review_corpus(spark, base_dir)
     with reused(docs) as docs:
-        _, model, vectors = fit_topics(docs, k, max_iter, seed=seed)
+        model, vectors = fit_topics(docs, k, max_iter, seed=seed)
         mixed = model.transform(vectors).select("review_id", vector_to_array("topicDistribution").alias("topics"))
     return mixed
 
@@ -276,7 +302,7 @@ def review_topic_mixtures(
 def topic_features(rows: DataFrame, k: int, max_iter: int, seed: int = 42) -> tuple[DataFrame, list[str]]:
     """Add ``topic_0 .. topic_{k-1}``: each row's topic mixture from an LDA fitted on ``rows``' text."""
     docs = rows.withColumn("tokens", tf.clean_tokens("text"))
-    _, model, vectors = fit_topics(docs, k, max_iter, seed=seed)
+    model, vectors = fit_topics(docs, k, max_iter, seed=seed)
     mixed = model.transform(vectors).withColumn("_mix", vector_to_array("topicDistribution"))
     names = [f"topic_{j}" for j in range(k)]
     out = mixed.select(*rows.columns, *[F.col("_mix").getItem(j).alias(n) for j, n in enumerate(names)])

@@ -64,8 +64,10 @@ def parse_rating_lines(lines: DataFrame, key: str = "line_no", line: str = "line
         rating.alias("rating"),
         field(4).try_cast("long").alias("_secs"),
     )
+    # Seconds outside the years 1 to 9999 are integers but no usable time.
+    rated_at = F.when(F.col("_secs").between(-62135596800, 253402300799), F.timestamp_seconds("_secs"))
     good = tagged.where(F.col("reason").isNull()).select(
-        key, "user_id", "movie_id", "rating", F.timestamp_seconds("_secs").alias("rated_at")
+        key, "user_id", "movie_id", "rating", rated_at.alias("rated_at")
     )
     bad = tagged.where(F.col("reason").isNotNull()).select(key, line, "reason")
     return good, bad

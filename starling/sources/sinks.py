@@ -37,10 +37,10 @@ def _shape(df: DataFrame, num_files: int | None) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", num_files: int | None = None) -> str:
-    """Write headerless CSV, replacing earlier output."""
+    """Write headerless CSV, replacing earlier output; spaces at the ends of values are kept."""
     _shape(df, num_files).write.mode("overwrite").option("header", "false").option(
         "sep", sep
-    ).csv(path)
+    ).option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
     return path
 
 

@@ -1,130 +1,115 @@
-"""Hand-worked cases on a six-user toy data set, built here, with each operator's
-expected result worked out by hand."""
+"""Operators on nine made-up ratings of four places, with results worked out by hand."""
 
 from __future__ import annotations
 
 import math
 
-import pyarrow as pa
-import pyarrow.compute as pc
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from starling.functions import numeric
-from starling.operators import activity, baseline, density, graph, ids, prepare, relational
+from starling.operators import activity, baseline, density, graph, ids, prepare, regression
 from starling.plans.social import edge_distances, user_centroids_of
+from starling.sources import parsing, sinks
 
 RATINGS = [
-    ("u1", "b1", 2.0), ("u1", "b1", 3.0), ("u1", "b2", 5.0), ("u1", "b3", 3.0), ("u1", "b4", 1.5),
-    ("u1", "b5", 3.5), ("u2", "b3", 5.0), ("u2", "b5", 4.0), ("u2", "b5", 2.0), ("u3", "b2", 5.0),
-    ("u4", "b1", 4.0), ("u5", "b4", 2.0), ("u6", "b1", 4.0), ("u6", "b6", 4.0),
+    ("ana", "cafe", 4.0), ("ana", "cafe", 2.0), ("ana", "zoo", 5.0),
+    ("ben", "cafe", 3.0), ("ben", "pier", 1.0),
+    ("cyd", "zoo", 4.0), ("cyd", "zoo", 3.0), ("cyd", "mill", 2.0),
+    ("dov", "pier", 5.0),
 ]
-FRIENDS = {"u1": ["u2", "u3", "u4", "u5"], "u2": ["u1", "u3"], "u3": ["u1", "u2"], "u4": ["u1"], "u5": ["u2", "u3"], "u6": ["u1"]}
-PLACES = {"b1": (10, 1), "b2": (2, 2), "b3": (1, 8), "b4": (1.9, 2), "b5": (4, 2), "b6": (1, 6)}
 
 
 @pytest.fixture(scope="module")
 def ratings(spark):
-    return spark.createDataFrame(
-        [Row(review_id=f"r{i}", user_id=u, business_id=b, stars=s) for i, (u, b, s) in enumerate(RATINGS)]
-    )
+    rows = [(f"r{i}", *r) for i, r in enumerate(RATINGS)]
+    return spark.createDataFrame(rows, "review_id string, user_id string, business_id string, stars double")
 
 
 @pytest.fixture(scope="module")
 def members(spark):
-    return spark.createDataFrame([Row(user_id=u, friends=f) for u, f in FRIENDS.items()])
-
-
-@pytest.fixture(scope="module")
-def places(spark):
-    return spark.createDataFrame(
-        [Row(business_id=b, latitude=float(a), longitude=float(o)) for b, (a, o) in PLACES.items()]
-    )
+    friends = [("ana", ["ben", "cyd"]), ("ben", ["ana"]), ("cyd", ["dov"]), ("dov", [])]
+    return spark.createDataFrame(friends, "user_id string, friends array<string>")
 
 
 def test_density(ratings):
     r = density.matrix_density(ratings, "user_id", "business_id").first()
-    assert (r.n_users, r.n_items, r.n_pairs) == (6, 6, 12)
-    assert math.isclose(r.density_pct, 100 * 12 / 36)
-
-
-def test_empty_density_is_null(ratings):
+    assert (r.n_users, r.n_items, r.n_pairs, r.density_pct) == (4, 4, 7, 43.75)
     r = density.matrix_density(ratings.where("false"), "user_id", "business_id").first()
     assert (r.n_users, r.density_pct) == (0, None)
 
 
-def test_global_and_pair_means(ratings):
-    assert math.isclose(ratings.agg(F.avg("stars")).first()[0], 48 / 14)
-    pairs = {(r.user_id, r.business_id): r.s for r in ratings.groupBy("user_id", "business_id").agg(F.avg("stars").alias("s")).collect()}
-    assert len(pairs) == 12 and pairs[("u1", "b1")] == 2.5 and pairs[("u2", "b5")] == 3.0
-
-
-def test_dictionary_order(ratings):
-    users = ids.fit_id_dictionary(ratings, "user_id", "idx").orderBy("idx").collect()
-    items = ids.fit_id_dictionary(ratings, "business_id", "idx").orderBy("idx").collect()
-    assert [r.user_id for r in users] == ["u1", "u2", "u6", "u3", "u4", "u5"]
-    assert [r.business_id for r in items] == ["b1", "b5", "b2", "b3", "b4", "b6"]
+def test_dictionaries_put_frequent_ids_first(ratings):
+    for parts in (1, 5):
+        rows = ratings.repartition(parts)
+        users = ids.fit_id_dictionary(rows, "user_id", "idx").orderBy("idx").collect()
+        items = ids.fit_id_dictionary(rows, "business_id", "idx").orderBy("idx").collect()
+        assert [r.user_id for r in users] == ["ana", "cyd", "ben", "dov"]
+        assert [r.business_id for r in items] == ["cafe", "zoo", "pier", "mill"]
 
 
 def test_dictionary_round_trip(ratings):
     d = ids.fit_id_dictionary(ratings, "user_id", "user_idx")
-    enc = ids.encode(ratings, d, "user_id", "user_idx").drop("user_id")
-    back = ids.decode(enc, d, "user_idx", "user_id", "user_idx")
-    assert sorted(r.user_id for r in back.collect()) == sorted(u for u, _, _ in RATINGS)
-
-
-def test_dictionary_independent_of_partitions(spark, ratings):
-    a = ids.fit_id_dictionary(ratings.repartition(5), "business_id", "idx").collect()
-    b = ids.fit_id_dictionary(ratings.coalesce(1), "business_id", "idx").collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    coded = ids.encode(ratings, d, "user_id", "user_idx").drop("user_id")
+    back = ids.decode(coded, d, "user_idx", "user_id", "user_idx")
+    assert sorted(r.user_id for r in back.collect()) == [u for u, _, _ in RATINGS]
 
 
 def test_activity_filters(ratings):
-    assert activity.keep_active(ratings, "business_id", 3).count() == 4
-    both = activity.keep_active_both(ratings, "user_id", "business_id", 3, 1)
-    assert sorted(r.user_id for r in both.collect()) == ["u1"] * 6
-    both11 = activity.keep_active_both(ratings, "user_id", "business_id", 1, 1)
-    assert both11.count() == 10
-    assert {r.user_id for r in both11.collect()} == {"u1", "u2", "u6"}
-    either = activity.keep_active_either(ratings.drop("review_id"), "user_id", "business_id", 3, 2)
-    assert either.count() == 10
+    assert activity.keep_active(ratings, "business_id", 2).count() == 6
+    both = activity.keep_active_both(ratings, "user_id", "business_id", 2, 1)
+    assert sorted(r.user_id for r in both.collect()) == ["ana"] * 3 + ["cyd"] * 2
+    either = activity.keep_active_either(ratings.drop("review_id"), "user_id", "business_id", 2, 2)
+    assert either.count() == 7
 
 
-def test_friend_edges_and_induced(members):
+def test_friend_edges(members):
     edges = prepare.friend_edges(members)
-    assert edges.count() == 12
-    keep = members.where(F.col("user_id").isin("u1", "u2", "u6"))
-    got = {(r.src, r.dst) for r in graph.induced_edges(edges, keep, "user_id").collect()}
-    assert got == {("u1", "u2"), ("u2", "u1"), ("u6", "u1")}
-
-
-def test_centroids_distance_trust(ratings, members, places):
-    cents = {r.user_id: (r.latitude, r.longitude) for r in user_centroids_of(ratings, places).collect()}
-    assert math.isclose(cents["u1"][0], 4.816667, abs_tol=1e-6) and math.isclose(cents["u1"][1], 2.666667, abs_tol=1e-6)
-    assert cents["u6"] == (5.5, 3.5) and cents["u5"] == (1.9, 2.0)
-    trust = edge_distances(prepare.friend_edges(members), user_centroids_of(ratings, places)).select(
-        "src", "dst", numeric.distance_trust("distance").alias("t")
-    )
-    got = {(r.src, r.dst): r.t for r in trust.collect()}
-    assert got[("u5", "u3")] == 5.379
-    assert all(v == 0.0 for k, v in got.items() if k != ("u5", "u3"))
-
-
-def test_baseline_on_all_rows(ratings):
-    test = ratings.sparkSession.createDataFrame(
-        [Row(review_id="t1", user_id="u1", business_id="b1", stars=3.0), Row(review_id="t2", user_id="u1", business_id="new", stars=3.0)]
-    )
+    assert edges.count() == 4
+    pair = members.where(F.col("user_id").isin("ana", "ben"))
+    assert {(r.src, r.dst) for r in graph.induced_edges(edges, pair, "user_id").collect()} == {("ana", "ben"), ("ben", "ana")}
+
+
+def test_centroids_and_distances(spark, ratings, members):
+    places = [("cafe", 0.0, 10.0), ("zoo", 3.0, 4.0), ("pier", 6.0, 10.0), ("mill", 0.0, 1.0)]
+    places = spark.createDataFrame(places, "business_id string, latitude double, longitude double")
+    centres = user_centroids_of(ratings, places)
+    got = {r.user_id: (r.latitude, r.longitude) for r in centres.collect()}
+    assert got == {"ana": (1.0, 8.0), "ben": (3.0, 10.0), "cyd": (2.0, 3.0), "dov": (6.0, 10.0)}
+    far = {(r.src, r.dst): r.distance for r in edge_distances(prepare.friend_edges(members), centres).collect()}
+    assert math.isclose(far["ana", "ben"], math.sqrt(8)) and math.isclose(far["cyd", "dov"], math.sqrt(65))
+
+
+def test_baseline_is_the_mean_of_three_means(spark, ratings):
+    rows = [("t1", "ana", "cafe", 3.0), ("t2", "ana", "unseen", 3.0)]
+    test = spark.createDataFrame(rows, ratings.schema)
     got = {r.review_id: r.prediction for r in baseline.baseline_predict(ratings, test).collect()}
-    assert math.isclose(got["t1"], (3 + 3.25 + 48 / 14) / 3, abs_tol=1e-6)
-    assert math.isclose(got["t2"], (3 + 48 / 14 + 48 / 14) / 3, abs_tol=1e-6)
+    assert math.isclose(got["t1"], (11 / 3 + 3 + 29 / 9) / 3, abs_tol=1e-6)
+    assert math.isclose(got["t2"], (11 / 3 + 29 / 9 + 29 / 9) / 3, abs_tol=1e-6)
 
 
-def test_followers_components(spark):
-    pairs = [(2, 1), (4, 1), (1, 2), (6, 3), (7, 3), (7, 6), (6, 7), (3, 7)]
-    edges = spark.createDataFrame([Row(src=a, dst=b) for a, b in pairs])
+def test_components(spark):
+    edges = spark.createDataFrame([(5, 9), (9, 5), (8, 9), (2, 3), (3, 12), (7, 7)], "src long, dst long")
     got = {r.vertex: r.component for r in graph.connected_components(edges).collect()}
-    assert got == {1: 1, 2: 1, 4: 1, 3: 3, 6: 3, 7: 3}
+    assert got == {5: 5, 9: 5, 8: 5, 2: 2, 3: 2, 12: 2, 7: 7}
+
+
+def test_csv_keeps_spaces_at_the_ends(spark, tmp_out):
+    rows = [("a ", " b"), ("c", "d")]
+    path = sinks.write_csv(spark.createDataFrame(rows, "x string, y string"), tmp_out)
+    assert sorted(tuple(r) for r in spark.read.csv(path).collect()) == rows
+
+
+def test_far_off_time_is_null(spark):
+    lines = spark.createDataFrame([(1, "1::2::3.5::99999999999999999"), (2, "1::2::3.5::0")], "line_no long, line string")
+    good, bad = parsing.parse_rating_lines(lines)
+    assert {r.line_no: r.rated_at is None for r in good.collect()} == {1: True, 2: False} and bad.count() == 0
+
+
+def test_fit_without_rows(ratings):
+    intercept, slopes, n = regression.fit_least_squares(ratings.where("false"), ["stars"], "stars")
+    assert (intercept, n) == (None, 0)
+    assert ratings.select(regression.linear_prediction(intercept, slopes, ["stars"]).alias("p")).first().p is None
 
 
 def test_clamp_guards_nan_and_null(spark):
@@ -133,29 +118,3 @@ def test_clamp_guards_nan_and_null(spark):
     assert got[:2] == [1.0, 5.0] and math.isnan(got[2]) and got[3] is None and got[4] == 3.0
     upper = [r.c for r in df.select(numeric.clamp("p", None, 5.0).alias("c")).collect()]
     assert upper[0] == 0.5
-
-
-def test_relational_helpers(spark, ratings):
-    folded = relational.fold_by_key(ratings, "user_id", "stars", 0.0, lambda acc, v: acc + v, "s")
-    assert {r.user_id: r.s for r in folded.collect()}["u1"] == 18.0
-    lists = relational.collect_by_key(ratings, "business_id", "stars").collect()
-    assert {r.business_id: r["values"] for r in lists}["b1"] == [2.0, 3.0, 4.0, 4.0]
-    both = relational.intersect_distinct(ratings.select("user_id"), spark.createDataFrame([("u1",), ("zz",)], "user_id string"))
-    assert [r.user_id for r in both.collect()] == ["u1"]
-    assert relational.union_all(ratings, ratings).count() == 28
-    assert spark.range(1).select(relational.cast_truncating(F.lit("3.7")).alias("x")).first().x == 3
-    m = relational.row_to_map(ratings.limit(1), ["user_id", "stars"]).first().row_map
-    assert set(m) == {"user_id", "stars"}
-
-
-def test_map_partitions_keeps_rows(spark, ratings):
-    out = relational.map_partitions(
-        ratings.select("stars"), lambda b: b.set_column(0, "stars", pc.multiply(b.column(0), 2)), "stars double"
-    )
-    assert sorted(r.stars for r in out.collect()) == sorted(2 * s for _, _, s in RATINGS)
-    tagged = relational.map_partitions_indexed(
-        ratings.select("stars").repartition(3),
-        lambda pid, b: b.append_column("pid", pa.array([pid] * b.num_rows, "int32")),
-        "stars double, pid int",
-    )
-    assert tagged.count() == 14 and tagged.where("pid < 0").count() == 0

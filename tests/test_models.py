@@ -7,7 +7,10 @@ import math
 
 import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from starling.operators import evaluation, regression
 from starling.plans import models
@@ -40,10 +43,18 @@ def test_movie_ratings_als(spark, base_dir):
 def test_topic_terms_and_metrics(spark, base_dir):
     terms = models.lda_topic_terms(spark, base_dir, k=3, max_iter=5, top=4).collect()
     assert len(terms) == 12 and all(t.weight >= 0 for t in terms)
+    assert not {t.term for t in terms} & set(StopWordsRemover.loadDefaultStopWords("english"))
     m = models.lda_fit_metrics(spark, base_dir, k=3, max_iter=5).first()
     assert m.log_likelihood < 0 and m.log_perplexity > 0
 
 
+def test_every_term_counts(spark, base_dir):
+    docs = models.review_corpus(spark, base_dir)
+    _, vectors = models.fit_topics(docs, 2, 1, buckets=50)
+    counted = vectors.select(F.aggregate(vector_to_array("counts"), F.lit(0.0), lambda a, x: a + x).alias("n")).agg(F.sum("n")).first()[0]
+    assert counted == models.content_terms(docs).agg(F.sum(F.size("terms"))).first()[0]
+
+
 def test_topic_mixtures_sum_to_one(spark, base_dir):
     rows = models._topic_rows(spark, base_dir, active_only=True)
     mixed, names = models.topic_features(rows, 3, 5)
