@@ -16,11 +16,11 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StopWordsRemover, StringIndexer, VectorIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StopWordsRemover, StringIndexer, VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -222,11 +222,12 @@ def content_terms(docs: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(term: Column, buckets: int) -> Column:
-    return F.pmod(F.hash(term), F.lit(buckets))
+def _counted(docs: DataFrame, buckets: int) -> DataFrame:
+    """``docs`` with ``counts``, how often each bucket of hashed ``terms`` occurs."""
+    return HashingTF(inputCol="terms", outputCol="counts", numFeatures=buckets).transform(docs)
 
 
-def fit_topics(docs: DataFrame, k: int = 5, max_iter: int = 10, buckets: int = 1 << 18, seed: int = 42):
+def fit_topics(docs: DataFrame, k: int = 5, max_iter: int = 10, buckets: int = 1 << 16, seed: int = 42):
     """``(model, vectors)``: counts of hashed terms, then online LDA.
 
     Every term counts, in the bucket of its hash, so no vocabulary is collected
@@ -234,9 +235,7 @@ def fit_topics(docs: DataFrame, k: int = 5, max_iter: int = 10, buckets: int = 1
     while the optimizer samples its mini-batches, so the texts are tokenised
     once for the whole fit.
     """
-    numbered = content_terms(docs).withColumn("terms", F.transform("terms", lambda t: _bucket(t, buckets).cast("string")))
-    counter = CountVectorizerModel.from_vocabulary([str(i) for i in range(buckets)], "terms", "counts")
-    vectors = counter.transform(numbered).drop("terms")
+    vectors = _counted(content_terms(docs), buckets).drop("terms")
     lda = LDA(k=k, maxIter=max_iter, optimizer="online", seed=seed, featuresCol="counts")
     with reused(vectors.select("counts")) as counts:
         model = lda.fit(counts)
@@ -244,7 +243,7 @@ def fit_topics(docs: DataFrame, k: int = 5, max_iter: int = 10, buckets: int = 1
 
 
 def lda_topic_terms(
-    spark: SparkSession, base_dir: str, k: int = 5, max_iter: int = 10, top: int = 10, buckets: int = 1 << 18
+    spark: SparkSession, base_dir: str, k: int = 5, max_iter: int = 10, top: int = 10, buckets: int = 1 << 16
 ) -> DataFrame:
     """Each topic's ``top`` terms and weights: ``(topic, rank, term, weight)``.
 
@@ -258,7 +257,8 @@ def lda_topic_terms(
         "topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw")
     )
     counted = content_terms(docs).select(F.explode("terms").alias("term")).groupBy("term").count()
-    names = counted.groupBy(_bucket(F.col("term"), buckets).alias("bucket")).agg(
+    placed = _counted(counted.withColumn("terms", F.array("term")), buckets)
+    names = placed.groupBy(F.unwrap_udt("counts")["indices"][0].alias("bucket")).agg(
         F.max_by("term", F.struct("count", "term")).alias("term")
     )
     return exploded.join(names, exploded["tw.termIndices"] == names["bucket"]).select(
