@@ -22,6 +22,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
 EPOCHS = 1.5
 MOST = 2
+SLOTS_PER_TASK = 1 << 16
 
 
 def source_targets(
@@ -112,7 +113,9 @@ def taken_blocks(sources: DataFrame, block_words: int, shard_slots: int, seed: i
     runs = matrix.select("part", "counts", "starts", F.posexplode("counts").alias("pos", "n")).where("n > 0").select(
         F.col("part").alias("shard"), "pos", "n", F.get("starts", F.col("pos")).alias("first"), ahead.alias("ahead")
     )
-    each = runs.join(numbered, runs["pos"] == numbered["nth"]).select(
+    # A few short rows become all the slots: a fixed task count, which adaptive execution does not merge, spreads them.
+    spread = runs.repartition(total // SLOTS_PER_TASK + 1, "shard", "pos")
+    each = spread.join(numbered, spread["pos"] == numbered["nth"]).select(
         "shard", "place", "n_blocks", "first", "ahead", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("i")
     )
     nth = F.col("first") + F.col("i")
