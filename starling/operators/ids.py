@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from starling.session import materialize
 
 
-def ordered_index(df: DataFrame, order_by: Sequence[Column], name: str) -> DataFrame:
+def ordered_index(df: DataFrame, order_by: Sequence[Column], name: str, kind: str = "int") -> DataFrame:
     """Append ``name``: the 0-based position of each row in ``order_by`` order.
 
     The ordering must be total (no ties) for positions to be reproducible.
+    ``kind`` is the position's type; rows that may exceed two billion need ``long``.
     """
     tagged = materialize(
         df.orderBy(*order_by).select(
@@ -44,7 +45,7 @@ def ordered_index(df: DataFrame, order_by: Sequence[Column], name: str) -> DataF
     )
     position = F.col("_offset") + F.col("_row_id") - F.col("_first")
     return tagged.join(F.broadcast(offsets), "_part").select(
-        *[F.col(c) for c in df.columns], position.cast("int").alias(name)
+        *[F.col(c) for c in df.columns], position.cast(kind).alias(name)
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import hashlib
 import os
 
 from pyspark import StorageLevel
@@ -16,9 +17,11 @@ from starling.session import output_path
 DEFAULT_RUN_TS = dt.datetime(2017, 8, 1, 0, 0, 0)
 
 
-def job_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    """``out_dir`` if given, else the job's folder below the session's output root."""
-    return out_dir if out_dir is not None else output_path(spark, name)
+def job_dir(spark: SparkSession, name: str, out_dir: str | None, source: str) -> str:
+    """``out_dir`` if given, else the folder of this job on ``source`` below the output root."""
+    if out_dir is not None:
+        return out_dir
+    return output_path(spark, f"{name}-{hashlib.md5(source.encode()).hexdigest()[:10]}")
 
 
 def run_log_path(spark: SparkSession, log_path: str | None = None) -> str:

@@ -54,7 +54,7 @@ def review_rating_export(spark: SparkSession, base_dir: str, out_dir: str | None
     Both dictionaries are kept as tables ``(id, idx, n_rows)``; the CSV is
     ordered by user_idx, then item_idx.
     """
-    out = job_dir(spark, "review_rating_export", out_dir)
+    out = job_dir(spark, "review_rating_export", out_dir, base_dir)
     rows = prepare.rating_rows(tables.reviews(spark, base_dir))
     with reused(rows) as rows:
         users = ids.fit_id_dictionary(rows, "user_id", "user_idx")
@@ -103,7 +103,7 @@ def rating_matrix_export(
     With ``fraction < 1`` whole reviews are sampled (seeded) before fitting.
     Ids rank by rating-row counts, taken before averaging.
     """
-    out = job_dir(spark, "rating_matrix_export", out_dir)
+    out = job_dir(spark, "rating_matrix_export", out_dir, base_dir)
     rows = sampling.sample_fraction(
         prepare.rating_rows(tables.reviews(spark, base_dir)), fraction, "review_id", seed
     )
@@ -133,7 +133,7 @@ EDGE_SCHEMA = T.StructType(
 
 def friend_edge_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Directed friend edges ``(src, dst, 1)`` as headerless CSV."""
-    out = job_dir(spark, "friend_edge_export", out_dir)
+    out = job_dir(spark, "friend_edge_export", out_dir, base_dir)
     edges = prepare.trust_edges(tables.members(spark, base_dir))
     sinks.write_csv(edges, sub(out, "edges"))
     return sinks.read_csv_back(spark, sub(out, "edges"), EDGE_SCHEMA)
@@ -155,7 +155,7 @@ def active_user_reviews_export(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, n: int = 10
 ) -> DataFrame:
     """Rating rows of users with more than ``n`` of them, count appended; CSV."""
-    out = job_dir(spark, "active_user_reviews_export", out_dir)
+    out = job_dir(spark, "active_user_reviews_export", out_dir, base_dir)
     rows = prepare.rating_rows(tables.reviews(spark, base_dir)).select(
         "user_id", "business_id", "stars"
     )
@@ -199,7 +199,7 @@ def active_both_text_export(
 
     The users, businesses, pairs and density of the output go to the run log.
     """
-    out = job_dir(spark, "active_both_text_export", out_dir)
+    out = job_dir(spark, "active_both_text_export", out_dir, base_dir)
     rows = prepare.rating_rows(tables.reviews(spark, base_dir), extra=["text"]).select(
         "user_id", "business_id", "stars", "text"
     )
@@ -319,7 +319,7 @@ def active_location_checkins_export(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, n: int = 10
 ) -> DataFrame:
     """Check-ins at spots with more than ``n`` check-ins, with the spot's count; CSV."""
-    out = job_dir(spark, "active_location_checkins_export", out_dir)
+    out = job_dir(spark, "active_location_checkins_export", out_dir, base_dir)
     rows = prepare.checkin_rows(tables.checkins(spark, base_dir))
     with reused(rows) as rows:
         kept = activity.keep_active(rows, "location_id", n, "n_location_rows").select(
@@ -352,7 +352,7 @@ def active_checkins_export(
     log_path: str | None = None,
 ) -> DataFrame:
     """Check-ins whose user and spot are both active (one pass); CSV plus logged density."""
-    out = job_dir(spark, "active_checkins_export", out_dir)
+    out = job_dir(spark, "active_checkins_export", out_dir, base_dir)
     rows = prepare.checkin_rows(tables.checkins(spark, base_dir))
     with reused(rows) as rows:
         kept = activity.keep_active_both(rows, "user_id", "location_id", n_user, n_item).select(
@@ -380,7 +380,7 @@ FROM checkin_rows c JOIN user_dict u USING (user_id) JOIN spot_dict s USING (loc
 
 def encoded_checkins(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check-ins with dense user and spot ids (most active first) and coordinates; CSV."""
-    out = job_dir(spark, "encoded_checkins", out_dir)
+    out = job_dir(spark, "encoded_checkins", out_dir, base_dir)
     rows = prepare.checkin_rows(tables.checkins(spark, base_dir))
     with reused(rows) as rows:
         users = ids.fit_id_dictionary(rows, "user_id", "user_idx")
@@ -479,7 +479,7 @@ def rating_matrix_decoded(spark: SparkSession, base_dir: str, out_dir: str | Non
     places this way; the result equals the mean stars per (user, business),
     so a dictionary that loses or duplicates an id shows up as a mismatch.
     """
-    out = job_dir(spark, "rating_matrix_decoded", out_dir)
+    out = job_dir(spark, "rating_matrix_decoded", out_dir, base_dir)
     rows = prepare.rating_rows(tables.reviews(spark, base_dir))
     with reused(rows) as rows:
         matrix, users, items = mean_rating_matrix(rows)

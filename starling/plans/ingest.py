@@ -3,24 +3,21 @@
 ``review_ingest`` reads raw reviews with the declared schema, keeps each
 review's latest version, validates it and writes clean and quarantined rows.
 ``review_upsert`` merges arrivals batch by batch into a review table keyed by
-review_id.  The target is stored in hash buckets of review_id, so a batch
-rewrites only the buckets it touches; the merge rule (a later ``received_at``
-wins, ties broken by the row's values) is commutative and idempotent, so
-re-applying a batch after a stop cannot change the table, and a progress
-table records which batches are done so a restart skips them.
+review_id.  Each merge publishes a whole new version of the table.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.operators import ids, prepare
+from starling.operators import prepare
 from starling.plans.common import job_dir, sub
 from starling.plans.rating_sql import CURRENT_REVIEWS_CTE
-from starling.session import fresh_path, materialize, path_exists
+from starling.session import finished_folders, materialize, remove_folder
 from starling.sources import parsing, sinks, tables
 
 DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
@@ -65,12 +62,13 @@ def review_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None
     Overwrites are committed by Spark's output protocol, so a rerun after a
     stop writes the same table.
     """
-    out = job_dir(spark, "review_ingest", out_dir)
+    out = job_dir(spark, "review_ingest", out_dir, base_dir)
     latest = prepare.current_reviews(tables.reviews(spark, base_dir))
     reason = None
     for failed, text in review_checks():
         reason = F.when(failed, F.lit(text)) if reason is None else reason.when(failed, F.lit(text))
-    tagged = latest.withColumn("reason", reason)
+    # Both outputs read the chosen versions, which are worked out once.
+    tagged = materialize(latest.withColumn("reason", reason))
     v = F.col("votes")
     clean = tagged.where(F.col("reason").isNull()).select(
         "review_id", "user_id", "business_id", "stars", "text",
@@ -92,72 +90,70 @@ SELECT review_id, user_id, business_id, stars, text, date, received_at FROM curr
 """
 
 
-def _bucket(num_buckets: int) -> Column:
-    return F.pmod(F.xxhash64("review_id"), F.lit(num_buckets)).cast("int").alias("bucket")
+def merge_batch(table: DataFrame | None, batch: DataFrame) -> DataFrame | None:
+    """``table`` after ``batch``: new reviews go in, later versions replace earlier ones.
 
-
-def merge_batch(batch: DataFrame, target_dir: str, num_buckets: int) -> None:
-    """Merge one batch into the bucketed target: per review_id the latest row wins."""
-    spark = batch.sparkSession
-    keyed = batch.select(*UPSERT_COLUMNS, _bucket(num_buckets))
-    touched = [r.bucket for r in keyed.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    rows = keyed
-    if path_exists(spark, target_dir):
-        current = spark.read.parquet(target_dir).where(F.col("bucket").isin(touched))
-        rows = current.select(*UPSERT_COLUMNS, "bucket").unionByName(keyed)
-    merged = materialize(
-        prepare.latest_per_key(rows, "review_id", "received_at", UPSERT_COLUMNS + ["bucket"])
-    )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(target_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def upsert_reviews(
-    reviews: DataFrame, target_dir: str, progress_dir: str, batch_rows: int = 1000, num_buckets: int = 16
-) -> DataFrame:
-    """Apply arrivals in ``received_at`` order, ``batch_rows`` at a time, to ``target_dir``.
-
-    Batches are numbered from a distributed arrival-order index; a batch
-    already listed in ``progress_dir`` is skipped, so a restarted run resumes
-    where it stopped.  Returns the final target table.
+    Returns None if the batch holds nothing newer than the table.
+    """
+    latest = prepare.latest_per_key(batch, "review_id", "received_at", UPSERT_COLUMNS)
+    if table is not None:
+        held = table.select(F.col("review_id").alias("_held"), F.col("received_at").alias("_since"))
+        as_new = F.col("received_at").isNull() | (F.col("_since") >= F.col("received_at"))
+        latest = latest.join(held, (F.col("review_id") == F.col("_held")) & as_new, "left_anti")
+    changed = materialize(latest)
+    if changed.isEmpty():
+        return None
+    if table is None:
+        return changed
+    replaced = changed.select(F.col("review_id").alias("_new"))
+    return table.join(replaced, F.col("review_id") == F.col("_new"), "left_anti").unionByName(changed)
+
+
+def upsert_reviews(reviews: DataFrame, target_dir: str, n_batches: int = 4) -> DataFrame:
+    """Merge the arrivals that ``target_dir`` lacks, in ``received_at`` order and ``n_batches`` steps.
+
+    Each step writes the merged table as a new version, which counts from the
+    moment Spark marks it finished.  Progress is the latest ``received_at`` in
+    the newest finished version, so table and progress cannot disagree after a
+    stop.  Rows of exactly that time are offered again and change nothing.
+
+    Review ids are spread evenly, so nearly any batch touches the whole table;
+    a few large batches cost least.  Versions that this call wrote and
+    replaced are removed.  Those of earlier calls stay, as they may be in use.
     """
     spark = reviews.sparkSession
-    order = [F.col("received_at").asc(), *[F.col(c).asc_nulls_first() for c in UPSERT_COLUMNS if c != "received_at"]]
-    indexed = ids.ordered_index(reviews.select(*UPSERT_COLUMNS), order, "_arrival")
-    # Arrivals are staged once, partitioned by batch number, so each batch
-    # reads only its own files.
-    staged = fresh_path(spark, "upsert-arrivals")
-    indexed.withColumn("_batch", (F.col("_arrival") / F.lit(batch_rows)).cast("long")).drop("_arrival").write.partitionBy(
-        "_batch"
-    ).parquet(staged)
-    numbered = spark.read.parquet(staged)
-    n_batches = numbered.agg(F.max("_batch")).first()[0]
-    done = set()
-    if path_exists(spark, progress_dir):
-        done = {r.batch for r in spark.read.parquet(progress_dir).collect()}
-    for b in range(0 if n_batches is None else n_batches + 1):
-        if b in done:
+    arrivals = reviews.select(*UPSERT_COLUMNS)
+    versions = finished_folders(spark, sub(target_dir, "version-*"))
+    table = spark.read.parquet(versions[-1]) if versions else None
+    number = int(os.path.basename(versions[-1]).split("-")[1]) + 1 if versions else 0
+    at = F.col("received_at")
+    # Rows without a time rank below all others and belong to the first batch.
+    pending = arrivals
+    if table is not None:
+        pending = arrivals.where(at.isNull() | (at >= table.agg(F.max("received_at")).scalar()))
+    steps = [i / n_batches for i in range(1, n_batches)]
+    cuts = (pending.agg(F.percentile_approx("received_at", steps)).first()[0] or []) if steps else []
+    cuts = [F.lit(cut) for cut in sorted(set(cuts))]
+    written = None
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        inside = F.lit(True) if high is None else at.isNull() | (at <= high)
+        if low is not None:
+            inside = inside & (at > low)
+        merged = merge_batch(table, pending.where(inside))
+        if merged is None:
             continue
-        merge_batch(numbered.where(F.col("_batch") == b).select(*UPSERT_COLUMNS), target_dir, num_buckets)
-        spark.createDataFrame([(b,)], "batch long").write.mode("append").parquet(progress_dir)
-    return spark.read.parquet(target_dir).select(*UPSERT_COLUMNS)
-
-
-def review_upsert(
-    spark: SparkSession, base_dir: str, out_dir: str | None = None, batch_rows: int = 1000, num_buckets: int = 16
-) -> DataFrame:
-    """Merge the review arrivals batch by batch into a fresh review table."""
-    out = job_dir(spark, "review_upsert", out_dir)
-    run = sub(out, f"run-{os.getpid()}-{spark.sparkContext.applicationId}")
-    return upsert_reviews(
-        tables.reviews(spark, base_dir), sub(run, "target"), sub(run, "progress"), batch_rows, num_buckets
-    )
+        path = sub(target_dir, f"version-{number:09d}-{uuid.uuid4().hex[:8]}")
+        merged.write.parquet(path)
+        if written is not None:
+            remove_folder(spark, written)
+        table, written, number = spark.read.parquet(path), path, number + 1
+    return arrivals.limit(0) if table is None else table
+
+
+def review_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None, n_batches: int = 4) -> DataFrame:
+    """Merge the review arrivals batch by batch into this source's review table."""
+    out = job_dir(spark, "review_upsert", out_dir, base_dir)
+    return upsert_reviews(tables.reviews(spark, base_dir), out, n_batches)
 
 
 # --------------------------------------------------------------------------
@@ -179,7 +175,7 @@ WHERE len(p) = 4 AND regexp_full_match(p[1], {INTEGER_SQL}) AND regexp_full_matc
 
 def rating_line_parse(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed ratings from ``user::movie::rating::time`` lines; bad lines quarantined."""
-    out = job_dir(spark, "rating_line_parse", out_dir)
+    out = job_dir(spark, "rating_line_parse", out_dir, base_dir)
     good, bad = parsing.parse_rating_lines(tables.rating_lines(spark, base_dir))
     sinks.write_parquet(bad, sub(out, "quarantine"))
     return good
@@ -206,7 +202,7 @@ WHERE s <> '' AND regexp_full_match(label, {NUMBER_SQL})
 
 def svm_point_parse(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labelled points with a 20-slot feature list; bad lines quarantined."""
-    out = job_dir(spark, "svm_point_parse", out_dir)
+    out = job_dir(spark, "svm_point_parse", out_dir, base_dir)
     good, bad = parsing.parse_sparse_points(tables.svm_lines(spark, base_dir))
     sinks.write_parquet(bad, sub(out, "quarantine"))
     return good

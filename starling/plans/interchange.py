@@ -43,13 +43,13 @@ def _rating_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rating_rows_json(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current rating rows as JSON lines, read back with their schema (no inference pass)."""
-    out = sinks.write_json(_rating_rows(spark, base_dir), job_dir(spark, "rating_rows_json", out_dir))
+    out = sinks.write_json(_rating_rows(spark, base_dir), job_dir(spark, "rating_rows_json", out_dir, base_dir))
     return files.read_json(spark, out, RATING_ROW_SCHEMA).select(*RATING_ROW_SCHEMA.fieldNames())
 
 
 def rating_rows_tsv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current rating rows as headerless tab-separated text, read back typed."""
-    out = sinks.write_csv(_rating_rows(spark, base_dir), job_dir(spark, "rating_rows_tsv", out_dir), sep="\t")
+    out = sinks.write_csv(_rating_rows(spark, base_dir), job_dir(spark, "rating_rows_tsv", out_dir, base_dir), sep="\t")
     return files.read_csv(spark, out, RATING_ROW_SCHEMA, sep="\t")
 
 
@@ -60,7 +60,7 @@ def rating_rows_text(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """
     out = sinks.write_text(
         _rating_rows(spark, base_dir),
-        job_dir(spark, "rating_rows_text", out_dir),
+        job_dir(spark, "rating_rows_text", out_dir, base_dir),
         "%s::%s::%s::%s",
         "review_id", "user_id", "business_id", "stars",
     )
@@ -79,7 +79,7 @@ FOLLOW_EDGE_LIST_SQL = "SELECT src, dst FROM follows"
 def follow_edge_list(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every follow edge as a ``src dst`` line, read back with the edge-list reader (repeats kept)."""
     out = sinks.write_text(
-        tables.follows(spark, base_dir), job_dir(spark, "follow_edge_list", out_dir), "%d %d", "src", "dst"
+        tables.follows(spark, base_dir), job_dir(spark, "follow_edge_list", out_dir, base_dir), "%d %d", "src", "dst"
     )
     return files.read_edge_list(spark, out)
 
@@ -97,7 +97,7 @@ def svm_points_libsvm(
         "features", lambda x, i: F.when(x != 0, F.format_string("%d:%s", i + 1, x))
     )
     lines = pts.select(F.concat_ws(" ", F.col("label").cast("string"), F.array_join(entries, " ")).alias("line"))
-    out = sinks.write_text(lines, job_dir(spark, "svm_points_libsvm", out_dir), "%s", "line")
+    out = sinks.write_text(lines, job_dir(spark, "svm_points_libsvm", out_dir, base_dir), "%s", "line")
     back = files.read_libsvm(spark, out, num_features)
     return back.select("label", vector_to_array("features").alias("features"))
 
@@ -115,7 +115,7 @@ BUSINESS_SUMMARY_QUERY = (
 
 def business_summary_on_file(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rating rows written as Parquet, then summarised by SQL that names the files by path."""
-    out = sinks.write_parquet(_rating_rows(spark, base_dir), job_dir(spark, "business_summary_on_file", out_dir))
+    out = sinks.write_parquet(_rating_rows(spark, base_dir), job_dir(spark, "business_summary_on_file", out_dir, base_dir))
     return relational.sql_on_file(spark, BUSINESS_SUMMARY_QUERY, out)
 
 

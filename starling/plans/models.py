@@ -121,7 +121,7 @@ def als_vote_factors(
 
     Returns ``(kind, id, features)`` for users and items, sorted by id.
     """
-    out = job_dir(spark, "als_vote_factors", out_dir)
+    out = job_dir(spark, "als_vote_factors", out_dir, base_dir)
     rows = prepare.rating_rows(tables.reviews(spark, base_dir), ["date", "votes"])
     pairs = rows.groupBy("user_id", "business_id").agg(
         F.avg("stars").alias("stars"),

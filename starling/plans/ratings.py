@@ -30,7 +30,7 @@ FROM (SELECT user_id, count(*) AS n_rows FROM rating_rows GROUP BY user_id)
 
 def user_id_dictionary(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dense user numbers from 0, most rating rows first; written as a Parquet table."""
-    out = job_dir(spark, "user_id_dictionary", out_dir)
+    out = job_dir(spark, "user_id_dictionary", out_dir, base_dir)
     users = ids.fit_id_dictionary(_rating_rows(spark, base_dir), "user_id", "user_idx")
     sinks.write_parquet(users, sub(out, "dictionary"))
     return spark.read.parquet(sub(out, "dictionary")).select("user_id", "user_idx", "n_rows")

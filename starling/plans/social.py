@@ -149,7 +149,7 @@ SELECT v AS user_id, min(r) AS component FROM reach GROUP BY v
 
 def friend_group_components(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Friend circles: connected components of the friend graph, direction ignored."""
-    out = job_dir(spark, "friend_group_components", out_dir)
+    out = job_dir(spark, "friend_group_components", out_dir, base_dir)
     edges = prepare.friend_edges(tables.members(spark, base_dir))
     comps = graph.connected_components(edges, vertex="user_id")
     sinks.write_parquet(comps, sub(out, "components"))
@@ -168,7 +168,7 @@ SELECT v AS vertex, min(r) AS component FROM reach GROUP BY v
 
 def follower_components(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Connected components of the follow graph, labelled by their smallest user id."""
-    out = job_dir(spark, "follower_components", out_dir)
+    out = job_dir(spark, "follower_components", out_dir, base_dir)
     comps = graph.connected_components(tables.follows(spark, base_dir))
     sinks.write_parquet(comps, sub(out, "components"))
     return spark.read.parquet(sub(out, "components"))
@@ -230,7 +230,7 @@ def rating_trust_export(spark: SparkSession, base_dir: str, out_dir: str | None
     Writes ``ratings`` (user_idx, item_idx, mean rating) and ``edges``
     (src_idx, dst_idx, 1) as headerless CSV; returns the edges.
     """
-    out = job_dir(spark, "rating_trust_export", out_dir)
+    out = job_dir(spark, "rating_trust_export", out_dir, base_dir)
     rows = prepare.rating_rows(tables.reviews(spark, base_dir))
     with reused(rows) as rows:
         users = ids.fit_id_dictionary(rows, "user_id", "user_idx")
@@ -265,7 +265,7 @@ def active_rating_trust_export(
     averaged per pair, then one user dictionary (by pair count) encodes both
     the ratings and the edges.  Returns the encoded edges.
     """
-    out = job_dir(spark, "active_rating_trust_export", out_dir)
+    out = job_dir(spark, "active_rating_trust_export", out_dir, base_dir)
     rows = prepare.rating_rows(tables.reviews(spark, base_dir))
     kept = activity.keep_active_both(rows, "user_id", "business_id", n, n)
     pairs = kept.groupBy("user_id", "business_id").agg(F.avg("stars").alias("stars"))
@@ -293,7 +293,7 @@ def geo_trust_export(spark: SparkSession, base_dir: str, out_dir: str | None = N
     Writes ``edges`` (src_idx, dst_idx, trust) and ``ratings`` (user_idx,
     item_idx, mean rating) as CSV; returns the edges.
     """
-    out = job_dir(spark, "geo_trust_export", out_dir)
+    out = job_dir(spark, "geo_trust_export", out_dir, base_dir)
     rows = prepare.rating_rows(tables.reviews(spark, base_dir))
     with reused(rows) as rows:
         pairs = rows.groupBy("user_id", "business_id").agg(F.avg("stars").alias("stars"))

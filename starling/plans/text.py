@@ -176,7 +176,7 @@ def review_word_cooccurrence(spark: SparkSession, base_dir: str, out_dir: str |
 
     Writes one ``'w1 w2 n'`` text line per pair and returns the pairs.
     """
-    out = job_dir(spark, "review_word_cooccurrence", out_dir)
+    out = job_dir(spark, "review_word_cooccurrence", out_dir, base_dir)
     docs = review_documents(spark, base_dir)
     lines = docs.select("review_id", F.posexplode(tf.split_lines("text")).alias("line_no", "line"))
     words = lines.select("review_id", "line_no", tx.clean_line_words("line").alias("words"))

@@ -3,7 +3,7 @@
 Jobs never invent storage locations on a cluster.  Lineage is cut with
 reliable checkpoints in the folder the cluster names in ``spark.checkpoint.dir``;
 job outputs go to ``starling.output.dir`` or, when that is unset, to a folder
-below the checkpoint directory.  Only a local-mode session without any
+beside the sessions' checkpoints, where later sessions find them again.  Only a local-mode session without any
 setting gets a fresh temporary folder of its own.
 """
 
@@ -21,18 +21,18 @@ OUTPUT_DIR_CONF = "starling.output.dir"
 def build_session(
     master: str = "local[*]",
     app_name: str = "starling",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     AQE re-plans joins and shuffle sizes at run time and splits skewed join
     partitions; the session time zone is UTC so date arithmetic is stable.
+    ``shuffle_partitions`` is left to Spark's own setting unless given.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -40,6 +40,8 @@ def build_session(
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -78,13 +80,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder under which jobs write their tables when no path is given."""
+    """Folder under which jobs write their tables when no path is given, the same in every session."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured
-    root = os.path.join(checkpoint_dir(spark), "starling-output")
-    spark.conf.set(OUTPUT_DIR_CONF, root)
-    return root
+    # Spark gives each session its own folder below the configured one.
+    return os.path.join(os.path.dirname(checkpoint_dir(spark).rstrip("/")), "starling-output")
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
@@ -113,3 +114,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` that Spark finished writing, in name order.
+
+    Spark puts a ``_SUCCESS`` file into a folder once all its data is in place.
+    """
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern + "/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(found.getPath().getParent()) for found in fs.globStatus(marker) or [])
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete ``path``; only for folders that the calling run wrote itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -100,15 +100,9 @@ def append_run_log(rows: DataFrame, log_path: str) -> str:
     ``rows`` must have the run-log columns.  Rows are partitioned by ``run``
     and only the partitions present in ``rows`` are overwritten.
     """
-    spark = rows.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.select(*RUN_LOG_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy(
-            "run"
-        ).parquet(log_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    rows.select(*RUN_LOG_SCHEMA.fieldNames()).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("run").parquet(log_path)
     return log_path
 
 

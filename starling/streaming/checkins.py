@@ -29,7 +29,6 @@ from starling.streaming.common import (
     query_dirs,
     read_upsert_log,
     run_to_completion,
-    stream_job_name,
     stream_parquet,
     upsert_log_writer,
     write_batch_partition,
@@ -107,7 +106,7 @@ FROM c GROUP BY ALL
 
 def checkin_hourly_counts_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check-ins and distinct users per spot and one-hour event-time window, late rows included."""
-    root = job_dir(spark, stream_job_name("checkin_hourly_counts_stream", base_dir), out_dir)
+    root = job_dir(spark, "checkin_hourly_counts_stream", out_dir, base_dir)
     return run_hourly_counts(checkin_arrivals(spark, table_path(base_dir, "checkins")), root)
 
 
@@ -139,14 +138,9 @@ def session_batch_writer(bronze: str, sessions: str, gap_seconds: int, num_bucke
         write_batch_partition(landed, bronze, batch_id, ["bucket"])
         history = spark.read.parquet(bronze).where(F.col("bucket").isin(touched))
         rebuilt = sessionize(history, "user_id", "checkin_time", gap_seconds, "location_id")
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            rebuilt.withColumn("bucket", _user_bucket(num_buckets)).write.mode("overwrite").partitionBy(
-                "bucket"
-            ).parquet(sessions)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        rebuilt.withColumn("bucket", _user_bucket(num_buckets)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("bucket").parquet(sessions)
 
     return write
 
@@ -185,5 +179,5 @@ FROM n GROUP BY user_id, sess
 
 def checkin_sessions_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-user check-in sessions split by gaps over 30 minutes, late rows included."""
-    root = job_dir(spark, stream_job_name("checkin_sessions_stream", base_dir), out_dir)
+    root = job_dir(spark, "checkin_sessions_stream", out_dir, base_dir)
     return run_sessions(checkin_arrivals(spark, table_path(base_dir, "checkins")), root)

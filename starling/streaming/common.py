@@ -13,7 +13,6 @@ latest row per key.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -54,18 +53,13 @@ def run_to_completion(query: StreamingQuery) -> None:
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows under ``batch_id`` (re-running the batch replaces them)."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .partitionBy(*(partition_by or []), "batch_id")
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*(partition_by or []), "batch_id")
+        .parquet(path)
+    )
 
 
 def upsert_log_writer(path: str):
@@ -90,8 +84,3 @@ def read_upsert_log(spark: SparkSession, path: str, keys: list[str], schema: T.S
 def query_dirs(root: str) -> tuple[str, str]:
     """``(sink, checkpoint)`` folders of a streaming job below ``root``."""
     return os.path.join(root, "sink"), os.path.join(root, "checkpoint")
-
-
-def stream_job_name(job: str, source: str) -> str:
-    """Folder name of a streaming job reading ``source``: one checkpoint per source."""
-    return f"{job}-{hashlib.md5(source.encode()).hexdigest()[:10]}"

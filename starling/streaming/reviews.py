@@ -23,7 +23,6 @@ from starling.plans.common import job_dir
 from starling.sources.tables import SCHEMAS, table_path
 from starling.streaming.common import (
     query_dirs,
-    stream_job_name,
     read_upsert_log,
     run_to_completion,
     stream_parquet,
@@ -100,7 +99,7 @@ QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY received_at) = 1
 
 def review_stream_dedup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the reviews table and keep each review_id's first arrival."""
-    root = job_dir(spark, stream_job_name("review_stream_dedup", base_dir), out_dir)
+    root = job_dir(spark, "review_stream_dedup", out_dir, base_dir)
     return run_review_dedup(review_arrivals(spark, table_path(base_dir, "reviews")), root)
 
 
@@ -146,7 +145,7 @@ GROUP BY business_id
 
 def business_running_ratings_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Continuously updated rating count and mean per business from the review stream."""
-    root = job_dir(spark, stream_job_name("business_running_ratings_stream", base_dir), out_dir)
+    root = job_dir(spark, "business_running_ratings_stream", out_dir, base_dir)
     return run_business_ratings(review_arrivals(spark, table_path(base_dir, "reviews")), root)
 
 
@@ -205,5 +204,5 @@ FROM r GROUP BY arrival_date
 
 def late_review_monitor_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per arrival day, delivered review records and those arriving over 30 days late."""
-    root = job_dir(spark, stream_job_name("late_review_monitor_stream", base_dir), out_dir)
+    root = job_dir(spark, "late_review_monitor_stream", out_dir, base_dir)
     return run_late_monitor(review_arrivals(spark, table_path(base_dir, "reviews")), root)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -26,16 +27,43 @@ def test_ingest_matches_sql(spark, base_dir, duck, name, sql):
     assert_same(getattr(ingest, name)(spark, base_dir), duck, sql)
 
 
-def test_upsert_is_independent_of_batch_size_and_restarts(spark, base_dir, tmp_out):
+def _rows(df):
+    return sorted(map(tuple, df.collect()))
+
+
+def test_upsert_is_independent_of_batches_and_restarts(spark, base_dir, tmp_out):
     reviews = tables.reviews(spark, base_dir)
-    small = ingest.upsert_reviews(reviews, tmp_out + "/a/t", tmp_out + "/a/p", batch_rows=700, num_buckets=4)
-    want = sorted(tuple(r) for r in small.collect())
-    # A second run over the same folders finds every batch done and changes nothing.
-    again = ingest.upsert_reviews(reviews, tmp_out + "/a/t", tmp_out + "/a/p", batch_rows=700, num_buckets=4)
-    assert sorted(tuple(r) for r in again.collect()) == want
-    big = ingest.upsert_reviews(reviews, tmp_out + "/b/t", tmp_out + "/b/p", batch_rows=100_000, num_buckets=8)
-    assert sorted(tuple(r) for r in big.collect()) == want
-    assert spark.read.parquet(tmp_out + "/a/p").count() == spark.read.parquet(tmp_out + "/a/p").distinct().count()
+    want = _rows(ingest.upsert_reviews(reviews, tmp_out + "/a", n_batches=1))
+    assert _rows(ingest.upsert_reviews(reviews, tmp_out + "/b", n_batches=3)) == want
+    before = os.listdir(tmp_out + "/b")
+    # Nothing new has arrived, so no new version is written.
+    assert _rows(ingest.upsert_reviews(reviews, tmp_out + "/b", n_batches=3)) == want
+    assert os.listdir(tmp_out + "/b") == before
+
+
+def test_upsert_merges_arrivals_after_a_finished_run_and_after_a_stop(spark, tmp_out):
+    # Reviews made up for the test: (review_id, stars, minute of arrival).
+    def arrivals(*rows):
+        made = [(i, "u", "b", s, "t", "2015-01-01", None if m is None else dt.datetime(2015, 1, 1, 0, m)) for i, s, m in rows]
+        return spark.createDataFrame(made, "review_id string, user_id string, business_id string, stars double, text string, date string, received_at timestamp")
+
+    def stars(df):
+        return {r.review_id: r.stars for r in df.collect()}
+
+    first = [("a", 1.0, 1), ("b", 2.0, 2), ("a", 3.0, 3), ("n", 1.0, None)]
+    assert stars(ingest.upsert_reviews(arrivals(*first), tmp_out)) == {"a": 3.0, "b": 2.0, "n": 1.0}
+    # A version without its success marker is what a stopped write leaves behind.
+    os.makedirs(tmp_out + "/version-000000099-stopped")
+    later = [*first, ("c", 4.0, 3), ("b", 5.0, 4), ("n", 2.0, 5)]
+    assert stars(ingest.upsert_reviews(arrivals(*later), tmp_out)) == {"a": 3.0, "b": 5.0, "c": 4.0, "n": 2.0}
+    assert stars(ingest.upsert_reviews(arrivals(), tmp_out + "/empty")) == {}
+
+
+def test_upserts_of_two_sources_keep_apart(spark, base_dir):
+    small = os.path.join(os.path.dirname(base_dir), "sf0.001")
+    for source in (small, base_dir):
+        expected = tables.reviews(spark, source).select("review_id").distinct().count()
+        assert ingest.review_upsert(spark, source).count() == expected
 
 
 def test_rating_line_odd_cases(spark):
