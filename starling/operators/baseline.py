@@ -23,12 +23,17 @@ def attach_baseline(
     item: str = "business_id",
     rating: str = "stars",
     name: str = "baseline",
+    known_users: bool = False,
 ) -> DataFrame:
-    """Append ``name`` = (user mean + item mean + g) / 3 over ``train``; missing means use g."""
+    """Append ``name`` = (user mean + item mean + g) / 3 over ``train``; missing means use g.
+
+    ``known_users`` leaves out rows of users without training rows.
+    """
     g = train.select(F.avg(rating)).scalar()
     um = key_means(train, user, rating, "_um")
     im = key_means(train, item, rating, "_im")
-    joined = rows.join(um, rows[user] == um["_um_key"], "left").join(im, rows[item] == im["_im_key"], "left")
+    of_user = rows.join(um, rows[user] == um["_um_key"], "inner" if known_users else "left")
+    joined = of_user.join(im, rows[item] == im["_im_key"], "left")
     baseline = (F.coalesce(F.col("_um"), g) + F.coalesce(F.col("_im"), g) + g) / F.lit(3.0)
     return joined.select(*[rows[c] for c in rows.columns], baseline.alias(name))
 
@@ -41,9 +46,7 @@ def baseline_predict(
     rating: str = "stars",
 ) -> DataFrame:
     """Test rows of users seen in training, with ``prediction`` (not clamped)."""
-    seen = train.select(F.col(user).alias("_seen"))
-    known = test.join(seen, test[user] == seen["_seen"], "left_semi").select(*test.columns)
-    return attach_baseline(known, train, user, item, rating, "prediction")
+    return attach_baseline(test, train, user, item, rating, "prediction", known_users=True)
 
 
 def baseline_residuals(

@@ -17,6 +17,7 @@ from starling.functions import numeric, time
 from starling.operators import baseline, prepare, regression
 from starling.plans.common import DEFAULT_RUN_TS, run_log_path
 from starling.plans.rating_sql import RATING_ROWS_CTE
+from starling.session import materialize
 from starling.sources import sinks, tables
 
 VOTE_TOTAL_SQL = "(coalesce(votes.funny, 0) + coalesce(votes.useful, 0) + coalesce(votes.cool, 0))"
@@ -38,7 +39,8 @@ def split_by(rows: DataFrame, is_test: Column | DataFrame) -> tuple[DataFrame, D
 
 
 def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return prepare.rating_rows(tables.reviews(spark, base_dir), ["date", "votes"])
+    """Rating rows, chosen once and kept: the means, the predictions and the fits all read them."""
+    return materialize(prepare.rating_rows(tables.reviews(spark, base_dir), ["date", "votes"]))
 
 
 SPLIT_CTE = f"""{RATING_ROWS_CTE},

@@ -37,6 +37,10 @@ from starling.sources import parsing, sinks, tables
 # Latent-factor rating models.
 
 
+#: Ratings that one ALS block holds, about.
+RATINGS_PER_BLOCK = 1_000_000
+
+
 def _metrics_row(preds: DataFrame, label: str, prediction: str, **tags) -> DataFrame:
     m = regression.regression_metrics(preds, label, prediction)
     return m.select(*[F.lit(v).alias(k) for k, v in tags.items()], "n_rows", "rmse", "mse", "r2", "mae")
@@ -55,14 +59,17 @@ def fit_als(
     seed: int = 42,
     cold_start: str = "nan",
 ):
-    """Fit explicit-feedback ALS; ids must be integers."""
+    """Fit explicit-feedback ALS; ids must be integers.
+
+    Unless ``blocks`` is given, their number grows with the ratings.
+    """
     checkpoint_dir(train.sparkSession)
+    blocks = blocks or max(10, train.count() // RATINGS_PER_BLOCK)
     als = ALS(
         userCol=user, itemCol=item, ratingCol=rating, rank=rank, maxIter=max_iter, regParam=reg,
         nonnegative=nonnegative, seed=seed, coldStartStrategy=cold_start, checkpointInterval=5,
+        numUserBlocks=blocks, numItemBlocks=blocks,
     )
-    if blocks is not None:
-        als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     return als.fit(train)
 
 
@@ -89,7 +96,8 @@ def als_rating_eval(
             "prediction", numeric.clamp(F.col("prediction").cast("double"), None, 5.0)
         )
         m = _metrics_row(preds, "rating", "prediction", model="als", rank=rank, max_iter=max_iter, reg=float(reg))
-        return m.withColumn("n_train", F.lit(train.count()))
+        # Worked out while the matrix is still kept.
+        return materialize(m.withColumn("n_train", F.lit(train.count())))
 
 
 def als_regularization_sweep(
@@ -115,7 +123,7 @@ def als_regularization_sweep(
 
 def als_vote_factors(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, max_iter: int = 20, reg: float = 0.33,
-    blocks: int = 15, seed: int = 42,
+    blocks: int | None = None, seed: int = 42,
 ) -> DataFrame:
     """Mean stars, visit time and votes per pair; non-negative ALS factors saved as JSON.
 
@@ -161,7 +169,7 @@ def baseline_residual_als_eval(
     with at least ``min_votes`` votes.  A NaN factor prediction (a user or
     item unseen by ALS) counts as 0, so such rows fall back to the baseline.
     """
-    rows = prepare.rating_rows(tables.reviews(spark, base_dir), ["date", "votes"])
+    rows = materialize(prepare.rating_rows(tables.reviews(spark, base_dir), ["date", "votes"]))
     train, test = split_by(rows, later_years())
     with reused(train) as train:
         residuals = baseline.baseline_residuals(train, numeric.vote_total("votes") >= min_votes)
@@ -175,6 +183,7 @@ def baseline_residual_als_eval(
         keyed = preds.join(u, preds["user_id"] == u["_u"], "left").join(i, preds["business_id"] == i["_i"], "left")
         scored = model.transform(keyed.fillna(-1, ["user_idx", "item_idx"]).withColumnRenamed("prediction", "baseline"))
         hybrid = scored.withColumn("hybrid", F.col("baseline") + numeric.fill_unscored(F.col("prediction").cast("double"), 0.0))
+        hybrid = materialize(hybrid.select("stars", "baseline", "hybrid"))
         base_m = _metrics_row(hybrid, "stars", "baseline", model="baseline")
         hyb_m = _metrics_row(hybrid, "stars", "hybrid", model="baseline_plus_residual_als")
         return base_m.unionByName(hyb_m)
@@ -186,16 +195,14 @@ def movie_rating_als_eval(
 ) -> DataFrame:
     """ALS on 80% of the parsed movie ratings (5 iterations, reg 0.01); test RMSE on scored rows."""
     good, _ = parsing.parse_rating_lines(tables.rating_lines(spark, base_dir))
-    ratings = good.select(
-        "line_no", F.col("user_id").cast("int").alias("user"), F.col("movie_id").cast("int").alias("movie"), "rating"
-    )
-    with reused(ratings) as ratings:
+    users, movies = (ids.fit_id_dictionary(good, key, name) for key, name in (("user_id", "user"), ("movie_id", "movie")))
+    numbered = ids.encode(ids.encode(good, users, "user_id", "user"), movies, "movie_id", "movie")
+    with reused(numbered.select("line_no", "user", "movie", "rating")) as ratings:
         train, test = sampling.train_test_split(ratings, weights, "line_no", seed)
         model = fit_als(train, "user", "movie", "rating", rank, max_iter, reg, seed=seed, cold_start="drop")
         preds = model.transform(test).withColumn("prediction", F.col("prediction").cast("double"))
-        return _metrics_row(preds, "rating", "prediction", model="als").select(
-            "model", F.lit(train.count()).alias("n_train"), "n_rows", "rmse", "mse", "r2", "mae"
-        )
+        m = _metrics_row(preds, "rating", "prediction", model="als")
+        return materialize(m.select("model", F.lit(train.count()).alias("n_train"), "n_rows", "rmse", "mse", "r2", "mae"))
 
 
 # --------------------------------------------------------------------------

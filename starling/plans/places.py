@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from starling.operators import density, prepare
 from starling.operators import text as tx
+from starling.plans.common import job_dir
 from starling.plans.rating_sql import RATING_ROWS_CTE
 from starling.plans.ratings import top_k
-from starling.sources import tables
+from starling.sources import sinks, tables
 
 
 def state_key(col: str = "state") -> Column:
@@ -104,3 +105,25 @@ def state_rating_density(spark: SparkSession, base_dir: str) -> DataFrame:
         density.density_pct(F.col("n_pairs"), F.col("n_users"), F.col("n_items")).alias("density_pct"),
         "mean_stars",
     )
+
+
+ATTRIBUTES = (
+    "name", "city", "state", "latitude", "longitude", "stars", "review_count", "categories", "is_open",
+)
+
+
+def business_attribute_map(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each listing as ``(business_id, attributes)``, a text map ready for a key-value store.
+
+    Every attribute has its key; a missing value stays NULL.  Numbers are
+    written so that they read back exactly, ``categories`` as a JSON array.
+    """
+    listings = tables.businesses(spark, base_dir)
+    kinds = dict(listings.dtypes)
+    entries = []
+    for name in ATTRIBUTES:
+        value = F.to_json(name) if kinds[name].startswith("array") else F.col(name).cast("string")
+        entries += [F.lit(name), value]
+    out = job_dir(spark, "business_attribute_map", out_dir, base_dir)
+    sinks.write_parquet(listings.select("business_id", F.create_map(*entries).alias("attributes")), out)
+    return spark.read.parquet(out)

@@ -6,13 +6,14 @@ single lazy plans; Catalyst prunes the review columns each one does not use.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.functions import numeric, time
-from starling.operators import activity, density, ids, prepare, regression, relational, sampling
+from starling.operators import activity, density, ids, prepare, relational, sampling
 from starling.plans.common import job_dir, sub
 from starling.plans.rating_sql import CURRENT_REVIEWS_CTE, RATING_ROWS_CTE
+from starling.session import materialize
 from starling.sources import sinks, tables
 
 
@@ -373,10 +374,14 @@ def approx_matrix_density(spark: SparkSession, base_dir: str, rsd: float = 0.01)
     return density.approx_matrix_density(_rating_rows(spark, base_dir), "user_id", "business_id", rsd)
 
 
-def approx_business_reach(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct reviewers per business (HyperLogLog++, merged map-side)."""
+def approx_business_reach(spark: SparkSession, base_dir: str, log_buckets: int = 12) -> DataFrame:
+    """Estimated distinct reviewers per business.
+
+    Sketches are merged map-side and start small, so the many places with few
+    reviewers cost little; 2^12 buckets err by about 1.6%.
+    """
     return _rating_rows(spark, base_dir).groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_buckets)).alias("approx_users")
     )
 
 
@@ -409,16 +414,15 @@ SELECT user_id, n_rows, slope, my - slope * mx AS intercept FROM m
 def user_rating_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user: least-squares line of stars over visit date (stars per day), from dated rating rows.
 
-    Fitted from per-user moments aggregated in Spark, so a very active user
-    costs no more than any other; a user whose ratings share one date gets
-    slope 0 and their mean as intercept.
+    A user whose ratings share one date gets slope 0 and their mean as intercept.
     """
     rows = _rating_rows(spark, base_dir, ["date"]).select(
         "user_id", F.col("stars"), time.days_since_epoch("date").alias("x")
     )
-    fits = regression.fit_elastic_net_by_group(rows, "user_id", ["x"], "stars", 0.0, 0.0)
-    return fits.select(
-        "user_id", F.col("n_train").alias("n_rows"), F.col("coefficients").getItem(0).alias("slope"), "intercept"
+    x, y = F.col("x").cast("double"), F.col("stars")
+    slope = F.when(F.var_pop(x) > 0, F.covar_pop(x, y) / F.var_pop(x)).otherwise(0.0)
+    return rows.where(x.isNotNull()).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), slope.alias("slope"), (F.avg(y) - slope * F.avg(x)).alias("intercept")
     )
 
 
@@ -507,3 +511,51 @@ def mid_band_reviews(spark: SparkSession, base_dir: str, lo: float = 2.0, hi: fl
     """
     rows = activity.filter_between(_rating_rows(spark, base_dir, extra=("text",)), "stars", lo, hi)
     return relational.project_roles(rows, user="user_id", item="business_id", rating="stars", text="text")
+
+
+# --------------------------------------------------------------------------
+MEMBER_TIMELINE_SQL = f"""
+WITH {CURRENT_REVIEWS_CTE},
+events AS (
+  SELECT user_id, CAST(try_strptime(member_since || '-01', '%Y-%m-%d') AS DATE) AS event_date, 'joined' AS event,
+         NULL AS review_id, NULL AS business_id, CAST(NULL AS DOUBLE) AS stars
+  FROM members WHERE regexp_full_match(member_since, '[0-9]{{4}}-[0-9]{{2}}')
+  UNION ALL
+  SELECT user_id, CAST(try_strptime(substr(date, 1, 10), '%Y-%m-%d') AS DATE), 'review', review_id, business_id, stars
+  FROM current_reviews
+  WHERE user_id IS NOT NULL AND regexp_full_match(substr(date, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'))
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY event_date, event, review_id) AS event_no,
+       event_date, event, review_id, business_id, stars
+FROM events WHERE event_date IS NOT NULL
+"""
+
+
+def _day(text: Column) -> Column:
+    """The date that ``text`` names as yyyy-MM-dd, else NULL."""
+    day = F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text)
+    return F.try_to_timestamp(day, F.lit("yyyy-MM-dd")).cast("date")
+
+
+def member_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each member's history: the month they joined and their reviews, numbered from 1 by date.
+
+    Joining comes before reviews of the same day; these follow by review_id.
+    All events are put in order over all tasks and numbered from each
+    member's first one, so a very active member is not sorted in one task.
+    """
+    joined = tables.members(spark, base_dir).select(
+        "user_id", _day(F.concat("member_since", F.lit("-01"))).alias("event_date"), F.lit("joined").alias("event")
+    )
+    columns = ["review_id", "user_id", "business_id", "stars", "date"]
+    reviews = prepare.current_reviews(tables.reviews(spark, base_dir), columns).select(
+        "user_id", _day(F.substring("date", 1, 10)).alias("event_date"), F.lit("review").alias("event"),
+        "review_id", "business_id", "stars",
+    )
+    events = joined.unionByName(reviews, allowMissingColumns=True).where("user_id IS NOT NULL AND event_date IS NOT NULL")
+    order = [F.col(c).asc() for c in ("user_id", "event_date", "event", "review_id")]
+    placed = materialize(ids.ordered_index(events, order, "_place", "long"))
+    first = placed.groupBy(F.col("user_id").alias("_user")).agg(F.min("_place").alias("_first"))
+    return placed.join(first, F.col("user_id") == F.col("_user")).select(
+        "user_id", (F.col("_place") - F.col("_first") + 1).alias("event_no"),
+        "event_date", "event", "review_id", "business_id", "stars",
+    )

@@ -35,6 +35,16 @@ def test_hybrid_never_loses_rows(spark, base_dir):
     assert rows["baseline"].n_rows == rows["baseline_plus_residual_als"].n_rows > 0
 
 
+def test_als_learns_planted_factors(spark):
+    # Made-up ratings: two camps of users like opposite halves of the items.
+    pairs = spark.range(60 * 40).selectExpr("CAST(id DIV 40 AS INT) AS u", "CAST(id % 40 AS INT) AS i")
+    rated = pairs.selectExpr("u", "i", "IF(u % 2 = i % 2, 5.0D, 1.0D) AS r", "pmod(hash(u, i), 5) = 0 AS held_out")
+    model = models.fit_als(rated.where("NOT held_out"), "u", "i", "r", rank=4, reg=0.05)
+    error = model.transform(rated.where("held_out")).selectExpr("sqrt(avg(pow(r - prediction, 2)))").first()[0]
+    # A constant prediction would be off by 2.
+    assert error < 0.5
+
+
 def test_movie_ratings_als(spark, base_dir):
     row = models.movie_rating_als_eval(spark, base_dir).first()
     assert row.n_rows > 0 and row.rmse > 0

@@ -29,6 +29,7 @@ CASES = [
     ("business_star_range", ratings.BUSINESS_STAR_RANGE_SQL),
     ("reviewing_member_ids", ratings.REVIEWING_MEMBER_IDS_SQL),
     ("mid_band_reviews", ratings.MID_BAND_REVIEWS_SQL),
+    ("member_timeline", ratings.MEMBER_TIMELINE_SQL),
 ]
 
 
