@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm.bytewise import LOWER, SPACE, chunks, distinct_by_text, word_hashes
-from starling.llm.tables import read_documents, read_table
+from starling.llm.tables import labelled_texts, read_documents, read_table
 
 #: Labelled rows that a model is fitted on, at most.
 FIT_ROWS = 20_000
@@ -177,10 +177,8 @@ def measured(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
 def train_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> AdditiveModel:
     """Fit on at most ``fit_rows`` documents with a quality label, chosen by hash."""
-    known = labels.where("quality IS NOT NULL").select(F.col("doc_id").alias("id"), F.col("quality").cast("double").alias("good"))
-    rows = docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("id"))
-    rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).select(F.struct("doc_id", "good").alias("row"), "text")
-    got = measured(rows, "row").select("row.good", "features").collect()
+    rows = labelled_texts(docs, labels, "quality", fit_rows).select(F.col("quality").cast("double").alias("good"), "text")
+    got = measured(rows, "good").orderBy(F.xxhash64("features"), "features", "good").limit(fit_rows).collect()
     x = np.array([r["features"] for r in got], float).reshape(len(got), len(FEATURES))
     return fit_additive(x, np.array([r["good"] for r in got], float))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -12,3 +13,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``, one row per document."""
     return read_table(spark, base_dir, "documents")
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """``(doc_id, text, label)`` of ``most`` labelled documents, or all if there are fewer.
+
+    The documents are chosen by a hash of their id before any text is read, and
+    the short list is sent to the texts.  A repeated id brings all its rows.
+    """
+    known = labels.where(F.col(label).isNotNull()).select(F.col("doc_id").alias("_id"), F.col(label).alias("_label")).distinct()
+    here = docs.select(F.col("doc_id").alias("_here"))
+    chosen = known.join(here, F.col("_id") == F.col("_here"), "left_semi").orderBy(F.xxhash64("_id"), "_id", "_label").limit(most)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select(
+        "doc_id", "text", F.col("_label").alias(label)
+    )

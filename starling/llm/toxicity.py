@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm.bytewise import BYTE_CODES, LOWER, NON_ALNUM, chunks, distinct_by_text, mix, word_hashes
-from starling.llm.tables import read_documents, read_table
+from starling.llm.tables import labelled_texts, read_documents, read_table
 
 BUCKETS = 1 << 21
 #: Lengths in bytes of the word beginnings that count as features.
@@ -132,10 +132,9 @@ def graded(bucket: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarra
 
 def train_severity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> SeverityModel:
     """Fit on at most ``fit_rows`` labelled documents, chosen by hash; rows without label or text are left out."""
-    known = labels.where("toxic IS NOT NULL").select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic"))
-    rows = docs.where("text IS NOT NULL").select("doc_id", "text").join(known, F.col("doc_id") == F.col("id"))
-    rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).select("text", "toxic").mapInArrow(_encode, "toxic int, buckets array<int>")
-    table = rows.toArrow()
+    rows = labelled_texts(docs.where("text IS NOT NULL"), labels, "toxic", fit_rows)
+    encoded = rows.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_encode, "toxic int, buckets array<int>")
+    table = encoded.orderBy(F.xxhash64("buckets"), "buckets", "toxic").limit(fit_rows).toArrow()
     sizes = np.array([len(x) for x in table["buckets"]], np.int64)
     text = np.repeat(np.arange(len(sizes)), sizes)
     bucket = np.concatenate([np.asarray(c.flatten(), np.int64) for c in table["buckets"].chunks] or [np.empty(0, np.int64)])
