@@ -19,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm.bytewise import LOWER, SPACE, chunks, distinct_by_text, mix, shingles, word_hashes
@@ -170,7 +170,7 @@ def _common_grams(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, key: str, n: int, threshold: Fraction) -> DataFrame:
-    """``(id, n_grams, node, parts)`` of every text; equal sets have equal ``node`` hashes."""
+    """``(id, hash, n_grams, node, parts)`` of every row; ``hash`` is that of the text, and equal sets have equal ``node`` hashes."""
     sent = docs.sparkSession.sparkContext.broadcast(_common_grams(docs, n))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,10 +183,11 @@ def _sets(docs: DataFrame, key: str, n: int, threshold: Fraction) -> DataFrame:
                 order = np.argsort(owner, kind="stable")
                 ends = np.searchsorted(owner[order], np.arange(rows + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(signature[order].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(size), pa.array(_node(grams, text, rows)), lists], ["id", "n_grams", "node", "parts"])
+                columns = [part.column("id"), part.column("hash"), pa.array(size), pa.array(_node(grams, text, rows)), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "hash", "n_grams", "node", "parts"])
 
-    rows = docs.select(F.col(key).alias("id"), "text")
-    return materialize(rows.mapInArrow(run, f"id {dict(docs.dtypes)[key]}, n_grams long, node long, parts array<long>"))
+    rows = docs.select(F.col(key).alias("id"), F.xxhash64("text").alias("hash"), "text")
+    return materialize(rows.mapInArrow(run, f"id {dict(docs.dtypes)[key]}, hash long, n_grams long, node long, parts array<long>"))
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -194,6 +195,11 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def _same_text(key: Column, text: Column) -> Column:
+    """Whether a row has the key ``_id``, null or not, and a text of hash ``_hash``."""
+    return key.eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
+
+
 def _node(grams: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
     """One hash for each whole set; 0 for an empty one."""
     node = np.zeros(n_texts, np.uint64)
@@ -205,7 +211,7 @@ def _node(grams: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
 
 
 def _linked(docs: DataFrame, members: DataFrame, n: int, threshold: Fraction) -> DataFrame:
-    """Run the prefix-tree join in every task; ``members`` has ``(id, node, tasks)``.
+    """Run the prefix-tree join in every task; ``members`` has ``(id, hash, node, tasks)``.
 
     Returns ``(a, b)``: each linked node with one of its group.
     """
@@ -216,9 +222,7 @@ def _linked(docs: DataFrame, members: DataFrame, n: int, threshold: Fraction) ->
                 found, text = text_sets(data, bounds, n)
                 ends = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(found.view(np.int64)))
-                out = pa.RecordBatch.from_arrays([part.column("node"), part.column("tasks"), lists], ["node", "tasks", "grams"])
-                # Another text under the same key has another set.
-                yield out.filter(pa.array(_node(found, text, part.num_rows) == part.column("node").to_numpy()))
+                yield pa.RecordBatch.from_arrays([part.column("node"), part.column("tasks"), lists], ["node", "tasks", "grams"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def close() -> pa.RecordBatch:
@@ -239,8 +243,8 @@ def _linked(docs: DataFrame, members: DataFrame, n: int, threshold: Fraction) ->
                     tree.add(values[ends[k] : ends[k + 1]].copy())
         yield close()
 
-    members = _small(materialize(members.select(F.col("id").alias("_id"), "node", "tasks")))
-    texts = docs.join(members, docs["id"].eqNullSafe(members["_id"])).select("node", "tasks", "text")
+    members = _small(materialize(members.select(F.col("id").alias("_id"), F.col("hash").alias("_hash"), "node", "tasks")))
+    texts = docs.join(members, _same_text(docs["id"], docs["text"])).select("node", "tasks", "text")
     sets = texts.mapInArrow(grams, "node long, tasks array<string>, grams array<long>")
     spread = sets.select("node", F.explode("tasks").alias("task"), "grams")
     return spread.repartition("task").sortWithinPartitions("task", "node").mapInArrow(join, "a long, b long")
@@ -268,15 +272,12 @@ def _across_blocks(docs: DataFrame, members: DataFrame, links: DataFrame, n: int
     return materialize(links.unionByName(_linked(docs, rest.withColumn("tasks", tasks), n, threshold)))
 
 
-def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, key: str = "doc_id") -> DataFrame:
-    """``(key, n_grams, component)`` for every row of ``docs``.
+def _grouped(docs: DataFrame, n: int, threshold: float, key: str) -> DataFrame:
+    """``(id, hash, n_grams, least, first)`` for every row of ``docs``.
 
-    ``n_grams`` is the size of the text's set of ``n``-word shingles; a text of
-    fewer words is one shingle.  Two texts link from a Jaccard similarity of
-    ``threshold`` on; ``component`` is the smallest key reachable by links.
-    Null and blank texts have empty sets and stay alone.  Rows that repeat a key
-    count as separate texts; a null key is never the name of a group that has
-    another.
+    ``least`` is the smallest key of the row's group, and ``first`` tells whether
+    the row, or one of equal key and text, stands for it.  Both are null for a
+    row that is alone.
     """
     limit = Fraction(threshold).limit_denominator(1000)
     sets = _sets(docs, key, n, limit)
@@ -287,10 +288,10 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, key: str
     meeting = materialize(connected_components(meets, "node", "low", "node", "meeting"))
     texts = docs.select(F.col(key).alias("id"), "text")
     # One text stands for all with the same set.
-    named = sets.groupBy(F.col("node").alias("n")).agg(F.min("id").alias("id"))
+    named = sets.groupBy(F.col("node").alias("n")).agg(F.min(F.struct("id", "hash")).alias("row"))
     sizes = meeting.groupBy(F.col("meeting").alias("m")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     members = meeting.join(sizes, meeting["meeting"] == sizes["m"]).join(named, F.col("node") == F.col("n"))
-    members = materialize(members.select("id", "node", "meeting", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block")))
+    members = materialize(members.select("row.*", "node", "meeting", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block")))
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     # The node that names a meeting joins each of its blocks and so ties them together.
     own = F.when(F.col("node") == F.col("meeting"), every).otherwise(F.array("block"))
@@ -299,23 +300,42 @@ def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, key: str
     links = _across_blocks(texts, members.where("blocks > 1"), links, n, limit)
     groups = connected_components(links, "a", "b", "member", "group")
     joined = sets.join(groups, sets["node"] == groups["member"], "left").select(
-        "id", "n_grams", F.when(F.col("n_grams") > 0, F.coalesce("group", "node")).alias("group")
+        "id", "hash", "n_grams", F.when(F.col("n_grams") > 0, F.coalesce("group", "node")).alias("group")
     )
-    least = joined.where("group IS NOT NULL").groupBy(F.col("group").alias("g")).agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    rank = F.struct(F.col("id").isNull(), "id", "hash")
+    grouped = joined.where("group IS NOT NULL").groupBy(F.col("group").alias("g"))
+    least = grouped.agg(F.min(rank).alias("lead"), F.count(F.lit(1)).alias("size")).where("size > 1")
     return joined.join(least, joined["group"] == least["g"], "left").select(
-        F.col("id").alias(key), "n_grams", F.coalesce("least", "id").alias("component")
+        "id", "hash", "n_grams", F.col("lead.id").alias("least"), (rank == F.col("lead")).alias("first")
     )
 
 
+def similar_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, key: str = "doc_id") -> DataFrame:
+    """``(key, n_grams, component)`` for every row of ``docs``.
+
+    ``n_grams`` is the size of the text's set of ``n``-word shingles; a text of
+    fewer words is one shingle.  Two texts link from a Jaccard similarity of
+    ``threshold`` on; ``component`` is the smallest key reachable by links.
+    Null and blank texts have empty sets and stay alone.  Rows that repeat a key
+    count as separate texts; a null key is never the name of a group that has
+    another.
+    """
+    return _grouped(docs, n, threshold, key).select(F.col("id").alias(key), "n_grams", F.coalesce("least", "id").alias("component"))
+
+
 def one_of_each_group(docs: DataFrame, n: int = 5, threshold: float = 0.8, key: str = "doc_id") -> DataFrame:
-    """``docs`` with only the smallest key of each group of similar texts.
+    """``docs`` with one row of each group of similar texts, and every row that is alone.
 
-    A key with several texts stays if one of them is the first of its group; of
-    rows that repeat a key, one stays.
+    The row with the smallest key stays, a null key last.  Keys may be null or
+    repeated: only the texts decide what is similar.
     """
-    found = similar_groups(docs, n, threshold, key).groupBy(F.col(key).alias("_gone"))
-    gone = found.agg(F.max(F.col(key).eqNullSafe(F.col("component"))).alias("first")).where("NOT first").select("_gone")
-    return docs.join(_small(materialize(gone)), docs[key] == F.col("_gone"), "left_anti").dropDuplicates([key])
+    rows = _grouped(docs, n, threshold, key).where("first IS NOT NULL").groupBy(F.col("id").alias("_id"), F.col("hash").alias("_hash"))
+    found = rows.agg(F.first("first").alias("_first"), F.count(F.lit(1)).alias("_n")).where("NOT _first OR _n > 1")
+    found = materialize(found)
+    same = _same_text(docs[key], docs["text"])
+    # Rows of equal key and text that stand for their group are merged into one.
+    merged = docs.join(_small(found.where("_first")), same, "left_semi").dropDuplicates([key, "text"])
+    return docs.join(_small(found), same, "left_anti").unionByName(merged)
 
 
 def document_similarity(spark: SparkSession, base_dir: str) -> DataFrame:

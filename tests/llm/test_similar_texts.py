@@ -61,6 +61,16 @@ def test_one_of_each_group_and_empty_table(spark, rows):
     assert similar_texts.similar_groups(docs.where("false")).count() == 0
 
 
+def test_null_and_repeated_keys_lose_no_other_text(spark):
+    """Made-up texts: unrelated ones under null and repeated keys, and copies that share a key or have none."""
+    text = lambda name: " ".join(f"{name}{i}" for i in range(20))
+    alone = [(None, text("a")), (None, text("b")), (None, None), (None, None), (1, text("c")), (1, text("d")), (2, ""), (2, "")]
+    copies = [(None, text("e"))] * 3 + [(3, text("f"))] * 2 + [(4, text("f")), (None, text("f")), (1, text("g")), (5, text("g") + " more")]
+    docs = spark.createDataFrame(alone + copies, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in similar_texts.one_of_each_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted(alone + [(None, text("e")), (3, text("f")), (1, text("g"))], key=str)
+
+
 def test_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(similar_vectors, "TILE", 40)
     monkeypatch.setattr(similar_vectors, "STRIP", 7)
