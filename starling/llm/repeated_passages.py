@@ -107,7 +107,7 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """``(key, runs)``: per text the maximal runs ``(start, end)`` of bytes that repeat earlier text.
 
     Earlier means in a text of a smaller key, or before in the same text; a null
-    key comes first.  Texts without such bytes have no row.
+    key comes first.  Texts without such bytes have no row.  Keys must be distinct.
     """
     kind = dict(docs.dtypes)[key]
     sent = docs.sparkSession.sparkContext.broadcast(_repeated(docs))
@@ -160,17 +160,34 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     return materialize(grouped.select(F.col("id").alias(key), F.aggregate("runs", nothing, merge).alias("runs")))
 
 
+def _distinct_rows(docs: DataFrame, key: str) -> DataFrame:
+    """``(id, text, copies)``: rows of equal key and text as one; ``id`` has the key and the text's hash."""
+    rows = docs.select(F.struct(F.col(key).alias("key"), F.xxhash64("text").alias("hash")).alias("id"), "text")
+    repeated = materialize(rows.groupBy(F.col("id").alias("_id")).count().where("count > 1").select("_id"))
+    n = repeated.count()
+    if not n:
+        return rows.withColumn("copies", F.lit(1).cast("long"))
+    if 64 * n <= BROADCAST_BYTES:
+        repeated = F.broadcast(repeated)
+    same = F.col("id") == F.col("_id")
+    merged = materialize(rows.join(repeated, same, "left_semi").groupBy("id", "text").agg(F.count(F.lit(1)).alias("copies")))
+    return rows.join(repeated, same, "left_anti").withColumn("copies", F.lit(1).cast("long")).unionByName(merged)
+
+
 def without_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """``(key, kept, n_bytes, n_removed, n_spans)`` for every row; ``kept`` has the remaining bytes.
 
     A null text is empty.  Texts are whole: matches never cross from one to the
-    next.  Keys must be distinct.
+    next.  Texts come in the order of their keys, null first, and under one key
+    in that of their hashes.  Of rows with equal key and text the first keeps
+    what is new; the others repeat it whole.
     """
-    runs = repeated_runs(docs, key).select(F.col(key).alias("_id"), "runs")
+    rows = _distinct_rows(docs, key)
+    runs = repeated_runs(rows, "id").select(F.col("id").alias("_id"), "runs")
     size = runs.agg(F.sum(16 * F.size("runs") + 32)).first()[0] or 0
     if size <= BROADCAST_BYTES:
         runs = F.broadcast(runs)
-    kind = dict(docs.dtypes)[key]
+    kind = dict(rows.dtypes)["id"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,11 +202,20 @@ def without_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
                     kept.append(b"".join(pieces))
                     removed.append(len(text) - len(kept[-1]))
                     spans.append(len(found or ()))
-                columns = [part.column("id"), pa.array(kept, pa.binary()), pa.array(np.diff(bounds)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "kept", "n_bytes", "n_removed", "n_spans"])
-
-    rows = docs.select(F.col(key).alias("id"), "text").join(runs, F.col("id").eqNullSafe(F.col("_id")), "left").drop("_id")
-    return rows.mapInArrow(cut, f"id {kind}, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("id", key)
+                columns = [part.column("id"), part.column("copies"), pa.array(kept, pa.binary()), pa.array(np.diff(bounds)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "copies", "kept", "n_bytes", "n_removed", "n_spans"])
+
+    found = rows.join(runs, F.col("id") == F.col("_id"), "left").drop("_id")
+    found = found.mapInArrow(cut, f"id {kind}, copies long, kept binary, n_bytes long, n_removed long, n_spans long")
+    each = found.select("*", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
+    again = (F.col("copy") > 1) & (F.col("n_bytes") >= LENGTH)
+    return each.select(
+        F.col("id.key").alias(key),
+        F.when(again, F.lit(b"")).otherwise(F.col("kept")).alias("kept"),
+        "n_bytes",
+        F.when(again, F.col("n_bytes")).otherwise(F.col("n_removed")).alias("n_removed"),
+        F.when(again, F.lit(1).cast("long")).otherwise(F.col("n_spans")).alias("n_spans"),
+    )
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
