@@ -58,7 +58,7 @@ def _sized(docs: DataFrame, columns: list[Column], key: str, n_buckets: int) ->
         *columns,
         F.col("source").alias("_source"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("_size"),
-        F.pmod(F.xxhash64(F.lit(5), F.col(key)), F.lit(n_buckets)).alias("_bucket"),
+        F.pmod(F.xxhash64(F.lit(5), F.col(key), F.col("text")), F.lit(n_buckets)).alias("_bucket"),
         F.xxhash64(F.col(key), F.col("text")).alias("_tie"),
     )
 

@@ -22,7 +22,8 @@ def shuffle_to_shards(
     """``docs`` with ``shard`` (0 up) and ``slot`` (the place in the shard, gapless from 0).
 
     Shard sizes differ by one row at most.  Rows with a null or repeated key
-    are rows like any other; equal rows are interchangeable.  Columns named
+    are rows like any other; equal rows are interchangeable, and only they
+    always share an input part.  Columns named
     ``shard`` or ``slot`` in the input are replaced.  An empty table stays
     empty.  ``part_rows`` is the mean number of rows in an input part.
     """
@@ -30,7 +31,7 @@ def shuffle_to_shards(
     n = docs.count()
     n_parts = max(1, -(-n // part_rows))
     hashable = [F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
-    part = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(n_parts)).alias("part")
+    part = F.pmod(F.xxhash64(F.lit(seed), *hashable), F.lit(n_parts)).alias("part")
     base, more = divmod(n, n_shards)
     room = F.array(*[F.lit(base + (s < more)).cast("long") for s in range(n_shards)])
     root = (
@@ -52,7 +53,7 @@ def shuffle_to_shards(
     ranked = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
         part,
-        F.xxhash64(F.lit(seed + 1), F.col(key)).alias("draw"),
+        F.xxhash64(F.lit(seed + 1), *hashable).alias("draw"),
         F.xxhash64(*hashable).alias("tie"),
     ).select("row", "part", (F.row_number().over(local) - 1).cast("long").alias("rank"))
     shard = F.size(F.filter("ends", lambda e: e <= F.col("rank")))

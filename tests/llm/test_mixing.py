@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starling.llm.mixing import mix_documents, mix_report, source_targets
+from starling.llm.mixing import _sized, mix_documents, mix_report, source_targets
 
 
 def filled(sizes, weights, epochs=1.5, most=2):
@@ -63,6 +63,11 @@ def test_documents_hold_the_words_taken(docs):
     assert got == {k: v for k, v in report.items() if v}
 
 
+def test_rows_under_one_key_are_spread(spark):
+    docs = spark.range(2000).selectExpr("CAST(NULL AS long) AS doc_id", "CAST(id AS string) AS text", "'a' AS source")
+    assert max(r["count"] for r in _sized(docs, [], "doc_id", 10).groupBy("_bucket").count().collect()) < 300
+
+
 def test_empty(docs):
     assert mix_report(docs.where("false")).count() == 0
     assert mix_documents(docs.where("text = ''")).count() == 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from starling.llm import sharding
 from starling.llm.draws import communication_matrix, hypergeometric, permuted_index, uniform
 from starling.llm.sharding import shuffle_to_shards
 
@@ -23,6 +24,16 @@ def test_shards_are_exact_and_gapless(spark):
     assert sorted(map(str, rows.collect())) == sorted(map(str, shuffle_to_shards(docs, 7, part_rows=50).collect()))
 
 
+def test_rows_under_one_key_are_spread(spark, monkeypatch):
+    """Neither the input parts nor the shards gather the rows of a null key."""
+    seen = []
+    monkeypatch.setattr(sharding, "communication_matrix", lambda root, *a: seen.append(root.first()["parts"]) or communication_matrix(root, *a))
+    docs = spark.range(4000).select(F.when(F.col("id") % 2 > 0, F.col("id")).alias("doc_id"), F.col("id").cast("string").alias("text"))
+    rows = shuffle_to_shards(docs, 4, part_rows=200).where("doc_id IS NULL").groupBy("shard").count().collect()
+    assert max(p["n"] for p in seen[0]) < 300
+    assert all(400 < r["count"] < 600 for r in rows) and len(rows) == 4
+
+
 def test_neighbours_part_ways(spark):
     """Rows next to each other in the input share a shard no more often than chance has it."""
     docs = spark.range(4000).select(F.col("id").alias("doc_id"))
