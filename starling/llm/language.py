@@ -13,16 +13,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm.bytewise import LOWER, chunks
+from starling.llm.draws import let, uniform
 from starling.llm.tables import read_documents
 
 RUN = 64
 HIDDEN = 8
-#: Documents that the network is trained on, at most, and characters taken from each.
-FIT_ROWS, FIT_CHARS = 4_000, 2_000
+#: Documents that the network is trained on, at most, and runs taken from each.
+FIT_ROWS, FIT_RUNS = 4_000, 32
 UNKNOWN = "und"
 #: A byte that UTF-8 never has; it fills short runs.
 PAD = 255
@@ -155,11 +156,24 @@ def pooled(net: ByteNetwork, data: np.ndarray, bounds: np.ndarray) -> np.ndarray
     return total / np.maximum(sizes, 1)[:, None]
 
 
+def drawn_runs(text: Column, seed: int = 7) -> Column:
+    """``FIT_RUNS`` runs of ``RUN`` bytes, one from a random place in each of as many equal stretches of ``text``."""
+
+    def draw(data: Column) -> Column:
+        places = F.greatest(F.octet_length(data) - RUN, F.lit(0)) + 1
+        at = lambda k: F.floor((k + uniform(F.lit(seed), k, F.octet_length(data))) / FIT_RUNS * places)
+        return F.transform(F.sequence(F.lit(0), F.lit(FIT_RUNS - 1)), lambda k: F.substring(data, (at(k) + 1).cast("int"), F.lit(RUN)))
+
+    return let(text.cast("binary"), draw)
+
+
 def train_on(docs: DataFrame, fit_rows: int = FIT_ROWS) -> ByteNetwork:
-    """Train on at most ``fit_rows`` documents with a language and text, chosen by hash."""
-    rows = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", F.substring("text", 1, FIT_CHARS).alias("text"))
-    rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).select("lang", "text").collect()
-    return train_network([r["text"].encode() for r in rows], [r["lang"] for r in rows])
+    """Train on at most ``fit_rows`` documents with a language and text, chosen by hash; only their drawn runs are collected."""
+    rows = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", drawn_runs(F.col("text")).alias("runs"))
+    rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).select("lang", "runs")
+    # As an Arrow table the choice is made in a task; collect() would bring every partition's candidates here.
+    rows = rows.toArrow().to_pylist()
+    return train_network([bytes(run) for r in rows for run in r["runs"]], [r["lang"] for r in rows for _ in r["runs"]])
 
 
 def identify(docs: DataFrame, net: ByteNetwork, key: str = "doc_id") -> DataFrame:

@@ -50,6 +50,17 @@ def test_network_gradients_match_differences():
         assert (losses[0] - losses[1]) / 2e-3 == pytest.approx(slope[at], rel=0.02)
 
 
+def test_network_learns_from_whole_texts(spark, monkeypatch):
+    """Made-up texts: one with a long heading, and short ones."""
+    monkeypatch.setattr(language, "train_network", lambda texts, langs: list(zip(texts, langs)))
+    rows = [(1, "h" * 5000 + "é" * 5000 + "z" * 5000, "fr"), (2, "short", "en"), (3, "", "en"), (4, None, "en"), (5, "x", None)]
+    runs = language.train_on(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    long = [run for run, lang in runs if lang == "fr"]
+    assert len(long) == language.FIT_RUNS and {len(run) for run in long} == {language.RUN}
+    assert [sum(c in run for run in long) >= 6 for c in (b"h", "é".encode(), b"z")] == [True] * 3
+    assert {run for run, lang in runs if lang == "en"} == {b"short", b""}
+
+
 def test_language_on_held_out_rows(spark, base_dir, odd):
     found = language.document_language(spark, base_dir).join(read_documents(spark, base_dir), "doc_id")
     right, n = found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()
