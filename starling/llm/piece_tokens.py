@@ -7,8 +7,8 @@ just these two again, and otherwise try the next shorter one.  A position from
 which no token leads on is marked in a bitfield and never tried again.  Tokens
 whose neighbours all agree in this way are the ones that merging would give.
 
-Merges never cross the start of a word if no piece does, so each distinct word
-is encoded once per task and then looked up.
+Merges never cross the start of a word if no piece does, so a word is encoded
+once and then looked up while the task remembers it.
 """
 
 from __future__ import annotations
@@ -31,85 +31,133 @@ from starling.llm.tables import read_documents
 #: The mark that stands for a space.
 SPACE_MARK = "▁"
 #: Words and token pairs that a task remembers, at most; then it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 MODEL_FILE = "piece_bpe_32k.model"
 
 
 class PieceEncoder:
-    """Encoder of a merge-type (BPE) model with byte fallback and without user-defined symbols."""
+    """Encoder of a merge-type (BPE) model with byte fallback and without user-defined symbols.
+
+    Tokens are known by number: pieces by their id, and characters without a
+    piece by numbers after those.
+    """
 
     def __init__(self, model: bytes):
         self.library = SentencePieceProcessor(model_proto=model)
         n = self.library.get_piece_size()
         special = [self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i) for i in range(n)]
-        self.ids = {self.library.id_to_piece(i): i for i in range(n) if not special[i]}
+        self.texts = [self.library.id_to_piece(i) for i in range(n)]
+        self.ids = {piece: i for i, piece in enumerate(self.texts) if not special[i]}
         self.scores = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.packed = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
-        self.shorter = {piece: self._shorter(piece) for piece in self.ids}
+        self.packed = [np.int32(i).tobytes() for i in range(n)]
+        self.sizes, self.shorter = [len(piece) for piece in self.texts], [-1] * n
         self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.automaton.add_word(piece, len(piece))
+        for piece, i in list(self.ids.items()):
+            self.shorter[i] = self._shorter(piece)
+            self.automaton.add_word(piece, i)
         self.automaton.make_automaton()
+        self.joined = {piece[i : i + 2] for piece in self.scores for i in range(len(piece) - 1)}
         across = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self.ids)
         self.words = re.compile(r"(?s).+" if across else f"{SPACE_MARK}+[^{SPACE_MARK}]*|[^{SPACE_MARK}]+")
         self.known: dict[str, bytes] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs: dict[int, bool] = {}
+        self.steps: dict[int, tuple[list[float], list[str], list[str]] | None] = {}
+
+    def _character(self, character: str) -> int:
+        """Number of a single character, a new one if it has no piece."""
+        found = self.ids.get(character)
+        if found is None:
+            found = self.ids[character] = len(self.texts)
+            self.texts.append(character)
+            self.packed.append(np.array([self.bytes[b] for b in character.encode()], np.int32).tobytes())
+            self.sizes.append(1)
+            self.shorter.append(-1)
+        return found
+
+    def _shorter(self, piece: str) -> int:
+        """The longest piece that ``piece`` starts with, or its first character; -1 if it has just one."""
+        for k in range(len(piece) - 1, 1, -1):
+            if piece[:k] in self.ids:
+                return self.ids[piece[:k]]
+        return self._character(piece[0]) if len(piece) > 1 else -1
 
-    def merged(self, text: str) -> list[str]:
-        """Tokens of a short text by merging: best score first, then leftmost."""
-        parts = list(text)
+    def _steps(self, token: int) -> tuple[list[float], list[str], list[str]] | None:
+        """Merges that build a token: their scores, and the first and last part before each; none if they don't build it."""
+        parts, scores, first, last = list(self.texts[token]), [], [], []
         while True:
-            scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(scores, default=-np.inf)
-            if best == -np.inf:
-                return parts
-            at = scores.index(best)
+            first.append(parts[0])
+            last.append(parts[-1])
+            pairs = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+            scores.append(max(pairs, default=-np.inf))
+            if scores[-1] == -np.inf:
+                return (scores, first, last) if len(parts) == 1 else None
+            at = pairs.index(scores[-1])
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def _agree(self, last: str, token: str) -> bool:
-        """Whether merging the two tokens' text gives them again; ``last`` is empty at the start."""
-        if len(self.pairs) >= REMEMBERED:
-            self.pairs.clear()
-        found = self.pairs[last, token] = self.merged(last + token) == ([last, token] if last else [token])
-        return found
+    def _agree(self, last: int, token: int) -> bool:
+        """Whether merging the two tokens' text gives them again; ``last`` is -1 at the start.
+
+        Replays the merges of both, the best score first and the left one among
+        equals, and looks for a better one between them.
+        """
+        for t in (last, token):
+            if t >= 0 and t not in self.steps:
+                self.steps[t] = self._steps(t)
+        left, right = self.steps.get(last), self.steps[token]
+        if last < 0 or left is None or right is None:
+            return last < 0 and right is not None
+        (scores, _, ends), (others, starts, _), i, j = left, right, 0, 0
+        while True:
+            between = self.scores.get(ends[i] + starts[j], -np.inf)
+            if between > scores[i] and between >= others[j]:
+                return False
+            if scores[i] == others[j] == -np.inf:
+                return True
+            if scores[i] >= others[j]:
+                i += 1
+            else:
+                j += 1
 
-    def _shorter(self, token: str) -> str:
-        """The longest piece that ``token`` starts with, or its first character; empty if it has just one."""
-        for k in range(len(token) - 1, 1, -1):
-            if token[:k] in self.ids:
-                return token[:k]
-        return token[:1] if len(token) > 1 else ""
-
-    def tokens(self, word: str) -> list[str]:
-        """Tokens of ``word``; characters without a piece stand for themselves."""
-        longest = [1] * len(word)
-        for end, size in self.automaton.iter(word):
+    def tokens(self, word: str) -> list[int]:
+        """Numbers of the tokens of ``word``."""
+        sizes, pairs, longest = self.sizes, self.pairs, [-1] * len(word)
+        for end, piece in self.automaton.iter(word):
             # Matches come by their end, so the last one from each start is the longest.
-            longest[end - size + 1] = size
-        failed, out, at, last = bytearray(len(word) // 8 + 1), [], 0, ""
-        token, agree = word[: longest[0]], self.pairs.get
-        while token:
-            end = at + len(token)
-            fits = not failed[end >> 3] >> (end & 7) & 1 and agree((last, token))
-            if fits is None:
-                fits = self._agree(last, token)
+            longest[end - sizes[piece] + 1] = piece
+        longest = [self._character(word[i]) if piece < 0 else piece for i, piece in enumerate(longest)] + [-1]
+        failed, out, at, last, token = 0, [], 0, -1, longest[0]
+        while token >= 0:
+            end = at + sizes[token]
+            fits = not (failed and failed >> end & 1)
+            if fits:
+                pair = (last + 1 << 32) + token
+                fits = pairs.get(pair)
+                if fits is None:
+                    if len(pairs) >= REMEMBERED:
+                        pairs.clear()
+                    fits = pairs[pair] = self._agree(last, token)
             if fits:
                 out.append(token)
-                at, last = end, token
-                token = word[at : at + longest[at]] if at < len(word) else ""
-            elif shorter := self.shorter.get(token):
-                token = shorter
+                at, last, token = end, token, longest[end]
+            elif self.shorter[token] >= 0:
+                token = self.shorter[token]
             else:
-                failed[at >> 3] |= 1 << (at & 7)
+                failed |= 1 << at
                 token = out.pop()
-                at -= len(token)
-                last = out[-1] if out else ""
+                at -= sizes[token]
+                last = out[-1] if out else -1
         return out
 
     def _word(self, word: str) -> bytes:
         """Ids of a word's tokens as the bytes of 32-bit numbers."""
-        packed = b"".join([self.packed.get(t) or np.array([self.bytes[b] for b in t.encode()], np.int32).tobytes() for t in self.tokens(word)])
+        # A merge never joins two characters that are neighbours in no piece.
+        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined]
+        if cuts:
+            units = [word[i:j] for i, j in zip([0, *cuts], [*cuts, None])]
+            packed = b"".join([self.known.get(u) or self._word(u) for u in units])
+        else:
+            packed = b"".join([self.packed[t] for t in self.tokens(word)])
         if len(self.known) >= REMEMBERED:
             self.known.clear()
         self.known[word] = packed
@@ -162,7 +210,10 @@ def decode_ids(rows: DataFrame, model: bytes, key: str = "doc_id") -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = encoder(sent.value).library.decode
         for batch in batches:
-            texts = [decode(ids) if ids else "" for ids in batch.column("ids").to_pylist()]
+            ids = batch.column("ids")
+            values = ids.flatten().to_numpy()
+            ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+            texts = [decode(values[a:b].tolist()) if b > a else "" for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["key", "ids", "text"])
 
     types = dict(rows.dtypes)
