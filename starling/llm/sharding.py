@@ -16,21 +16,38 @@ from starling.llm.draws import communication_matrix, permuted_index
 from starling.llm.tables import read_documents
 
 
+#: Column with the number of a row among equal ones.
+COPY = "_copy"
+
+
+def _numbered(docs: DataFrame, most: int) -> DataFrame:
+    """``docs`` with equal rows numbered; a task lists at most ``most`` copies of one row."""
+    counted = docs.groupBy(*[F.col(f"`{c}`") for c in docs.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    up_to = lambda first, last: F.explode(F.sequence(first, last)).alias(COPY)
+    few = counted.where(F.col("_copies") <= most).select("*", up_to(F.lit(1).cast("long"), F.col("_copies")))
+    blocks = counted.where(F.col("_copies") > most).select("*", F.explode(F.sequence(F.lit(1).cast("long"), "_copies", F.lit(most).cast("long"))).alias("_first"))
+    last = F.least(F.col("_first") + most - 1, "_copies")
+    many = blocks.repartition("_first").select("*", up_to(F.col("_first"), last)).drop("_first")
+    return few.unionByName(many).drop("_copies")
+
+
 def shuffle_to_shards(
     docs: DataFrame, n_shards: int = 16, key: str = "doc_id", seed: int = 17, part_rows: int = 4096
 ) -> DataFrame:
     """``docs`` with ``shard`` (0 up) and ``slot`` (the place in the shard, gapless from 0).
 
     Shard sizes differ by one row at most.  Rows with a null or repeated key
-    are rows like any other; equal rows are interchangeable, and only they
-    always share an input part.  Columns named
+    are rows like any other.  Equal rows are counted and then numbered, so that each
+    goes its own way; in a table with map columns they stay together.  Columns named
     ``shard`` or ``slot`` in the input are replaced.  An empty table stays
     empty.  ``part_rows`` is the mean number of rows in an input part.
     """
     kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
     n = docs.count()
     n_parts = max(1, -(-n // part_rows))
-    hashable = [F.col(f"`{c}`") for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    hashable = [F.col(f"`{c}`") for c, kind in docs.dtypes if c in kept and "map<" not in kind and "variant" not in kind]
+    docs = _numbered(docs.select(*[F.col(f"`{c}`") for c in kept]), part_rows) if len(hashable) == len(kept) else docs.withColumn(COPY, F.lit(0))
+    hashable.append(F.col(COPY))
     part = F.pmod(F.xxhash64(F.lit(seed), *hashable), F.lit(n_parts)).alias("part")
     base, more = divmod(n, n_shards)
     room = F.array(*[F.lit(base + (s < more)).cast("long") for s in range(n_shards)])

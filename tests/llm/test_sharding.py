@@ -34,6 +34,18 @@ def test_rows_under_one_key_are_spread(spark, monkeypatch):
     assert all(400 < r["count"] < 600 for r in rows) and len(rows) == 4
 
 
+def test_equal_rows_part_ways(spark):
+    """Two copies of a row share one of 16 shards by chance only, and a text repeated very often fills many parts."""
+    docs = spark.range(4000).select(F.floor(F.col("id") / 2).alias("doc_id"), F.lit("x").alias("text"))
+    pairs = shuffle_to_shards(docs, 16, part_rows=500).groupBy("doc_id").agg(F.countDistinct("shard").alias("n"), F.count("*").alias("rows")).collect()
+    assert all(r["rows"] == 2 for r in pairs) and len(pairs) == 2000
+    assert 0.04 < sum(r["n"] == 1 for r in pairs) / 2000 < 0.09
+    same = spark.range(20_000).select(F.lit("x").alias("text"))
+    assert {r["count"] for r in shuffle_to_shards(same, 16, part_rows=500).groupBy("shard").count().collect()} == {1250}
+    numbered = sharding._numbered(same, 500).collect()
+    assert sorted(r[sharding.COPY] for r in numbered) == list(range(1, 20_001))
+
+
 def test_neighbours_part_ways(spark):
     """Rows next to each other in the input share a shard no more often than chance has it."""
     docs = spark.range(4000).select(F.col("id").alias("doc_id"))
