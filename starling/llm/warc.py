@@ -11,12 +11,14 @@ from __future__ import annotations
 import base64
 import hashlib
 import posixpath
+import re
 import struct
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
 import zstandard
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,11 +105,19 @@ def parse_record(raw: bytes) -> tuple:
     return name(fields["WARC-Record-ID"]), kind, fields.get("WARC-Target-URI"), name(fields.get("WARC-Refers-To")), digest, size, payload
 
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``path`` and the path in it.  Spark's name for S3, ``s3a``, is understood."""
+    try:
+        return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError) as error:
+        raise ValueError(f"archives cannot be kept in {path}: {error}; use a local, file, hdfs, s3 or gs path") from error
+
+
 class _Bundle:
     """A bundle being written under a name that no other task attempt uses."""
 
     def __init__(self, out_dir: str, level: int):
-        system, root = fs.FileSystem.from_uri(out_dir)
+        system, root = file_system(out_dir)
         system.create_dir(root, recursive=True)
         name = f"{uuid.uuid4().hex}.warc.zst"
         self.path = posixpath.join(out_dir, name)
@@ -147,8 +157,10 @@ def write_archive(
     is stored and the others refer to it.  A null ``html`` is an empty payload,
     a null key the record ``none``, a null ``url`` leaves that header out.  Rows
     that repeat the largest key are all stored.  The index names only bundles
-    of task attempts that succeeded; read archives through it.
+    of task attempts that succeeded; read archives through it.  A folder that the
+    tasks cannot write to is an error before any work starts.
     """
+    file_system(out_dir)
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col(key).alias("id"), F.col("url").cast("string").alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
@@ -194,7 +206,7 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
                 if where != path:
                     if file:
                         file.close()
-                    system, name = fs.FileSystem.from_uri(where)
+                    system, name = file_system(where)
                     path, file, number = where, system.open_input_file(name), -1
                     frames = read_seek_table(file)
                 if frame != number:

@@ -47,3 +47,8 @@ def test_any_selection_and_plain_tools_can_read(pages, tmp_out):
 
 def test_empty(pages, tmp_out):
     assert read_records(write_archive(pages.where("false"), tmp_out)).count() == 0
+
+
+def test_unknown_storage_is_an_error_at_once(pages):
+    with pytest.raises(ValueError, match="cannot be kept"):
+        write_archive(pages, "nowhere://bucket/folder")
