@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starling.llm.bytewise import LOWER, chunks
 from starling.llm.draws import let, uniform
-from starling.llm.tables import read_documents
+from starling.llm.tables import first_by_hash, read_documents
 
 RUN = 64
 HIDDEN = 8
@@ -138,8 +138,10 @@ def train_network(texts: list[bytes], langs: list[str], steps: int = 500, batch:
 
 
 def pooled(net: ByteNetwork, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Mean language probabilities over all bytes of each text."""
+    """Mean language probabilities over all bytes of each text; without columns if the network knows no language."""
     sizes = np.diff(bounds)
+    if not net.languages:
+        return np.zeros((len(sizes), 0))
     n_runs = -(-sizes // RUN)
     owner = np.repeat(np.arange(len(sizes)), n_runs)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(n_runs) - n_runs, n_runs)
@@ -168,9 +170,15 @@ def drawn_runs(text: Column, seed: int = 7) -> Column:
 
 
 def train_on(docs: DataFrame, fit_rows: int = FIT_ROWS) -> ByteNetwork:
-    """Train on at most ``fit_rows`` documents with a language and text, chosen by hash; only their drawn runs are collected."""
-    rows = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", drawn_runs(F.col("text")).alias("runs"))
-    rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).select("lang", "runs")
+    """Train on at most ``fit_rows`` documents with a language and text; only their drawn runs are collected.
+
+    They are chosen by a hash of their id before any text is cut.
+    """
+    usable = docs.where("lang IS NOT NULL AND text IS NOT NULL")
+    chosen = F.broadcast(first_by_hash(usable.select(F.col("doc_id").alias("_id")).distinct(), "_id", fit_rows))
+    known = usable.join(chosen, F.col("doc_id") == F.col("_id")).select("doc_id", "lang", drawn_runs(F.col("text")).alias("runs"))
+    # A repeated id brings all its rows, hence the second limit.
+    rows = known.orderBy(F.xxhash64("doc_id"), "doc_id", "runs").limit(fit_rows).select("lang", "runs")
     # As an Arrow table the choice is made in a task; collect() would bring every partition's candidates here.
     rows = rows.toArrow().to_pylist()
     return train_network([bytes(run) for r in rows for run in r["runs"]], [r["lang"] for r in rows for _ in r["runs"]])
