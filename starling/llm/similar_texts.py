@@ -72,7 +72,8 @@ def part_signatures(grams: np.ndarray, text: np.ndarray, n_texts: int, common: n
             new = np.flatnonzero(np.r_[True, (t[1:] != t[:-1]) | (part[1:] != part[:-1])][: len(t)])
             sums = np.add.reduceat(mix(g), new) if len(new) else g
             t, part = t[new], part[new]
-            needed = filled[t] <= most[t]
+            # Of two similar sets' filled parts, the first one they share comes after at most ``most`` others.
+            needed = filled[t] + np.arange(len(t)) - np.searchsorted(t, t) <= most[t]
             found.append((t[needed], part[needed] + family * parts[t[needed]], sums[needed]))
             filled += np.bincount(t, minlength=n_texts)
         for k in np.flatnonzero(active & (filled <= most)):
@@ -272,6 +273,42 @@ def _across_blocks(docs: DataFrame, members: DataFrame, links: DataFrame, n: int
     return materialize(links.unionByName(_linked(docs, rest.withColumn("tasks", tasks), n, threshold)))
 
 
+def _meetings(sets: DataFrame) -> DataFrame:
+    """``(a, b)``: nodes that share a part, tied to one of them.
+
+    The parts are sorted over all tasks, so one that very many sets have spans
+    several.  Each task ties its nodes of a part to the first of them, and reports
+    the parts at its ends, where the next task may go on.
+    """
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def ends(part: int, node: int) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in (node, node, part)], ["a", "b", "end"])
+
+        before, lead = None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            part, node = (batch.column(c).to_numpy() for c in ("part", "node"))
+            first = np.r_[part[0] != before, part[1:] != part[:-1]]
+            start = np.maximum.accumulate(np.where(first, np.arange(len(part)), -1))
+            leads = np.where(start < 0, lead if lead is not None else 0, node[start])
+            if before is None:
+                yield ends(int(part[0]), int(node[0]))
+            before, lead = int(part[-1]), int(leads[-1])
+            tied = leads != node
+            yield pa.RecordBatch.from_arrays([pa.array(node[tied]), pa.array(leads[tied]), pa.nulls(int(tied.sum()), pa.int64())], ["a", "b", "end"])
+        if before is not None:
+            yield ends(before, lead)
+
+    rows = sets.where("n_grams > 0").select("node", F.explode("parts").alias("part"))
+    tied = materialize(rows.orderBy("part", "node").mapInArrow(tie, "a long, b long, end long").distinct())
+    ends = tied.where("end IS NOT NULL")
+    least = ends.groupBy(F.col("end").alias("e")).agg(F.min("a").alias("low"))
+    across = ends.join(least, F.col("end") == F.col("e")).select("a", F.col("low").alias("b"))
+    return tied.where("end IS NULL").select("a", "b").unionByName(across)
+
+
 def _grouped(docs: DataFrame, n: int, threshold: float, key: str) -> DataFrame:
     """``(id, hash, n_grams, least, first)`` for every row of ``docs``.
 
@@ -281,11 +318,7 @@ def _grouped(docs: DataFrame, n: int, threshold: float, key: str) -> DataFrame:
     """
     limit = Fraction(threshold).limit_denominator(1000)
     sets = _sets(docs, key, n, limit)
-    rows = sets.where("n_grams > 0").select("node", F.explode("parts").alias("part"))
-    shared = rows.groupBy("part").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    shared = shared.select(F.col("part").alias("p"), "low")
-    meets = rows.join(shared, rows["part"] == shared["p"]).where("node != low").select("node", "low").distinct()
-    meeting = materialize(connected_components(meets, "node", "low", "node", "meeting"))
+    meeting = materialize(connected_components(_meetings(sets).where("a != b"), "a", "b", "node", "meeting"))
     texts = docs.select(F.col(key).alias("id"), "text")
     # One text stands for all with the same set.
     named = sets.groupBy(F.col("node").alias("n")).agg(F.min(F.struct("id", "hash")).alias("row"))

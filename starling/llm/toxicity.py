@@ -24,8 +24,6 @@ BUCKETS = 1 << 21
 STEMS = (4, 5, 6)
 #: Labelled rows that a model is fitted on, at most.
 FIT_ROWS = 8_000
-#: A document is toxic from this expected severity on (0 clean, 1 toxic, 2 severely toxic).
-TOXIC_FROM = 0.3
 
 
 def features(data: np.ndarray, bounds: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -56,15 +54,16 @@ def features(data: np.ndarray, bounds: np.ndarray, wanted: np.ndarray | None = N
 
 @dataclass
 class SeverityModel:
-    """Shared feature weights and the ordered thresholds between grades."""
+    """Shared feature weights, the ordered thresholds between grades, and the severity from which a text is toxic."""
 
     weights: np.ndarray
     thresholds: np.ndarray
+    toxic_from: float = np.inf
 
     def expected(self, bucket: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
-        """Expected grade of each text: the sum over thresholds of the chance to exceed them."""
+        """Expected grade of each text: the sum over thresholds of the chance to exceed them; 0 without any telling word."""
         score = np.bincount(text, self.weights[bucket], n_texts)
-        return (1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -30, 30)))).sum(axis=1)
+        return (1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -30, 30)))).sum(axis=1) * (score > 0)
 
 
 def fit_severity(bucket: np.ndarray, text: np.ndarray, grades: np.ndarray, epochs: int = 1000, l1: float = 2e-5) -> SeverityModel:
@@ -108,6 +107,21 @@ def fit_severity(bucket: np.ndarray, text: np.ndarray, grades: np.ndarray, epoch
     return SeverityModel(dense, cuts)
 
 
+def toxic_limit(severity: np.ndarray, toxic: np.ndarray) -> float:
+    """The severity that best tells toxic texts from others: most of the former above it, fewest of the latter.
+
+    It lies halfway between the lowest severity that counts and the next one below.
+    Infinite if no toxic text has a telling word.
+    """
+    steps = np.unique(np.r_[0, severity])
+    above = [len(v) - np.searchsorted(np.sort(v), steps[1:]) for v in (severity[toxic > 0], severity[toxic == 0])]
+    gain = above[0] / max(1, (toxic > 0).sum()) - above[1] / max(1, (toxic == 0).sum())
+    if not len(gain) or gain.max() <= 0:
+        return np.inf
+    best = len(gain) - int(np.argmax(gain[::-1]))
+    return float(steps[best] + steps[best - 1]) / 2
+
+
 def _telling(bucket: np.ndarray, text: np.ndarray, grades: np.ndarray) -> np.ndarray:
     """Features in at least three texts whose share among graded texts is five standard errors off that among all."""
     bad = grades > 0
@@ -131,7 +145,10 @@ def graded(bucket: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarra
 
 
 def train_severity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> SeverityModel:
-    """Fit on at most ``fit_rows`` labelled documents, chosen by hash; rows without label or text are left out."""
+    """Fit on at most ``fit_rows`` labelled documents, chosen by hash; rows without label or text are left out.
+
+    Without toxic examples nothing counts as toxic.
+    """
     rows = labelled_texts(docs.where("text IS NOT NULL"), labels, "toxic", fit_rows)
     encoded = rows.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_encode, "toxic int, buckets array<int>")
     table = encoded.orderBy(F.xxhash64("buckets"), "buckets", "toxic").limit(fit_rows).toArrow()
@@ -139,7 +156,9 @@ def train_severity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     text = np.repeat(np.arange(len(sizes)), sizes)
     bucket = np.concatenate([np.asarray(c.flatten(), np.int64) for c in table["buckets"].chunks] or [np.empty(0, np.int64)])
     toxic = np.asarray(table["toxic"].to_numpy(), np.int64)
-    return fit_severity(bucket, text, graded(bucket, text, toxic))
+    model = fit_severity(bucket, text, graded(bucket, text, toxic))
+    model.toxic_from = toxic_limit(model.expected(bucket, text, len(toxic)), toxic)
+    return model
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +194,7 @@ def severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Severity of every document: ``doc_id``, ``severity`` (0 to 2) and ``toxic`` (from ``TOXIC_FROM`` on)."""
+    """Severity of every document: ``doc_id``, ``severity`` (0 to 2) and ``toxic`` (from the model's limit on)."""
     docs = read_documents(spark, base_dir).select("doc_id", "text")
     model = train_severity(docs, read_table(spark, base_dir, "labels"))
-    return severity(docs, model).select("doc_id", "severity", (F.col("severity") >= TOXIC_FROM).alias("toxic"))
+    return severity(docs, model).select("doc_id", "severity", (F.col("severity") >= model.toxic_from).alias("toxic"))

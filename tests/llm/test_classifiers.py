@@ -24,14 +24,32 @@ def test_toxicity_on_held_out_rows(spark, base_dir, odd):
     model = toxicity.train_severity(docs, labels.where("doc_id % 4 != 1"))
     assert (np.diff(model.thresholds) >= 0).all()
     rows = toxicity.severity(docs, model).join(labels.where("doc_id % 4 = 1"), "doc_id").select("severity", "toxic").collect()
-    caught = [r[0] >= toxicity.TOXIC_FROM for r in rows if r[1]]
-    alarms = [r[0] >= toxicity.TOXIC_FROM for r in rows if not r[1]]
+    caught = [r[0] >= model.toxic_from for r in rows if r[1]]
+    alarms = [r[0] >= model.toxic_from for r in rows if not r[1]]
     assert sum(caught) >= 0.9 * len(caught) > 50 and sum(alarms) <= 0.02 * len(alarms)
     scored = toxicity.severity(odd, model)
     assert scored.columns == ["doc_id", "text", "score", "severity"]
     assert [r["severity"] for r in scored.where("text IS NULL OR text IN ('', '\\n\\n')").collect()] == [0, 0, 0]
     none = toxicity.train_severity(docs, labels.where("false"))
     assert toxicity.severity(odd.where("false"), none).count() == 0
+    assert none.toxic_from == np.inf
+
+
+def test_toxic_limit_parts_toxic_texts_from_others():
+    toxic = np.array([0, 0, 0, 1, 1, 0, 1])
+    assert toxicity.toxic_limit(np.array([0, 0, 0.2, 0.9, 1.1, 0, 0]), toxic) == pytest.approx(0.55)
+    assert toxicity.toxic_limit(np.zeros(7), toxic) == np.inf
+    assert toxicity.toxic_limit(np.empty(0), np.empty(0, int)) == np.inf
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_few_labels_leave_clean_documents_alone(spark, base_dir, scale):
+    base = base_dir.replace("sf0.01", scale)
+    found = toxicity.document_toxicity(spark, base).join(
+        read_table(spark, base, "labels").selectExpr("doc_id", "toxic AS toxic_label"), "doc_id"
+    ).where("toxic_label IS NOT NULL")
+    rows = found.select("toxic", "toxic_label").collect()
+    assert sum(r[0] for r in rows if not r[1]) <= 0.02 * len(rows) and sum(r[0] for r in rows if r[1]) >= 0.4 * sum(r[1] for r in rows)
 
 
 def test_network_gradients_match_differences():
@@ -69,6 +87,8 @@ def test_language_on_held_out_rows(spark, base_dir, odd):
     got = language.identify(odd, net).collect()
     assert len(got) == 7 and [r["lang_pred"] for r in got].count("und") == 4
     assert all(0 <= r["score"] <= 1 for r in got)
+    unknown = language.identify(odd, language.train_on(odd.withColumn("lang", F.lit(None).cast("string")))).collect()
+    assert {(r["lang_pred"], r["score"]) for r in unknown} == {("und", 0.0)}
 
 
 def test_quality_on_held_out_rows(spark, base_dir, odd):
