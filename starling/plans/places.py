@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.operators import density, prepare
+from starling.operators import density, nearest, prepare
 from starling.operators import text as tx
 from starling.plans.common import job_dir
 from starling.plans.rating_sql import RATING_ROWS_CTE
@@ -127,3 +127,56 @@ def business_attribute_map(spark: SparkSession, base_dir: str, out_dir: str | No
     out = job_dir(spark, "business_attribute_map", out_dir, base_dir)
     sinks.write_parquet(listings.select("business_id", F.create_map(*entries).alias("attributes")), out)
     return spark.read.parquet(out)
+
+
+NEARBY_BUSINESSES_SQL = """
+WITH located AS (
+  SELECT business_id, latitude AS lat, longitude AS lon FROM businesses
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)),
+pairs AS (
+  SELECT a.business_id, b.business_id AS neighbour_id,
+         sqrt((a.lat - b.lat) * (a.lat - b.lat) + (a.lon - b.lon) * (a.lon - b.lon)) AS distance
+  FROM located a JOIN located b ON a.business_id <> b.business_id)
+SELECT business_id, row_number() OVER (PARTITION BY business_id ORDER BY distance, neighbour_id) AS rank, neighbour_id, distance
+FROM pairs QUALIFY rank <= 10
+"""
+
+
+def nearby_businesses(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` places closest to each place, in plain degrees: ``(business_id, rank, neighbour_id, distance)``."""
+    found = nearest.nearest_neighbours(tables.businesses(spark, base_dir), "business_id", "latitude", "longitude", k)
+    return found.withColumnRenamed("neighbour", "neighbour_id")
+
+
+CATEGORY_STATE_REPORT_SQL = f"""
+WITH {RATING_ROWS_CTE},
+joined AS (
+  SELECT r.business_id, r.stars, upper(trim(b.state)) AS state, list_distinct(b.categories) AS categories
+  FROM rating_rows r JOIN businesses b USING (business_id)),
+groups AS (
+  SELECT business_id, stars, state, NULL AS category FROM joined
+  UNION ALL SELECT business_id, stars, state, unnest(categories) FROM joined)
+SELECT category, state, count(DISTINCT business_id) AS n_businesses, count(*) AS n_ratings, avg(stars) AS mean_stars
+FROM groups WHERE state IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT category, NULL, count(DISTINCT business_id), count(*), avg(stars) FROM groups GROUP BY category
+"""
+
+
+def category_state_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings per category and state, with subtotals: null stands for all categories or all states.
+
+    Ratings are first summed per business.  Each business then adds its sums
+    to every row it belongs to, so the long table is read once and a business with
+    several categories still counts once in rows over all of them.
+    """
+    rows = prepare.rating_rows(tables.reviews(spark, base_dir))
+    sums = rows.groupBy(F.col("business_id").alias("_b")).agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("total"))
+    all_of = F.array(F.lit(None).cast("string"))
+    categories = F.filter(F.array_distinct(F.coalesce("categories", F.array())), lambda c: c.isNotNull())
+    state = F.when(F.col("state").isNull(), all_of).otherwise(F.concat(all_of, F.array(state_key())))
+    places = tables.businesses(spark, base_dir).select("business_id", F.explode(F.concat(all_of, categories)).alias("category"), state.alias("states"))
+    belongs = places.select("business_id", "category", F.explode("states").alias("state"))
+    return belongs.join(sums, F.col("business_id") == F.col("_b")).groupBy("category", "state").agg(
+        F.count(F.lit(1)).alias("n_businesses"), F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("mean_stars")
+    )

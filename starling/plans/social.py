@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starling.functions import numeric
-from starling.operators import activity, graph, ids, prepare
+from starling.operators import activity, graph, ids, influence, prepare
 from starling.plans.common import job_dir, reused, sub
 from starling.plans.exports import RATING_SCHEMA, encode_ratings
 from starling.plans.rating_sql import FRIEND_EDGES_CTE, RATING_ROWS_CTE, dictionary_cte
@@ -444,3 +444,8 @@ def friend_prediction_error(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(err)).alias("mae"),
     )
+
+
+def follower_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Influence of every user in the follow graph: ``(user_id, rank, n_followers)``, ranks summing to 1."""
+    return influence.pagerank(tables.follows(spark, base_dir)).withColumnRenamed("user", "user_id")

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from starling.functions import text as tf
 from starling.operators import prepare
 from starling.operators import text as tx
-from starling.plans.common import job_dir, sub
-from starling.plans.rating_sql import CURRENT_REVIEWS_CTE
+from starling.plans.common import job_dir, reused, sub
+from starling.plans.rating_sql import CURRENT_REVIEWS_CTE, RATING_ROWS_CTE
+from starling.session import materialize
 from starling.sources import sinks, tables
 
 
@@ -192,3 +193,28 @@ def review_word_cooccurrence(spark: SparkSession, base_dir: str, out_dir: str |
 def review_hashed_tf(spark: SparkSession, base_dir: str, num_buckets: int = 10_000) -> DataFrame:
     """``(review_id, bucket, n)``: lower-cased tokens hashed into ``num_buckets`` buckets."""
     return tx.hashed_term_counts(_terms(spark, base_dir), "review_id", "terms", num_buckets)
+
+
+WORD_STAR_LIFT_SQL = f"""
+WITH {RATING_ROWS_CTE},
+texts AS (SELECT review_id, stars, text FROM rating_rows WHERE text IS NOT NULL),
+words AS (
+  SELECT DISTINCT review_id, stars,
+         unnest(regexp_split_to_array(lower(regexp_replace(text, '[[:punct:]]', '', 'g')), '[\\t\\n\\x0B\\f\\r ]')) AS word
+  FROM texts)
+SELECT word, count(*) AS n_reviews, avg(stars) AS mean_stars, avg(stars) - (SELECT avg(stars) FROM texts) AS lift
+FROM words WHERE word <> '' GROUP BY word
+"""
+
+
+def word_star_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per word, the reviews that contain it, their mean stars, and how far that is from the mean of all.
+
+    Every word of a text counts once; case and ASCII punctuation do not matter.
+    """
+    texts = prepare.rating_rows(tables.reviews(spark, base_dir), ["text"]).where("text IS NOT NULL")
+    with reused(texts.select("stars", "text")) as texts:
+        overall = texts.agg(F.avg("stars")).first()[0]
+        words = texts.select("stars", F.explode(F.array_distinct(tf.tokenize(tf.strip_punctuation("text")))).alias("word"))
+        found = words.groupBy("word").agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("mean_stars"))
+        return materialize(found.withColumn("lift", F.col("mean_stars") - F.lit(overall)))

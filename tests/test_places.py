@@ -1,11 +1,16 @@
-"""Listings as text maps: reading the values back restores the table."""
+"""Listings: text maps that read back, reports against SQL, and nearest places."""
 
 from __future__ import annotations
 
+import math
+import random
+
 from pyspark.sql import functions as F
 
+from starling.operators.nearest import nearest_neighbours
 from starling.plans import places
 from starling.sources import tables
+from tests.compare import assert_same
 
 
 def test_attribute_map_round_trip(spark, base_dir, tmp_out):
@@ -21,3 +26,28 @@ def test_attribute_map_round_trip(spark, base_dir, tmp_out):
     assert maps.where(F.size("attributes") != len(places.ATTRIBUTES)).isEmpty()
     same = listings.select(*back.columns)
     assert back.exceptAll(same).isEmpty() and same.exceptAll(back).isEmpty()
+
+
+def test_category_state_report(spark, base_dir, duck):
+    report = places.category_state_report(spark, base_dir)
+    assert_same(report, duck, places.CATEGORY_STATE_REPORT_SQL)
+
+
+def test_nearby_businesses(spark, base_dir, duck):
+    assert_same(places.nearby_businesses(spark, base_dir), duck, places.NEARBY_BUSINESSES_SQL, places=12)
+
+
+def test_nearest_neighbours_in_crowds_and_far_away(spark):
+    """Many places at one position, a dense town, far single places, and rows without a position."""
+    rng = random.Random(3)
+    rows = [(f"s{i:03d}", 0.0, -0.0 if i % 2 else 0.0) for i in range(40)]
+    rows += [(f"t{i:03d}", 10 + rng.random() / 1000, 20 + rng.random() / 1000) for i in range(400)]
+    rows += [(f"g{i:03d}", 10.0 + i % 6, 21.0 + i // 6) for i in range(36)] + [("far", -80.0, 170.0), ("near far", -80.0, 169.0)]
+    odd = [("none", None, 1.0), ("nan", math.nan, 1.0), ("inf", 1.0, math.inf)]
+    for k, some in ((3, rows), (10, rows), (5, rows[:4]), (5, rows[:1]), (5, [])):
+        found = nearest_neighbours(spark.createDataFrame(some + odd, "id string, lat double, lon double"), "id", "lat", "lon", k)
+        want = []
+        for a, x, y in some:
+            order = sorted((math.sqrt((x - p) * (x - p) + (y - q) * (y - q)), b) for b, p, q in some if b != a)
+            want += [(a, n, b, d) for n, (d, b) in enumerate(order[:k], 1)]
+        assert sorted(map(tuple, found.collect())) == sorted(want)

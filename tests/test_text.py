@@ -21,6 +21,7 @@ CASES = [
     ("review_top_term", text.REVIEW_TOP_TERM_SQL),
     ("review_word_counts", text.REVIEW_WORD_COUNTS_SQL),
     ("review_word_cooccurrence", text.REVIEW_WORD_COOCCURRENCE_SQL),
+    ("word_star_lift", text.WORD_STAR_LIFT_SQL),
 ]
 
 
