@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starling.sources import tables
 from starling.streaming import checkins as cs
+from starling.streaming import edits
 from starling.streaming import reviews as rs
 from tests.compare import assert_same
 
@@ -18,6 +19,7 @@ CASES = [
     (rs, "review_stream_dedup", rs.REVIEW_STREAM_DEDUP_SQL),
     (rs, "business_running_ratings_stream", rs.BUSINESS_RUNNING_RATINGS_STREAM_SQL),
     (rs, "late_review_monitor_stream", rs.LATE_REVIEW_MONITOR_STREAM_SQL),
+    (edits, "quick_review_edits_stream", edits.QUICK_REVIEW_EDITS_STREAM_SQL),
     (cs, "checkin_hourly_counts_stream", cs.CHECKIN_HOURLY_COUNTS_STREAM_SQL),
     (cs, "checkin_sessions_stream", cs.CHECKIN_SESSIONS_STREAM_SQL),
 ]
@@ -83,3 +85,15 @@ def test_checkin_streams_handle_out_of_order_batches(spark, base_dir, tmp_out):
     hours = cs.run_hourly_counts(cs.checkin_arrivals(spark, landing, 1), tmp_out + "/h")
     assert sorted(tuple(r) for r in sessions.collect()) == whole_sessions
     assert sorted(tuple(r) for r in hours.collect()) == whole_hours
+
+
+def test_quick_edits_survive_restart_and_forget_old_versions(spark, base_dir, duck, tmp_out):
+    parts = _land(tables.reviews(spark, base_dir), "received_at", os.path.join(tmp_out, "staged"), 6)
+    landing = os.path.join(tmp_out, "landing")
+    for some in (parts[:2], parts[2:3], parts[3:]):
+        _move_files(spark, some, landing)
+        found = edits.run_quick_edits(edits.review_arrivals(spark, landing, 1), tmp_out + "/edits")
+    assert_same(found, duck, edits.QUICK_REVIEW_EDITS_STREAM_SQL)
+    # The state keeps the versions of the last weeks only.
+    states = spark.read.format("statestore").option("joinSide", "left").load(tmp_out + "/edits/checkpoint")
+    assert 0 < states.count() < tables.reviews(spark, base_dir).count() / 3
