@@ -159,6 +159,13 @@ def als_vote_factors(
     return spark.read.schema(schema).json(sub(out, "factors"))
 
 
+def _trusted_share(scored: DataFrame, target: str) -> float:
+    """The factor from 0 to 1 by which ``prediction`` comes closest to ``target``; 0 without scored rows."""
+    known = scored.where(~F.isnan("prediction"))
+    fit = known.agg(F.sum(F.col(target) * F.col("prediction")) / F.nullif(F.sum(F.col("prediction") ** 2), F.lit(0.0))).first()[0]
+    return min(1.0, max(0.0, fit or 0.0))
+
+
 def baseline_residual_als_eval(
     spark: SparkSession, base_dir: str, rank: int = 100, max_iter: int = 10, reg: float = 0.3,
     min_votes: int = 3, seed: int = 42,
@@ -166,8 +173,10 @@ def baseline_residual_als_eval(
     """Mean baseline alone and baseline plus an ALS fitted on its residuals, on the same test rows.
 
     The hold-out is the later-years split; residuals come from training rows
-    with at least ``min_votes`` votes.  A NaN factor prediction (a user or
-    item unseen by ALS) counts as 0, so such rows fall back to the baseline.
+    with at least ``min_votes`` votes.  A tenth of them is kept back to find how much
+    of a factor prediction to believe: the share, from 0 to 1, that fits their
+    residuals best.  A NaN factor prediction (a user or item unseen by ALS) counts
+    as 0, so such rows fall back to the baseline.
     """
     rows = materialize(prepare.rating_rows(tables.reviews(spark, base_dir), ["date", "votes"]))
     train, test = split_by(rows, later_years())
@@ -176,13 +185,15 @@ def baseline_residual_als_eval(
         users = ids.fit_id_dictionary(train, "user_id", "user_idx")
         items = ids.fit_id_dictionary(train, "business_id", "item_idx")
         enc_res = ids.encode(ids.encode(residuals, users, "user_id", "user_idx"), items, "business_id", "item_idx")
-        model = fit_als(enc_res, "user_idx", "item_idx", "residual", rank, max_iter, reg, seed=seed)
+        fitted, kept_back = (materialize(part) for part in sampling.train_test_split(enc_res, (0.9, 0.1), "review_id", seed))
+        model = fit_als(fitted, "user_idx", "item_idx", "residual", rank, max_iter, reg, seed=seed)
+        share = _trusted_share(model.transform(kept_back), "residual")
         preds = baseline.baseline_predict(train, test)
         u = users.select(F.col("user_id").alias("_u"), "user_idx")
         i = items.select(F.col("business_id").alias("_i"), "item_idx")
         keyed = preds.join(u, preds["user_id"] == u["_u"], "left").join(i, preds["business_id"] == i["_i"], "left")
         scored = model.transform(keyed.fillna(-1, ["user_idx", "item_idx"]).withColumnRenamed("prediction", "baseline"))
-        hybrid = scored.withColumn("hybrid", F.col("baseline") + numeric.fill_unscored(F.col("prediction").cast("double"), 0.0))
+        hybrid = scored.withColumn("hybrid", F.col("baseline") + share * numeric.fill_unscored(F.col("prediction").cast("double"), 0.0))
         hybrid = materialize(hybrid.select("stars", "baseline", "hybrid"))
         base_m = _metrics_row(hybrid, "stars", "baseline", model="baseline")
         hyb_m = _metrics_row(hybrid, "stars", "hybrid", model="baseline_plus_residual_als")

@@ -3,9 +3,12 @@ and the distributed ROC against MLlib's exact evaluator."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import tempfile
 
 import numpy as np
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starling.operators import evaluation, regression
 from starling.plans import models
+from starling.sources import tables
 
 
 def test_als_rating_eval_reports_finite_errors(spark, base_dir):
@@ -113,27 +117,80 @@ def test_roc_auc_matches_exact_evaluator(spark):
     assert math.isclose(trapezoid, want, abs_tol=1e-9)
 
 
-def test_point_classifiers(spark, base_dir):
-    lr = models.point_logistic_classify(spark, base_dir).collect()
-    assert {r.model for r in lr} == {"reg0.01_iter10", "reg0.1_iter30_t0.55"}
-    assert all(0 <= r.p1 <= 1 for r in lr)
-    summary = models.logistic_fit_summary(spark, base_dir).collect()
-    assert sum(r.kind == "coefficient" for r in summary) == 20
-    roc = models.point_roc_curve(spark, base_dir).collect()
-    assert 0 <= roc[0].auc <= 1
-    tree = models.point_tree_classify(spark, base_dir).first()
-    assert math.isclose(tree.accuracy + tree.test_error, 1.0)
-    forest = models.point_forest_classify(spark, base_dir).first()
-    assert forest.n_test == tree.n_test
-    reg = models.point_forest_regress(spark, base_dir).first()
-    assert reg.rmse >= 0
-    trees = models.describe_point_trees(spark, base_dir).collect()
+@pytest.fixture(scope="module")
+def planted_points(spark):
+    """Made-up points: the label says whether the first two features exceed 1 together, and no other feature matters."""
+    rng, folder = np.random.default_rng(6), tempfile.mkdtemp(prefix="points-")
+    lines = []
+    for i in range(1500):
+        x = rng.uniform(0.01, 1, 20)
+        lines.append((i, f"{int(x[0] + x[1] > 1)} " + " ".join(f"{j}:{v:.4f}" for j, v in enumerate(x, 1))))
+    spark.createDataFrame(lines, tables.SCHEMAS["svm_lines"]).write.parquet(f"{folder}/svm_lines.parquet")
+    return folder
+
+
+def test_logistic_models_find_the_planted_features(spark, planted_points):
+    scored = models.point_logistic_classify(spark, planted_points).collect()
+    for name in ("reg0.01_iter10", "reg0.1_iter30_t0.55"):
+        rows = [r for r in scored if r.model == name]
+        assert len(rows) > 300 and 0.4 < np.mean([r.label for r in rows]) < 0.6
+        assert np.mean([r.label == r.prediction for r in rows]) > 0.93
+    summary = models.logistic_fit_summary(spark, planted_points).collect()
+    weights = {r.idx: r.value for r in summary if r.kind == "coefficient"}
+    losses = [r.value for r in sorted(summary, key=lambda r: r.idx) if r.kind == "loss"]
+    assert len(weights) == 20 and min(weights[0], weights[1]) > 5 * max(abs(weights[j]) for j in range(2, 20))
+    assert losses == sorted(losses, reverse=True) and losses[-1] < 0.6 * losses[0]
+    assert models.point_roc_curve(spark, planted_points).first().auc > 0.98
+
+
+def test_trees_find_the_planted_features(spark, planted_points):
+    tree, forest = models.point_tree_classify(spark, planted_points).first(), models.point_forest_classify(spark, planted_points).first()
+    assert tree.accuracy > 0.85 and math.isclose(tree.accuracy + tree.test_error, 1.0)
+    assert forest.accuracy > 0.75 and forest.n_test == tree.n_test
+    # The label's own spread is 0.5.
+    assert models.point_forest_regress(spark, planted_points).first().rmse < 0.4
+    trees = models.describe_point_trees(spark, planted_points).collect()
     assert sum(r.model == "random_forest" for r in trees) == 5
-
-
-def test_sweep_has_one_row_per_setting(spark, base_dir):
-    out = models.als_regularization_sweep(spark, base_dir, regs=(0.1, 0.3), iters=(3,), ranks=(5,)).collect()
-    assert len(out) == 2
+    (single,) = [r for r in trees if r.model == "decision_tree"]
+    assert "If (feature 0 " in single.splits or "If (feature 1 " in single.splits
+
+
+def test_few_valued_features_are_categories(spark, tmp_out):
+    """Made-up points whose label is set for the middle one of three values, which no single threshold can tell."""
+    rng = np.random.default_rng(8)
+    rows = [(i, f"{int(c == 2)} 3:{c} 4:{rng.uniform(0.1, 1):.3f}") for i, c in enumerate(rng.integers(1, 4, 600))]
+    spark.createDataFrame(rows, tables.SCHEMAS["svm_lines"]).write.parquet(f"{tmp_out}/svm_lines.parquet")
+    assert models.point_tree_classify(spark, tmp_out).first().test_error == 0
+    (single,) = models.describe_point_trees(spark, tmp_out).where("model = 'decision_tree'").collect()
+    assert single.depth == 1 and "feature 2 in {" in single.splits
+
+
+@pytest.fixture(scope="module")
+def planted_reviews(spark):
+    """Made-up reviews: stars follow the product of two tastes per member and place, with votes and dates before and after 2016."""
+    rng, folder = np.random.default_rng(9), tempfile.mkdtemp(prefix="reviews-")
+    people, places, rows = rng.normal(size=(150, 2)), rng.normal(size=(60, 2)), []
+    for u in range(150):
+        for n, b in enumerate(rng.permutation(60)[:40]):
+            stars = float(np.clip(3 + people[u] @ places[b] + rng.normal() * 0.2, 1, 5))
+            rows.append((f"{u}-{b}", f"u{u}", f"b{b}", stars, None, "2016-02-01" if n % 5 == 0 else "2014-02-01", (1, 1, 1), dt.datetime(2017, 1, 1)))
+    spark.createDataFrame(rows, tables.SCHEMAS["reviews"]).write.parquet(f"{folder}/reviews.parquet")
+    return folder, float(np.std([r[3] for r in rows]))
+
+
+def test_sweep_tells_good_settings_from_bad(spark, planted_reviews):
+    folder, spread = planted_reviews
+    rmse = {(r.reg, r["rank"]): r.rmse for r in models.als_regularization_sweep(spark, folder, regs=(0.05, 3.0), iters=(8,), ranks=(4, 6)).collect()}
+    assert len(rmse) == 4
+    assert max(rmse[0.05, 4], rmse[0.05, 6]) < 0.6 * spread < min(rmse[3.0, 4], rmse[3.0, 6])
+
+
+def test_residual_factors_improve_the_baseline(spark, base_dir, planted_reviews):
+    rmse = {r.model: r.rmse for r in models.baseline_residual_als_eval(spark, planted_reviews[0], rank=6, reg=0.05).collect()}
+    assert rmse["baseline_plus_residual_als"] < 0.6 * rmse["baseline"]
+    # Where residuals hold no common taste, the factors are hardly believed.
+    rmse = {r.model: r.rmse for r in models.baseline_residual_als_eval(spark, base_dir, rank=10).collect()}
+    assert rmse["baseline_plus_residual_als"] < 1.02 * rmse["baseline"]
 
 
 def test_review_topic_mixtures(spark, base_dir):
