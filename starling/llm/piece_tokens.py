@@ -169,6 +169,12 @@ class PieceEncoder:
         return np.frombuffer(b"".join([known(w) or self._word(w) for w in self.words.findall(self.library.normalize(text))]), np.int32)
 
 
+@lru_cache(maxsize=2)
+def _decoder(model: bytes) -> SentencePieceProcessor:
+    """The library's processor alone, which decoding needs."""
+    return SentencePieceProcessor(model_proto=model)
+
+
 @lru_cache(maxsize=2)
 def encoder(model: bytes) -> PieceEncoder:
     """The encoder of a model, kept by the Python process for later tasks."""
@@ -208,7 +214,7 @@ def decode_ids(rows: DataFrame, model: bytes, key: str = "doc_id") -> DataFrame:
     sent = rows.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = encoder(sent.value).library.decode
+        decode = _decoder(sent.value).decode
         for batch in batches:
             ids = batch.column("ids")
             values = ids.flatten().to_numpy()
