@@ -19,7 +19,7 @@ from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF, IndexToString, StopWordsRemover, StringIndexer, VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -411,6 +411,30 @@ def per_item_topic_regression(
     return _topic_group_eval(spark, base_dir, ["business_id"], False, False, k, max_iter, min_rows, reg, mix, seed)
 
 
+# --------------------------------------------------------------------------
+# Ratings read from texts.
+
+
+def missing_stars_from_text(spark: SparkSession, base_dir: str, buckets: int = 1 << 18, reg: float = 0.1, max_iter: int = 50) -> DataFrame:
+    """Estimated stars of reviews without a valid rating: ``(review_id, user_id, business_id, predicted_stars)``.
+
+    A ridge regression on the distinct words of all rated texts, hashed, so that
+    a long text says no more than its words do.  Blank texts take no part.  The
+    estimate is null only if no review is rated.
+    """
+    reviews = prepare.current_reviews(tables.reviews(spark, base_dir), ["review_id", "user_id", "business_id", "stars", "text"])
+    words = reviews.withColumn("terms", tf.tokenize(tf.strip_punctuation("text"))).where(F.col("text").rlike(r"[^\t\n\x0B\f\r ]"))
+    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True).transform(words)
+    rated = F.coalesce(F.col("stars").between(1.0, 5.0) & ~F.isnan("stars"), F.lit(False))
+    kept = ["review_id", "user_id", "business_id"]
+    open_ = hashed.where(~rated).select(*kept, "features")
+    with reused(hashed.where(rated).select("stars", "features")) as known:
+        if known.isEmpty():
+            return open_.select(*kept, F.lit(None).cast("double").alias("predicted_stars"))
+        model = LinearRegression(labelCol="stars", regParam=reg, maxIter=max_iter, solver="l-bfgs", standardization=False).fit(known)
+    return model.transform(open_).select(*kept, numeric.clamp("prediction").alias("predicted_stars"))
+
+
 # --------------------------------------------------------------------------
 # Classifiers on parsed points.
 

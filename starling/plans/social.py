@@ -10,7 +10,7 @@ the degree distance ``d`` between two centroids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -449,3 +449,35 @@ def friend_prediction_error(spark: SparkSession, base_dir: str) -> DataFrame:
 def follower_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Influence of every user in the follow graph: ``(user_id, rank, n_followers)``, ranks summing to 1."""
     return influence.pagerank(tables.follows(spark, base_dir)).withColumnRenamed("user", "user_id")
+
+
+FRIEND_SUGGESTIONS_SQL = f"""
+WITH {FRIEND_EDGES_CTE},
+listed AS (SELECT DISTINCT src, dst FROM friend_edges WHERE src <> dst),
+paths AS (
+  SELECT a.src AS user_id, b.dst AS suggested_id, count(*) AS n_friends
+  FROM listed a JOIN listed b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY ALL)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY n_friends DESC, suggested_id) AS rank, suggested_id, n_friends
+FROM paths p
+WHERE EXISTS (SELECT 1 FROM members m WHERE m.user_id = p.suggested_id)
+  AND NOT EXISTS (SELECT 1 FROM listed l WHERE l.src = p.user_id AND l.dst = p.suggested_id)
+QUALIFY rank <= 10
+"""
+
+
+def friend_suggestions(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Up to ``k`` members that most of a member's friends list, but not the member: ``(user_id, rank, suggested_id, n_friends)``.
+
+    Only members with an account are suggested, so other ids leave the second
+    step before it is joined.  Friendship counts in the direction listed.
+    """
+    members = tables.members(spark, base_dir)
+    listed = materialize(prepare.friend_edges(members).where("src != dst").distinct())
+    known = members.select(F.col("user_id").alias("_m"))
+    onward = listed.join(known, F.col("dst") == F.col("_m"), "left_semi").select(F.col("src").alias("via"), F.col("dst").alias("suggested_id"))
+    paths = listed.join(onward, F.col("dst") == F.col("via")).where("src != suggested_id")
+    counted = paths.groupBy(F.col("src").alias("user_id"), "suggested_id").agg(F.count(F.lit(1)).alias("n_friends"))
+    own = listed.select(F.col("src").alias("_s"), F.col("dst").alias("_d"))
+    new = counted.join(own, (F.col("user_id") == F.col("_s")) & (F.col("suggested_id") == F.col("_d")), "left_anti")
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("n_friends"), "suggested_id"))
+    return new.withColumn("rank", rank).where(F.col("rank") <= k).select("user_id", "rank", "suggested_id", "n_friends")

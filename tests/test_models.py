@@ -198,3 +198,23 @@ def test_review_topic_mixtures(spark, base_dir):
     assert len(rows) == len({r.review_id for r in rows}) > 0
     assert all(len(r.topics) == 3 for r in rows)
     assert all(abs(sum(r.topics) - 1) < 1e-6 or sum(r.topics) == 0 for r in rows)
+
+
+def test_stars_are_read_from_words(spark, tmp_out):
+    """Made-up reviews in which some words go with good and others with bad ratings; every fourth has lost its stars."""
+    rng, rows, lost = np.random.default_rng(3), [], {}
+    for i in range(1200):
+        good = rng.uniform()
+        words = [f"{'nice' if rng.uniform() < good else 'poor'}{rng.integers(20)}" for _ in range(12)] + [f"w{rng.integers(200)}" for _ in range(20)]
+        stars = float(np.clip(round(1 + 4 * good), 1, 5))
+        if i % 4 == 0:
+            lost[f"r{i}"] = stars
+            stars = (None, float("nan"), 0.0, 6.0)[i // 4 % 4]
+        rows.append((f"r{i}", None, "b", stars, " ".join(words), None, None, dt.datetime(2017, 1, 1)))
+    rows += [(f"x{i}", "u", "b", None, text, None, None, dt.datetime(2017, 1, 1)) for i, text in enumerate([None, "", " \n", "new words", "new words"])]
+    spark.createDataFrame(rows, tables.SCHEMAS["reviews"]).write.parquet(f"{tmp_out}/reviews.parquet")
+    found = {r.review_id: r.predicted_stars for r in models.missing_stars_from_text(spark, tmp_out).collect()}
+    assert found.keys() == lost.keys() | {"x3", "x4"} and found["x3"] == found["x4"]
+    assert all(1 <= s <= 5 for s in found.values())
+    error = np.sqrt(np.mean([(found[r] - s) ** 2 for r, s in lost.items()]))
+    assert error < 0.7 * np.std(list(lost.values()))

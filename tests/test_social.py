@@ -131,3 +131,9 @@ def test_friend_predictions_against_brute_force(spark):
     assert {(r.user_id, r.business_id): (r.stars, r.n_friends, r.friend_mean) for r in got} == {
         k: (own[k], len(v), sum(v) / len(v)) for k, v in want.items()
     }
+
+
+def test_friend_suggestions_match_sql(spark, base_dir, duck):
+    found = social.friend_suggestions(spark, base_dir)
+    assert not found.isEmpty()
+    assert_same(found, duck, social.FRIEND_SUGGESTIONS_SQL)
