@@ -8,15 +8,13 @@
   in one state value.
 * ``checkin_sessions_stream``: per-user sessions split by gaps of more than
   30 minutes.  Each micro-batch lands its new rows in a bronze table
-  bucketed by user; the sessions of the touched buckets are then recomputed
-  from bronze with the distributed sessionizer and replace those buckets in
-  the session table, so late rows that bridge or extend sessions are
-  handled exactly.
+  bucketed by user; the sessions of the users it touched are then recomputed
+  from bronze with the distributed sessionizer and supersede their earlier
+  ones, so late rows that bridge or extend sessions are handled exactly.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,23 +35,9 @@ from starling.streaming.common import (
 CHECKIN_COLUMNS = ["user_id", "checkin_time", "latitude", "longitude", "location_id"]
 
 
-def _distinct_in_partition(batches):
-    """Drop rows repeated within this partition (a map-side pass before the de-duplication state)."""
-    tables = [pa.Table.from_batches([b]) for b in batches]
-    if not tables:
-        return
-    table = pa.concat_tables(tables)
-    if table.num_rows:
-        yield from table.group_by(CHECKIN_COLUMNS, use_threads=False).aggregate([]).select(CHECKIN_COLUMNS).to_batches()
-
-
 def distinct_checkins(arrivals: DataFrame) -> DataFrame:
     """Stream of check-ins with identical rows passed once (state kept without a watermark)."""
-    return (
-        arrivals.select(*CHECKIN_COLUMNS)
-        .mapInArrow(_distinct_in_partition, SCHEMAS["checkins"])
-        .dropDuplicates(CHECKIN_COLUMNS)
-    )
+    return arrivals.select(*CHECKIN_COLUMNS).dropDuplicates(CHECKIN_COLUMNS)
 
 
 def checkin_arrivals(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -122,31 +106,44 @@ SESSION_SCHEMA = T.StructType(
 )
 
 
+SESSION_LOG_SCHEMA = T.StructType([*SESSION_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+BRONZE_SCHEMA = T.StructType(
+    [
+        *[f for f in SCHEMAS["checkins"].fields if f.name in CHECKIN_COLUMNS],
+        T.StructField("bucket", T.IntegerType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
 def _user_bucket(num_buckets: int):
     return F.pmod(F.xxhash64("user_id"), F.lit(num_buckets)).cast("int")
 
 
 def session_batch_writer(bronze: str, sessions: str, gap_seconds: int, num_buckets: int):
-    """``foreachBatch`` step: land new rows in bronze, then rebuild the touched user buckets."""
+    """``foreachBatch`` step: land new rows in bronze, then rebuild the sessions of their users only."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         landed = batch.select(*CHECKIN_COLUMNS, _user_bucket(num_buckets).alias("bucket"))
-        touched = [r.bucket for r in landed.select("bucket").distinct().collect()]
-        if not touched:
-            return
         write_batch_partition(landed, bronze, batch_id, ["bucket"])
-        history = spark.read.parquet(bronze).where(F.col("bucket").isin(touched))
-        rebuilt = sessionize(history, "user_id", "checkin_time", gap_seconds, "location_id")
-        rebuilt.withColumn("bucket", _user_bucket(num_buckets)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("bucket").parquet(sessions)
+        if not path_exists(spark, bronze):
+            return
+        rows = spark.read.schema(BRONZE_SCHEMA).parquet(bronze)
+        users = rows.where(F.col("batch_id") == batch_id).select("bucket", "user_id").distinct()
+        touched = [r.bucket for r in users.select("bucket").distinct().collect()]
+        history = rows.where(F.col("bucket").isin(touched)).join(users, ["bucket", "user_id"], "left_semi")
+        write_batch_partition(sessionize(history, "user_id", "checkin_time", gap_seconds, "location_id"), sessions, batch_id)
 
     return write
 
 
 def run_sessions(arrivals: DataFrame, root: str, gap_minutes: int = 30, num_buckets: int = 16) -> DataFrame:
-    """Sessions per user from the check-in stream; the session table lives under ``root``."""
+    """Sessions per user from the check-in stream; the session table lives under ``root``.
+
+    Every batch appends all sessions of the users it brought rows of.  A user's
+    sessions are those of the latest such batch.
+    """
     spark = arrivals.sparkSession
     sink, checkpoint = query_dirs(root)
     bronze = sink + "-bronze"
@@ -161,7 +158,9 @@ def run_sessions(arrivals: DataFrame, root: str, gap_minutes: int = 30, num_buck
     run_to_completion(query)
     if not path_exists(spark, sink):
         return spark.createDataFrame([], SESSION_SCHEMA)
-    return spark.read.parquet(sink).select(*SESSION_SCHEMA.fieldNames())
+    log = spark.read.schema(SESSION_LOG_SCHEMA).parquet(sink)
+    latest = log.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
+    return log.join(latest, ["user_id", "batch_id"], "left_semi").select(*SESSION_SCHEMA.fieldNames())
 
 
 CHECKIN_SESSIONS_STREAM_SQL = """

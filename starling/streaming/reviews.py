@@ -2,24 +2,25 @@
 
 * ``review_stream_dedup`` passes each review_id once: the first arrival wins,
   later redeliveries and edits are dropped however late they come.  The
-  seen ids live in Spark's checkpointed de-duplication state, so a restart
-  neither repeats nor loses rows.
+  table of passed records, written once per batch, is also the memory of seen
+  ids, so a restart neither repeats nor loses rows and no task holds them all.
 * ``business_running_ratings_stream`` keeps a running count and mean per
-  business over first arrivals.
+  business: a second stream follows the table of first arrivals.
 * ``late_review_monitor_stream`` counts records per arrival day, and those
   arriving more than 30 days after their visit date.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starling.functions import time
 from starling.plans.common import job_dir
+from starling.session import path_exists
 from starling.sources.tables import SCHEMAS, table_path
 from starling.streaming.common import (
     query_dirs,
@@ -27,10 +28,12 @@ from starling.streaming.common import (
     run_to_completion,
     stream_parquet,
     upsert_log_writer,
+    write_batch_partition,
 )
 
 ARRIVAL_COLUMNS = ["review_id", "user_id", "business_id", "stars", "text", "date", "received_at"]
 ARRIVAL_SCHEMA = T.StructType([f for f in SCHEMAS["reviews"].fields if f.name in ARRIVAL_COLUMNS])
+PASSED_SCHEMA = T.StructType([*ARRIVAL_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
 
 def review_arrivals(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,40 +41,28 @@ def review_arrivals(spark: SparkSession, source: str, max_files_per_trigger: int
     return stream_parquet(spark, source, SCHEMAS["reviews"], max_files_per_trigger)
 
 
-def _earliest_in_partition(batches):
-    """Keep each review_id's earliest record among this partition's rows (vectorised)."""
-    tables = [pa.Table.from_batches([b]) for b in batches]
-    if not tables:
-        return
-    table = pa.concat_tables(tables)
-    if table.num_rows == 0:
-        return
-    keys = [("review_id", "ascending"), ("received_at", "ascending")] + [
-        (c, "ascending") for c in ARRIVAL_COLUMNS if c not in ("review_id", "received_at")
-    ]
-    table = table.take(pc.sort_indices(table, sort_keys=keys, null_placement="at_start"))
-    ids = table.column("review_id")
-    starts = pc.not_equal(ids.slice(1), ids.slice(0, table.num_rows - 1))
-    mask = pa.concat_arrays([pa.array([True]), pc.fill_null(starts, True).combine_chunks()])
-    yield from table.filter(mask).to_batches()
+def first_arrivals_writer(sink: str):
+    """A ``foreachBatch`` function that appends records of review ids not passed in earlier batches.
 
+    Of a batch's records of one id the earliest passes.  ``row_number() = 1``
+    keeps one record per id and task before the shuffle, so a review delivered
+    many times costs no more.  The ids already passed are looked up in the table
+    itself: its id column is scanned in place, and only ids of this batch go on.
+    A batch run again looks at the batches before it and replaces its own rows.
+    """
 
-def first_arrivals(arrivals: DataFrame) -> DataFrame:
-    """Pass-once filter: one record per review_id, its earliest arrival, never repeated.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        others = [F.col(c).asc() for c in ARRIVAL_COLUMNS if c not in ("review_id", "received_at")]
+        order = Window.partitionBy("review_id").orderBy("received_at", *others)
+        firsts = batch.select(*ARRIVAL_COLUMNS, F.row_number().over(order).alias("_nth")).where("_nth = 1").drop("_nth")
+        if path_exists(spark, sink):
+            passed = spark.read.schema(PASSED_SCHEMA).parquet(sink).where(F.col("batch_id") < batch_id)
+            known = passed.select("review_id").join(batch.select("review_id"), "review_id", "left_semi")
+            firsts = firsts.join(known, "review_id", "left_anti")
+        write_batch_partition(firsts, sink, batch_id)
 
-    Within each micro-batch an Arrow sort keeps the earliest record per id,
-    first in every input partition (so a review delivered many times costs
-    one row per task before the shuffle), then again after hash-partitioning
-    by review_id; Spark's stateful de-duplication (seen ids in the
-    checkpointed state store) drops ids passed in earlier micro-batches.
-    """
-    return (
-        arrivals.select(*ARRIVAL_COLUMNS)
-        .mapInArrow(_earliest_in_partition, ARRIVAL_SCHEMA)
-        .repartition("review_id")
-        .mapInArrow(_earliest_in_partition, ARRIVAL_SCHEMA)
-        .dropDuplicates(["review_id"])
-    )
+    return write
 
 
 def run_review_dedup(arrivals: DataFrame, root: str) -> DataFrame:
@@ -79,16 +70,15 @@ def run_review_dedup(arrivals: DataFrame, root: str) -> DataFrame:
     spark = arrivals.sparkSession
     sink, checkpoint = query_dirs(root)
     query = (
-        first_arrivals(arrivals)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
+        arrivals.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(first_arrivals_writer(sink))
         .trigger(availableNow=True)
         .start()
     )
     run_to_completion(query)
-    return spark.read.schema(ARRIVAL_SCHEMA).parquet(sink)
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], ARRIVAL_SCHEMA)
+    return spark.read.schema(PASSED_SCHEMA).parquet(sink).select(*ARRIVAL_COLUMNS)
 
 
 REVIEW_STREAM_DEDUP_SQL = """
@@ -117,7 +107,12 @@ def run_business_ratings(arrivals: DataFrame, root: str) -> DataFrame:
     """Running rating count and mean per business over first arrivals; upsert log under ``root``."""
     spark = arrivals.sparkSession
     sink, checkpoint = query_dirs(root)
-    counted = first_arrivals(arrivals).where(
+    passed = os.path.join(root, "passed")
+    run_review_dedup(arrivals, passed)
+    firsts = query_dirs(passed)[0]
+    if not path_exists(spark, firsts):
+        return spark.createDataFrame([], BUSINESS_RATINGS_SCHEMA)
+    counted = stream_parquet(spark, firsts, PASSED_SCHEMA).where(
         F.col("business_id").isNotNull() & F.col("stars").between(1.0, 5.0) & ~F.isnan("stars")
     )
     running = counted.groupBy("business_id").agg(
