@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.operators import density, nearest, prepare
+from starling.operators import areas, density, nearest, prepare
 from starling.operators import text as tx
 from starling.plans.common import job_dir
 from starling.plans.rating_sql import RATING_ROWS_CTE
@@ -180,3 +180,22 @@ def category_state_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return belongs.join(sums, F.col("business_id") == F.col("_b")).groupBy("category", "state").agg(
         F.count(F.lit(1)).alias("n_businesses"), F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("mean_stars")
     )
+
+
+def spot_positions(checkins: DataFrame) -> DataFrame:
+    """``(location_id, latitude, longitude)``: the position most check-ins at a spot give, of equals the smallest."""
+    finite = [F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")) for c in ("latitude", "longitude")]
+    rows = checkins.distinct().where(F.col("location_id").isNotNull() & finite[0] & finite[1])
+    counted = rows.groupBy("location_id", "latitude", "longitude").agg((-F.count(F.lit(1))).alias("n"))
+    best = counted.groupBy("location_id").agg(F.min(F.struct("n", "latitude", "longitude")).alias("best"))
+    return best.select("location_id", "best.latitude", "best.longitude")
+
+
+def checkin_areas(spark: SparkSession, base_dir: str, reach: float = 0.02, least: int = 5) -> DataFrame:
+    """The area of each check-in spot, as regions for location models.
+
+    Spots with at least ``least`` spots within ``reach`` degrees, themselves included, are cores.
+    ``area_id`` is the smallest core of the area, null for spots far from any.
+    """
+    spots = spot_positions(tables.checkins(spark, base_dir))
+    return areas.dense_areas(spots, "location_id", "latitude", "longitude", reach, least)
