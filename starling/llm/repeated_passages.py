@@ -6,17 +6,17 @@ Instead, every window of ``LENGTH`` bytes names one sampled suffix: of the
 grams that start in its first half, the one with the least hash.  Equal windows
 name the same one, so only windows whose sampled suffixes begin alike need to
 meet.  They are sorted next to each other with the text around them, and each
-window is looked up among those before it.
+window is looked up among those before it.  A suffix that very many texts share is
+dealt to several tasks; what is new in each of them is then compared once more.
 """
 
 from __future__ import annotations
 
-
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.llm.bytewise import BYTE_CODES, chunks, mix
@@ -27,6 +27,9 @@ LENGTH = 100
 GRAM = LENGTH // 2
 #: Size of the table that marks repeated grams.  Grams that share a bit only cost time.
 TABLE_BITS = 1 << 27
+#: Rows of one gram that a task takes; grams of more rows are split.  At most ``MAX_SPLIT`` grams are, the most frequent.
+CROWD = 10_000
+MAX_SPLIT = 100_000
 #: Removed runs up to this size are sent to every task; beyond it they are joined by shuffle.
 BROADCAST_BYTES = 32 << 20
 
@@ -76,8 +79,8 @@ def sampled(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return grams[at[new]], np.searchsorted(bounds, first, "right") - 1, first, last
 
 
-def _repeated(docs: DataFrame) -> np.ndarray:
-    """A bit table of the grams that are sampled more than once."""
+def _repeated(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A bit table of the grams that are sampled more than once; the crowded grams, and into how many parts each is split."""
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,13 +88,16 @@ def _repeated(docs: DataFrame) -> np.ndarray:
                 found, times = np.unique(sampled(data, bounds)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["gram", "n"])
 
-    counted = docs.select("text").mapInArrow(grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1")
+    counted = materialize(docs.select("text").mapInArrow(grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1"))
     bit = F.pmod("gram", F.lit(TABLE_BITS))
     words = counted.groupBy(F.shiftright(bit, 3).alias("byte")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), (bit % 8).cast("int"))).alias("bits"))
     rows = words.select(F.col("byte").cast("int"), F.col("bits").cast("short")).toArrow()
     table = np.zeros(TABLE_BITS // 8, np.uint8)
     table[rows["byte"].to_numpy()] = rows["bits"].to_numpy().astype(np.uint8)
-    return table
+    # No more than MAX_SPLIT grams can have so many rows.
+    crowd = max(CROWD, (counted.agg(F.sum("n")).first()[0] or 0) // MAX_SPLIT)
+    split = counted.where(F.col("n") > crowd).orderBy("gram").toArrow()
+    return table, split["gram"].to_numpy(), split["n"].to_numpy() // crowd + 1
 
 
 def _runs(flags: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,45 +116,64 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     key comes first.  Texts without such bytes have no row.  Keys must be distinct.
     """
     kind = dict(docs.dtypes)[key]
-    sent = docs.sparkSession.sparkContext.broadcast(_repeated(docs))
+    table, crowded, parts = _repeated(docs)
+    sent = docs.sparkSession.sparkContext.broadcast((table, crowded, parts))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, crowded, parts = sent.value
         for batch in batches:
             for part, data, bounds in chunks(batch):
                 gram, text, first, last = sampled(data, bounds)
                 bit = (gram.view(np.int64) % TABLE_BITS).astype(np.int64)
-                keep = (sent.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
+                keep = (table[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
                 gram, text, first, last = gram[keep], text[keep], first[keep], last[keep]
                 around = pa.array([data[a:b].tobytes() for a, b in zip(first, last + LENGTH)], pa.binary())
-                columns = [pa.array(gram.view(np.int64)), part.column("id").take(pa.array(text)), pa.array(first - bounds[text]), around]
-                yield pa.RecordBatch.from_arrays(columns, ["gram", "id", "start", "around"])
+                share = np.zeros(len(gram), np.int64)
+                if len(crowded):
+                    at = np.minimum(np.searchsorted(crowded, gram.view(np.int64)), len(crowded) - 1)
+                    many = crowded[at] == gram.view(np.int64)
+                    share[many] = 1 + part.column("seed").to_numpy()[text[many]] % parts[at[many]]
+                group = gram ^ mix(share.view(np.uint64))
+                columns = [pa.array(group.view(np.int64)), pa.array(share), part.column("id").take(pa.array(text)), pa.array(first - bounds[text]), around]
+                yield pa.RecordBatch.from_arrays(columns, ["gram", "share", "id", "start", "around"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram_before, seen = None, np.empty(0, np.uint64)
         for batch in batches:
             for part, data, bounds in chunks(batch, "around"):
-                gram, start = part.column("gram").to_numpy(), part.column("start").to_numpy()
+                gram, share, start = (part.column(c).to_numpy() for c in ("gram", "share", "start"))
                 count = np.diff(bounds) - LENGTH + 1
                 row = np.repeat(np.arange(len(count)), count)
                 nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-                window = string_hashes(data, LENGTH)[bounds[row] + nth]
+                string = string_hashes(data, LENGTH)[bounds[row] + nth]
+                # Each part of a crowded gram looks only at its own windows.
+                window = string ^ mix(share.view(np.uint64))[row]
                 if gram[0] != gram_before:
                     seen = seen[:0]
                 _, first = np.unique(window, return_index=True)
                 again = np.ones(len(window), bool)
                 again[first] = np.isin(window[first], seen)
                 low, high = _runs(again, row)
+                new = np.flatnonzero(~again & (share[row] > 0))
+                low, high = np.r_[low, new], np.r_[high, new]
                 columns = [part.column("id").take(pa.array(row[low])), pa.array(start[row[low]] + nth[low]), pa.array(start[row[high]] + nth[high] + LENGTH)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "start", "end"])
+                strings = pa.array(string[low].view(np.int64), mask=np.arange(len(low)) < len(low) - len(new))
+                yield pa.RecordBatch.from_arrays([*columns, strings], ["id", "start", "end", "string"])
                 # Only the last gram can go on in the next rows.
                 tail = window[gram[row] == gram[-1]]
                 seen = np.union1d(seen, tail) if gram[0] == gram[-1] else np.unique(tail)
                 gram_before = gram[-1]
 
-    rows = docs.select(F.col(key).alias("id"), "text")
-    around = rows.mapInArrow(surroundings, f"gram long, id {kind}, start long, around binary")
+    rows = docs.select(F.col(key).alias("id"), "text", F.pmod(F.xxhash64(key), F.lit(1 << 40)).alias("seed"))
+    around = rows.mapInArrow(surroundings, f"gram long, share long, id {kind}, start long, around binary")
     met = around.repartition("gram").sortWithinPartitions("gram", "id", "start")
-    found = met.mapInArrow(compare, f"id {kind}, start long, end long")
+    found = met.mapInArrow(compare, f"id {kind}, start long, end long, string long")
+    if len(crowded):
+        # A string that is new in several parts is new only in the earliest text.
+        found = materialize(found)
+        order = F.row_number().over(Window.partitionBy("string").orderBy("id", "start"))
+        later = found.where("string IS NOT NULL").withColumn("nth", order).where("nth > 1").drop("nth")
+        found = found.where("string IS NULL").unionByName(later)
     nothing = F.array().cast("array<struct<start:long,end:long>>")
 
     def merge(acc, run):

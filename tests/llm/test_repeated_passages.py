@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from starling.llm import repeated_passages
 from starling.llm.repeated_passages import without_repeats
 
 
@@ -24,8 +26,13 @@ def brute(rows):
     return sorted(out, key=str)
 
 
-def test_matches_brute_force(spark):
-    """Made-up texts with shared passages, repeats within a text, runs of one letter, and null and repeated keys."""
+@pytest.mark.parametrize("crowd", [10_000, 3], ids=["whole", "split"])
+def test_matches_brute_force(spark, monkeypatch, crowd):
+    """Made-up texts with shared passages, repeats within a text, runs of one letter, and null and repeated keys.
+
+    Passages of more than ``crowd`` rows are split over tasks.
+    """
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     rng = random.Random(8)
     noise = lambda n: "".join(rng.choice("abcdé \n") for _ in range(n))
     passage, long = noise(180), noise(900)
