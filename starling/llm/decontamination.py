@@ -63,7 +63,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, key: str = "doc_id", item_
     ``items`` lists the items whose windows occur, as sorted strings.  Null and
     wordless texts have no windows on either side.  Rows that repeat a key with
     another text are judged by their own text, which ``text_hash`` tells apart;
-    an item without id counts as hit words but is not listed.
+    an item without id counts as hit words but is not listed.  Texts count whole,
+    however long; other columns of either table are ignored.
     """
     bench = materialize(items.select(F.col(item_key).cast("string").alias("item"), words_of(F.col("text")).alias("w")))
     size = F.least(F.size("w"), F.lit(WINDOW))
@@ -124,12 +125,16 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, key: str = "doc_id", item_
         F.col("text_hash").alias("ctext"),
         F.aggregate("spans", nothing, cover, lambda a: a["hit"].cast("long")).alias("n_hit"),
     )
+    # Many items share common windows, such as an instruction.  Documents meet each set of items once, not each item per window.
+    sets = item_windows.where("item IS NOT NULL").groupBy("window").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    names = materialize(sets.groupBy("items").agg(F.min("window").alias("set")))
+    met = hits.select("id", "text_hash", "window").distinct().join(sets.join(names, "items").select("window", "set"), "window")
     named = (
-        hits.select("id", "text_hash", "window")
+        met.select("id", "text_hash", "set")
         .distinct()
-        .join(item_windows.where("item IS NOT NULL"), "window")
+        .join(names, "set")
         .groupBy("id", "text_hash")
-        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
         .select(F.col("id").alias("nid"), F.col("text_hash").alias("ntext"), "items")
     )
     found = covered.join(named, covered["cid"].eqNullSafe(named["nid"]) & covered["ctext"].eqNullSafe(named["ntext"]), "left")
