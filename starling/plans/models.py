@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starling.functions import numeric, text as tf, time
-from starling.operators import activity, baseline, evaluation, ids, prepare, regression, sampling
+from starling.operators import activity, baseline, evaluation, ids, prepare, regression, sampling, topics
 from starling.plans import ingest
 from starling.plans.baseline import later_years, split_by
 from starling.plans.common import job_dir, reused, sub
@@ -293,8 +293,8 @@ def lda_fit_metrics(spark: SparkSession, base_dir: str, k: int = 5, max_iter: in
     with reused(docs) as docs:
         model, vectors = fit_topics(docs, k, max_iter)
         n_terms = content_terms(docs).select(F.explode("terms")).distinct().count()
-        ll = model.logLikelihood(vectors)
-        lp = model.logPerplexity(vectors)
+        ll, n_tokens = topics.likelihood_bound(model, vectors)
+        lp = -ll / n_tokens if n_tokens else float("nan")
         n_docs = docs.count()
     return spark.createDataFrame(
         [(n_docs, n_terms, k, max_iter, float(ll), float(lp))],

@@ -16,6 +16,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from starling.operators import evaluation, regression
+from starling.operators.topics import likelihood_bound
 from starling.plans import models
 from starling.sources import tables
 
@@ -218,3 +219,12 @@ def test_stars_are_read_from_words(spark, tmp_out):
     assert all(1 <= s <= 5 for s in found.values())
     error = np.sqrt(np.mean([(found[r] - s) ** 2 for r, s in lost.items()]))
     assert error < 0.7 * np.std(list(lost.values()))
+
+
+def test_likelihood_bound_is_that_of_mllib(spark):
+    docs = spark.createDataFrame([(["pizza", "oven", "pizza"],), (["hotel", "room"],), (["oven", "room", "bed"],), ([],)], "tokens array<string>")
+    model, vectors = models.fit_topics(docs, 2, 5, 64)
+    bound, tokens = likelihood_bound(model, vectors)
+    assert tokens == 8
+    assert bound == pytest.approx(model.logLikelihood(vectors), rel=1e-4)
+    assert -bound / tokens == pytest.approx(model.logPerplexity(vectors), rel=1e-4)
