@@ -26,9 +26,20 @@ from starling.session import materialize
 from starling.sources import sinks, tables
 
 
+#: Reviews whose words one task holds, about.
+REVIEWS_PER_TASK = 20_000
+
+
 def review_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``(review_id, text)`` of current reviews with non-null text."""
-    cur = prepare.current_reviews(tables.reviews(spark, base_dir), ["review_id", "text"])
+    """``(review_id, text)`` of current reviews with non-null text.
+
+    The number of tasks grows with the reviews: a text becomes many times its
+    size once it is a row per word, which adaptive execution does not foresee.
+    """
+    reviews = tables.reviews(spark, base_dir)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-reviews.count() // REVIEWS_PER_TASK))
+    spread = reviews.select("review_id", "received_at", "text").repartition(tasks, "review_id")
+    cur = prepare.current_reviews(spread, ["review_id", "text"])
     return cur.where(F.col("text").isNotNull())
 
 

@@ -78,3 +78,10 @@ def test_large_result_comparison_detects_a_change(spark, base_dir, duck):
     with pytest.raises(AssertionError):
         assert_same(changed, duck, text.REVIEW_WORD_COUNTS_SQL, large=10)
     assert_same(pairs, duck, text.REVIEW_WORD_COUNTS_SQL, large=10)
+
+
+def test_tasks_grow_with_the_reviews(spark, base_dir, monkeypatch):
+    monkeypatch.setattr(text, "REVIEWS_PER_TASK", 100)
+    docs = text.review_documents(spark, base_dir)
+    held = docs.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert held < 200
