@@ -14,6 +14,9 @@ from starling.functions import text as tf
 from starling.operators import ids
 from starling.session import materialize
 
+#: Most terms whose values are sent to every task.
+BROADCAST_TERMS = 500_000
+
 
 def term_counts(docs: DataFrame, doc: str, tokens: Column | str, term: str = "term", n: str = "n") -> DataFrame:
     """``(doc, term, n)``: occurrences of each token array element per document."""
@@ -54,21 +57,35 @@ def inverse_doc_frequency(docs: DataFrame, doc: str, tokens: Column | str, term:
     )
 
 
+def with_term_values(counts: DataFrame, values: DataFrame, term: str = "term", most: int = BROADCAST_TERMS) -> DataFrame:
+    """``counts`` joined with ``values``, one row per term with ``_df``, its number of rows in ``counts``.
+
+    The terms that many documents have, at most ``most``, are sent to every task, so
+    their rows stay where they are.  Only the rows of rarer terms move.
+    """
+    table = values.withColumnRenamed(term, "_t")
+    size = table.agg(F.count(F.lit(1)).alias("terms"), F.sum("_df").alias("rows")).first()
+    if size.terms <= most:
+        return counts.join(F.broadcast(table), F.col(term) == F.col("_t")).drop("_t", "_df")
+    # No more than ``most`` terms can each have this share of the rows.
+    common = F.col("_df") >= -(-size.rows // most)
+    near = counts.join(F.broadcast(table.where(common)), F.col(term) == F.col("_t"))
+    rare = counts.join(F.broadcast(table.where(common).select("_t")), F.col(term) == F.col("_t"), "left_anti")
+    far = rare.join(table.where(~common), F.col(term) == F.col("_t"))
+    return near.unionByName(far).drop("_t", "_df")
+
+
 def tf_idf(docs: DataFrame, doc: str, tokens: Column | str, term: str = "term") -> DataFrame:
     """``(doc, term, weight)``: raw count times idf, no normalisation.
 
     Document frequencies come from the per-document counts themselves (one
-    row per document and term), so the text is tokenised for one plan only;
-    the per-term idf table is joined by size (broadcast by AQE when small).
+    row per document and term).
     """
     counts = term_counts(docs, doc, tokens, term, "_n")
-    n_docs = docs.select(F.count(F.lit(1))).scalar()
-    idf = counts.groupBy(F.col(term).alias("_t")).agg(
-        F.log((n_docs + F.lit(1.0)) / (F.count(F.lit(1)) + F.lit(1.0))).alias("idf")
-    )
-    return counts.join(idf, counts[term] == idf["_t"]).select(
-        doc, term, (F.col("_n") * F.col("idf")).alias("weight")
-    )
+    n_docs = docs.count()
+    found = materialize(counts.groupBy(term).agg(F.count(F.lit(1)).alias("_df")))
+    idf = found.withColumn("_idf", F.log((F.lit(n_docs) + F.lit(1.0)) / (F.col("_df") + F.lit(1.0))))
+    return with_term_values(counts, idf, term).select(doc, term, (F.col("_n") * F.col("_idf")).alias("weight"))
 
 
 def rank_within(df: DataFrame, group: str, order_by: list[Column], name: str = "rank") -> DataFrame:

@@ -85,3 +85,17 @@ def test_tasks_grow_with_the_reviews(spark, base_dir, monkeypatch):
     docs = text.review_documents(spark, base_dir)
     held = docs.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert held < 200
+
+
+def test_rare_terms_get_their_values_as_well(spark):
+    rows = [Row(d=d, term=t, n=d) for d in range(6) for t in ("x", f"t{d}")]
+    counts = spark.createDataFrame(rows)
+    values = counts.groupBy("term").agg(F.count("*").alias("_df"), F.concat(F.first("term"), F.lit("!")).alias("v"))
+    got = tx.with_term_values(counts, values, "term", 3).collect()
+    assert sorted((r.d, r.term, r.n, r.v) for r in got) == sorted((r.d, r.term, r.n, r.term + "!") for r in rows)
+
+
+def test_top_terms_need_no_move_of_the_words(spark, base_dir):
+    # The only exchange of the last plan deals the texts.
+    plan = text.review_top_term(spark, base_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
