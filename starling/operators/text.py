@@ -109,10 +109,10 @@ def top_term(weights: DataFrame, doc: str, term: str = "term", weight: str = "we
 
 
 def vocabulary(counts: DataFrame, term: str = "term", n: str = "n", idx: str = "term_idx") -> DataFrame:
-    """``(term, term_idx, total)``: terms numbered by total count descending, ties by term."""
-    totals = counts.groupBy(term).agg(F.sum(n).alias("total"))
+    """``(term, term_idx, total, doc_freq)``: terms numbered by total count descending, ties by term."""
+    totals = counts.groupBy(term).agg(F.sum(n).alias("total"), F.count(F.lit(1)).alias("doc_freq"))
     return ids.ordered_index(totals, [F.col("total").desc(), F.col(term).asc()], idx).select(
-        term, idx, "total"
+        term, idx, "total", "doc_freq"
     )
 
 

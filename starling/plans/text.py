@@ -96,8 +96,8 @@ def review_term_counts(
     """``(review_id, term, term_idx, n)`` over a vocabulary numbered by total frequency."""
     toks = review_tokens(spark, base_dir, stop_words)
     counts = tx.term_counts(toks, "review_id", "tokens")
-    vocab = tx.vocabulary(counts).select(F.col("term").alias("_t"), "term_idx")
-    return counts.join(vocab, counts["term"] == vocab["_t"]).select("review_id", "term", "term_idx", "n")
+    vocab = materialize(tx.vocabulary(counts).select("term", "term_idx", F.col("doc_freq").alias("_df")))
+    return tx.with_term_values(counts, vocab, "term").select("review_id", "term", "term_idx", "n")
 
 
 REVIEW_IDF_SQL = f"""
