@@ -16,6 +16,8 @@ from starling.session import materialize
 
 #: Most terms whose values are sent to every task.
 BROADCAST_TERMS = 500_000
+#: Words whose pairs are summed in every task before they move: the most common ones.
+COMMON_WORDS = 1000
 
 
 def term_counts(docs: DataFrame, doc: str, tokens: Column | str, term: str = "term", n: str = "n") -> DataFrame:
@@ -141,43 +143,40 @@ def word_cooccurrence(lines: DataFrame, line_key: list[str], words: Column | str
     ``w2``; a word occurring at least twice adds 1 to ``(w, w)``.  Summed over
     lines; not symmetric.
 
-    Words are replaced by dense integer ids first (a distributed dictionary),
-    so the pair stage hashes and shuffles two ints instead of two strings.
-    Each unordered pair of different words in a line is produced once by a
-    self-join of per-line counts restricted to ``a < b``; it carries both
-    counts, so one aggregate gives both ``(a, b)`` and ``(b, a)`` -- half the
-    rows of an ordered join.  Self pairs need no join at all.  The per-line
-    counts are checkpointed once, so the text is cleaned once and every later
-    step (dictionary, both join sides) reads them.
+    Words are numbered by the lines they are in, most first, and each line
+    becomes one array of numbers and counts.  An unordered pair of different
+    words is met once, at the rarer one, and carries both counts, so one sum
+    gives both ``(a, b)`` and ``(b, a)``.  Pairs of the ``COMMON_WORDS`` are few
+    and summed where they are.  Every other word gathers the beginnings of its
+    lines, which hold the words before it, so its pairs are made where they are
+    summed and never move.
     """
     w = F.col(words) if isinstance(words, str) else words
-    counted = materialize(
-        lines.select(*line_key, F.explode(w).alias("word"))
-        .groupBy(*line_key, "word")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    vocab = ids.fit_sorted_dictionary(counted, "word", "wid")
-    per_line = ids.encode(counted, vocab, "word", "wid").select(*line_key, "wid", "c")
-    left = per_line.select(*line_key, F.col("wid").alias("a"), F.col("c").alias("ca"))
-    right = per_line.select(*[F.col(k).alias(f"_r_{k}") for k in line_key], F.col("wid").alias("b"), F.col("c").alias("cb"))
-    cond = F.col("a") < F.col("b")
-    for k in line_key:
-        cond = cond & (left[k] == right[f"_r_{k}"])
-    halves = (
-        left.join(right, cond)
-        .groupBy("a", "b")
-        .agg(F.sum("cb").alias("n_ab"), F.sum("ca").alias("n_ba"))
+    counted = lines.select(*line_key, F.explode(w).alias("word")).groupBy(*line_key, "word").agg(F.count(F.lit(1)).alias("c"))
+    vocab = materialize(ids.fit_id_dictionary(counted, "word", "wid", "_df"))
+    numbered = with_term_values(counted, vocab, "word")
+    # Number and count in one long value.
+    packed = F.shiftleft(F.col("wid").cast("long"), 32) + F.col("c")
+    per_line = materialize(numbered.groupBy(*line_key).agg(F.sort_array(F.collect_list(packed)).alias("_line")).select("_line"))
+    number = lambda x: F.shiftright(x, 32).cast("int")
+    count = lambda x: x.bitwiseAND(F.lit((1 << 32) - 1))
+    met = per_line.select("_line", F.posexplode("_line").alias("at", "x")).select(
+        number(F.col("x")).alias("b"), count(F.col("x")).alias("cb"), F.slice("_line", F.lit(1), F.col("at")).alias("before")
     )
+    sums = None
+    for part in (met.where(F.col("b") < COMMON_WORDS), met.where(F.col("b") >= COMMON_WORDS).repartition("b")):
+        pairs = part.select("b", "cb", F.explode("before").alias("y")).select("b", "cb", number(F.col("y")).alias("a"), count(F.col("y")).alias("ca"))
+        found = pairs.groupBy("b", "a").agg(F.sum("cb").alias("n_ab"), F.sum("ca").alias("n_ba"))
+        sums = found if sums is None else sums.unionByName(found)
+    selves = met.where(F.col("cb") >= 2).groupBy("b").agg(F.count(F.lit(1)).alias("n"))
+    first = vocab.select(F.col("wid").alias("a"), F.col("word").alias("wa"))
+    second = vocab.select(F.col("wid").alias("b"), F.col("word").alias("wb"))
     both_ways = F.array(
-        F.struct(F.col("a").alias("a"), F.col("b").alias("b"), F.col("n_ab").alias("n")),
-        F.struct(F.col("b").alias("a"), F.col("a").alias("b"), F.col("n_ba").alias("n")),
+        F.struct(F.col("wa").alias("w1"), F.col("wb").alias("w2"), F.col("n_ab").alias("n")),
+        F.struct(F.col("wb").alias("w1"), F.col("wa").alias("w2"), F.col("n_ba").alias("n")),
     )
-    ordered = halves.select(F.explode(both_ways).alias("p")).select("p.a", "p.b", "p.n")
-    selves = per_line.where(F.col("c") >= 2).groupBy("wid").agg(F.count(F.lit(1)).alias("n"))
-    sums = ordered.unionByName(selves.select(F.col("wid").alias("a"), F.col("wid").alias("b"), "n"))
-    first = vocab.select(F.col("wid").alias("a"), F.col("word").alias("w1"))
-    second = vocab.select(F.col("wid").alias("b"), F.col("word").alias("w2"))
-    return sums.join(first, "a").join(second, "b").select("w1", "w2", F.col("n").cast("long").alias("n"))
+    ordered = sums.join(first, "a").join(second, "b").select(F.explode(both_ways).alias("p")).select("p.*")
+    return ordered.unionByName(selves.join(second, "b").select(F.col("wb").alias("w1"), F.col("wb").alias("w2"), "n"))
 
 
 def clean_line_words(text: Column | str) -> Column:

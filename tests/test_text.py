@@ -99,3 +99,12 @@ def test_top_terms_need_no_move_of_the_words(spark, base_dir):
     # The only exchange of the last plan deals the texts.
     plan = text.review_top_term(spark, base_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_pairs_of_rare_and_common_words(spark, monkeypatch):
+    lines = spark.createDataFrame([Row(line=0, w=["a", "b", "c", "b"]), Row(line=1, w=["a", "b"]), Row(line=2, w=["a", "d", "d"])])
+    want = {("a", "b"): 3, ("b", "a"): 2, ("a", "c"): 1, ("c", "a"): 1, ("b", "c"): 1, ("c", "b"): 2, ("b", "b"): 1,
+            ("a", "d"): 2, ("d", "a"): 1, ("d", "d"): 1}
+    for common in (0, 2, 100):
+        monkeypatch.setattr(tx, "COMMON_WORDS", common)
+        assert {(r.w1, r.w2): r.n for r in tx.word_cooccurrence(lines, ["line"], "w").collect()} == want
