@@ -15,7 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log_gamma = np.vectorize(math.lgamma, otypes=[float])
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    return np.vectorize(math.lgamma, otypes=[float])(x)
 
 
 def digamma(x: np.ndarray) -> np.ndarray:

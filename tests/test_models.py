@@ -225,6 +225,7 @@ def test_likelihood_bound_is_that_of_mllib(spark):
     docs = spark.createDataFrame([(["pizza", "oven", "pizza"],), (["hotel", "room"],), (["oven", "room", "bed"],), ([],)], "tokens array<string>")
     model, vectors = models.fit_topics(docs, 2, 5, 64)
     bound, tokens = likelihood_bound(model, vectors)
+    assert likelihood_bound(model, vectors) == pytest.approx((bound, tokens))
     assert tokens == 8
     assert bound == pytest.approx(model.logLikelihood(vectors), rel=1e-4)
     assert -bound / tokens == pytest.approx(model.logPerplexity(vectors), rel=1e-4)
