@@ -11,6 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starling.session import materialize
+
 #: Steps a permuted index may walk before it lands in range.  The walked domain
 #: has fewer than sqrt(n) + 1 surplus values, so longer walks do not occur.
 WALK = 64
@@ -147,6 +149,8 @@ def communication_matrix(root: DataFrame, n_parts: int, seed: int) -> DataFrame:
     ``starts`` counts what earlier parts send to the same place.  The parts are
     halved again and again, each half drawing its share without replacement, so
     the depth is the logarithm of their number and halves are independent.
+    Each depth is worked out before the next is planned, since one plan for all
+    of them takes the driver time and memory that grow with the table.
     """
     nodes = root.select("parts", "room", F.transform("room", lambda _: F.lit(0).cast("long")).alias("starts"))
     depth = max(0, n_parts - 1).bit_length()
@@ -167,9 +171,11 @@ def communication_matrix(root: DataFrame, n_parts: int, seed: int) -> DataFrame:
             F.zip_with("starts", "given", lambda a, b: a + b).alias("starts"),
         )
         same = F.struct("parts", "room", "starts")
-        nodes = dealt.select(
-            F.explode(F.when(half > 0, F.array(lower, upper)).otherwise(F.array(same))).alias("node")
-        ).select("node.*")
+        nodes = materialize(
+            dealt.select(
+                F.explode(F.when(half > 0, F.array(lower, upper)).otherwise(F.array(same))).alias("node")
+            ).select("node.*")
+        )
     return nodes.where(F.size("parts") > 0).select(
         F.get("parts", F.lit(0))["part"].alias("part"), F.col("room").alias("counts"), "starts"
     )

@@ -80,3 +80,11 @@ def test_permuted_index_is_a_permutation(spark):
     for n in (1, 2, 7, 1000):
         got = spark.range(n).select(permuted_index(F.col("id"), F.lit(n), F.lit(9)).alias("p")).collect()
         assert sorted(r["p"] for r in got) == list(range(n))
+
+
+def test_plan_of_the_matrix_does_not_grow_with_the_parts(spark):
+    def plan(n_parts):
+        root = spark.createDataFrame([([(p, 3) for p in range(n_parts)], [3 * n_parts])], "parts array<struct<part: bigint, n: bigint>>, room array<bigint>")
+        return len(communication_matrix(root, n_parts, 3)._jdf.queryExecution().toString())
+
+    assert plan(16) < 1.2 * plan(2)
