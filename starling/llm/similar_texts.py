@@ -35,6 +35,8 @@ COMMON_SHARE = 0.004
 SPREAD = 1.5
 #: Tables up to this many rows are sent to every task; beyond it they are joined by shuffle.
 BROADCAST_ROWS = 500_000
+#: Bits for each row of a larger table, and most in all, by which other rows see that they have no match there.
+MARK_BITS, MOST_BITS = 16, 1 << 30
 
 
 def text_sets(data: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -201,6 +203,28 @@ def _same_text(key: Column, text: Column) -> Column:
     return key.eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
 
 
+def _by_match(docs: DataFrame, key: str, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``docs`` in two parts: all rows that have a match in ``rows``, with few others, and rows that have none.
+
+    ``rows`` are known by ``_id`` and ``_hash``.  If they are too many to be sent to
+    every task, their hashes are sent as bits, so only the first part has to be
+    shuffled for a join.  Otherwise it is the whole table.
+    """
+    n = rows.count()
+    if n <= BROADCAST_ROWS:
+        return docs, None
+    bits = min(MARK_BITS * n, MOST_BITS)
+    place = lambda row, text: F.pmod(F.xxhash64(row, text), F.lit(bits)) + 1
+    marked = rows.select(place(F.col("_id"), F.col("_hash")).alias("at"))
+    maps = marked.groupBy(F.bitmap_bucket_number("at").alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("_bits"))
+    at = place(docs[key], F.xxhash64(docs["text"]))
+    bit = F.bitmap_bit_position(at)
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    seen = docs.join(F.broadcast(materialize(maps)), F.bitmap_bucket_number(at) == F.col("_bucket"), "left")
+    seen = seen.withColumn("_match", F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False)))
+    return seen.where("_match").select(*docs.columns), seen.where("NOT _match").select(*docs.columns)
+
+
 def _node(grams: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
     """One hash for each whole set; 0 for an empty one."""
     node = np.zeros(n_texts, np.uint64)
@@ -244,8 +268,9 @@ def _linked(docs: DataFrame, members: DataFrame, n: int, threshold: Fraction) ->
                     tree.add(values[ends[k] : ends[k + 1]].copy())
         yield close()
 
-    members = _small(materialize(members.select(F.col("id").alias("_id"), F.col("hash").alias("_hash"), "node", "tasks")))
-    texts = docs.join(members, _same_text(docs["id"], docs["text"])).select("node", "tasks", "text")
+    members = materialize(members.select(F.col("id").alias("_id"), F.col("hash").alias("_hash"), "node", "tasks"))
+    near, _ = _by_match(docs, "id", members)
+    texts = near.join(_small(members), _same_text(near["id"], near["text"])).select("node", "tasks", "text")
     sets = texts.mapInArrow(grams, "node long, tasks array<string>, grams array<long>")
     spread = sets.select("node", F.explode("tasks").alias("task"), "grams")
     return spread.repartition("task").sortWithinPartitions("task", "node").mapInArrow(join, "a long, b long")
@@ -365,10 +390,12 @@ def one_of_each_group(docs: DataFrame, n: int = 5, threshold: float = 0.8, key:
     rows = _grouped(docs, n, threshold, key).where("first IS NOT NULL").groupBy(F.col("id").alias("_id"), F.col("hash").alias("_hash"))
     found = rows.agg(F.first("first").alias("_first"), F.count(F.lit(1)).alias("_n")).where("NOT _first OR _n > 1")
     found = materialize(found)
-    same = _same_text(docs[key], docs["text"])
+    near, far = _by_match(docs, key, found)
+    same = _same_text(near[key], near["text"])
     # Rows of equal key and text that stand for their group are merged into one.
-    merged = docs.join(_small(found.where("_first")), same, "left_semi").dropDuplicates([key, "text"])
-    return docs.join(_small(found), same, "left_anti").unionByName(merged)
+    merged = near.join(_small(found.where("_first")), same, "left_semi").dropDuplicates([key, "text"])
+    kept = near.join(_small(found), same, "left_anti").unionByName(merged)
+    return kept if far is None else kept.unionByName(far)
 
 
 def document_similarity(spark: SparkSession, base_dir: str) -> DataFrame:

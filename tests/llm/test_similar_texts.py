@@ -71,6 +71,21 @@ def test_null_and_repeated_keys_lose_no_other_text(spark):
     assert sorted(kept, key=str) == sorted(alone + [(None, text("e")), (3, text("f")), (1, text("g"))], key=str)
 
 
+def test_large_tables_move_only_rows_that_may_match(spark, rows, monkeypatch):
+    docs = spark.createDataFrame([*rows, (900, "one two three"), (None, "one two three"), (None, None)], "doc_id long, text string")
+    few = similar_texts.one_of_each_group(docs).collect()
+    monkeypatch.setattr(similar_texts, "BROADCAST_ROWS", 5)
+    many = similar_texts.one_of_each_group(docs)
+    assert sorted(map(str, many.collect())) == sorted(map(str, few))
+
+    table = spark.range(4000).selectExpr("id AS doc_id", "concat('text ', id % 3000) AS text")
+    found = table.where("doc_id % 20 = 0").selectExpr("doc_id AS _id", "xxhash64(text) AS _hash")
+    near, far = similar_texts._by_match(table, "doc_id", found)
+    ids = {r.doc_id for r in near.collect()}
+    assert ids >= set(range(0, 4000, 20)) and len(ids) < 800
+    assert ids | {r.doc_id for r in far.collect()} == set(range(4000)) and far.count() == 4000 - len(ids)
+
+
 def test_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(similar_vectors, "TILE", 40)
     monkeypatch.setattr(similar_vectors, "STRIP", 7)
