@@ -7,6 +7,11 @@ document-by-vocabulary vector is ever materialised.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from math import isqrt
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +21,10 @@ from starling.session import materialize
 
 #: Most terms whose values are sent to every task.
 BROADCAST_TERMS = 500_000
-#: Words whose pairs are summed in every task before they move: the most common ones.
+#: Fewest words whose pairs are summed in every task before they move: the most common ones.
 COMMON_WORDS = 1000
+#: Words of lines whose pairs one task sums at a time, and pairs that its table holds.
+WORDS_PER_TABLE, TABLE_CELLS = 16_000_000, 4_000_000
 
 
 def term_counts(docs: DataFrame, doc: str, tokens: Column | str, term: str = "term", n: str = "n") -> DataFrame:
@@ -136,6 +143,54 @@ def hashed_term_counts(
     )
 
 
+def _summed_pairs(lines: DataFrame, below: int) -> DataFrame:
+    """``(b, a, n_ab, n_ba)``: pairs of word numbers ``a < b < below``, summed within each task.
+
+    A line is a sorted array of word numbers and counts.  The sums of a range of
+    ``b`` fit a table of fixed size, so memory does not grow with the pairs.
+    """
+
+    def tables(word: np.ndarray, count: np.ndarray, before: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = np.argsort(word, kind="stable")
+        ends = np.searchsorted(word, np.arange(word.max() + 2), sorter=order)
+        low = 0
+        while low < len(ends) - 1:
+            # The table has a row for each ``b`` of the range and a column for each lower number.
+            high = min(len(ends) - 1, max(low + 1, (low + isqrt(low * low + 4 * TABLE_CELLS)) // 2))
+            mine = order[ends[low] : ends[high]]
+            sums = np.zeros((2, (high - low) * high))
+            met = np.cumsum(before[mine])
+            for part in np.split(mine, np.unique(np.searchsorted(met, np.arange(TABLE_CELLS, met[-1] if len(met) else 0, TABLE_CELLS)))):
+                n = before[part]
+                other = np.arange(n.sum()) + np.repeat(part - np.cumsum(n), n)
+                cell = np.repeat((word[part] - low).astype(np.int64) * high, n) + word[other]
+                sums[0] += np.bincount(cell, np.repeat(count[part], n), sums.shape[1])
+                sums[1] += np.bincount(cell, count[other], sums.shape[1])
+            found = np.flatnonzero(sums[0])
+            for cells in np.split(found, range(100_000, len(found), 100_000)):
+                columns = [(cells // high + low).astype(np.int32), (cells % high).astype(np.int32), *sums[:, cells].astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["b", "a", "n_ab", "n_ba"])
+            low = high
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            lists = batch.column(0)
+            packed, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+            before = np.arange(len(packed)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            # Numbers ascend within a line, so dropping the high ones leaves the places of the others.
+            near = packed >> 32 < below
+            held.append([(packed[near] >> 32).astype(np.int32), (packed[near] & 0xFFFFFFFF).astype(np.int32), before[near].astype(np.int32)])
+            size += len(held[-1][0])
+            if size >= WORDS_PER_TABLE:
+                yield from tables(*map(np.concatenate, zip(*held)))
+                held, size = [], 0
+        if size:
+            yield from tables(*map(np.concatenate, zip(*held)))
+
+    return lines.mapInArrow(run, "b int, a int, n_ab long, n_ba long")
+
+
 def word_cooccurrence(lines: DataFrame, line_key: list[str], words: Column | str) -> DataFrame:
     """``(w1, w2, n)`` over lines of already-cleaned words.
 
@@ -146,10 +201,10 @@ def word_cooccurrence(lines: DataFrame, line_key: list[str], words: Column | str
     Words are numbered by the lines they are in, most first, and each line
     becomes one array of numbers and counts.  An unordered pair of different
     words is met once, at the rarer one, and carries both counts, so one sum
-    gives both ``(a, b)`` and ``(b, a)``.  Pairs of the ``COMMON_WORDS`` are few
-    and summed where they are.  Every other word gathers the beginnings of its
-    lines, which hold the words before it, so its pairs are made where they are
-    summed and never move.
+    gives both ``(a, b)`` and ``(b, a)``.  A common word meets the words before it
+    again and again, so its pairs are summed where they are and only sums move.
+    Every other word gathers the beginnings of its lines, which hold the words
+    before it, so its pairs are made where they are summed and never move.
     """
     w = F.col(words) if isinstance(words, str) else words
     counted = lines.select(*line_key, F.explode(w).alias("word")).groupBy(*line_key, "word").agg(F.count(F.lit(1)).alias("c"))
@@ -160,14 +215,19 @@ def word_cooccurrence(lines: DataFrame, line_key: list[str], words: Column | str
     per_line = materialize(numbered.groupBy(*line_key).agg(F.sort_array(F.collect_list(packed)).alias("_line")).select("_line"))
     number = lambda x: F.shiftright(x, 32).cast("int")
     count = lambda x: x.bitwiseAND(F.lit((1 << 32) - 1))
+    size = vocab.agg(F.sum("_df").alias("words")).first().words or 0
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, size // WORDS_PER_TABLE)
+    # Sums of a word are at most its number in each task, and take four times the space of a word in a line's beginning.
+    repeated = F.col("_df") * (size / max(1, per_line.count()) / 2) >= F.col("wid") * (4.0 * tasks)
+    common = max(COMMON_WORDS, vocab.where(repeated).count())
     met = per_line.select("_line", F.posexplode("_line").alias("at", "x")).select(
         number(F.col("x")).alias("b"), count(F.col("x")).alias("cb"), F.slice("_line", F.lit(1), F.col("at")).alias("before")
     )
-    sums = None
-    for part in (met.where(F.col("b") < COMMON_WORDS), met.where(F.col("b") >= COMMON_WORDS).repartition("b")):
-        pairs = part.select("b", "cb", F.explode("before").alias("y")).select("b", "cb", number(F.col("y")).alias("a"), count(F.col("y")).alias("ca"))
-        found = pairs.groupBy("b", "a").agg(F.sum("cb").alias("n_ab"), F.sum("ca").alias("n_ba"))
-        sums = found if sums is None else sums.unionByName(found)
+    rare = met.where(F.col("b") >= common).repartition("b").select("b", "cb", F.explode("before").alias("y"))
+    rare = rare.select("b", number(F.col("y")).alias("a"), F.col("cb").alias("n_ab"), count(F.col("y")).alias("n_ba"))
+    near = _summed_pairs(per_line.coalesce(tasks), common).repartition("b")
+    total = lambda pairs: pairs.groupBy("b", "a").agg(F.sum("n_ab").alias("n_ab"), F.sum("n_ba").alias("n_ba"))
+    sums = total(near).unionByName(total(rare))
     selves = met.where(F.col("cb") >= 2).groupBy("b").agg(F.count(F.lit(1)).alias("n"))
     first = vocab.select(F.col("wid").alias("a"), F.col("word").alias("wa"))
     second = vocab.select(F.col("wid").alias("b"), F.col("word").alias("wb"))

@@ -108,3 +108,20 @@ def test_pairs_of_rare_and_common_words(spark, monkeypatch):
     for common in (0, 2, 100):
         monkeypatch.setattr(tx, "COMMON_WORDS", common)
         assert {(r.w1, r.w2): r.n for r in tx.word_cooccurrence(lines, ["line"], "w").collect()} == want
+
+
+def test_pairs_that_come_again_are_summed_before_they_move(spark, monkeypatch):
+    lines = spark.range(3000).selectExpr("id", "array('a', 'b', concat('c', id % 7), 'b', concat('d', id)) AS w").repartition(3)
+    summed, real = [], tx._summed_pairs
+    monkeypatch.setattr(tx, "_summed_pairs", lambda rows, below: summed.append((below, real(rows, below))) or summed[-1][1])
+    monkeypatch.setattr(tx, "COMMON_WORDS", 0)
+    monkeypatch.setattr(tx, "WORDS_PER_TABLE", 5000)
+    monkeypatch.setattr(tx, "TABLE_CELLS", 10)
+    got = {(r.w1, r.w2): r.n for r in tx.word_cooccurrence(lines, ["id"], "w").where("w1 < 'd' AND w2 < 'd'").collect()}
+    want = {("a", "b"): 6000, ("b", "a"): 3000, ("b", "b"): 3000}
+    for c in range(7):
+        n = len(range(c, 3000, 7))
+        want |= {("a", f"c{c}"): n, (f"c{c}", "a"): n, ("b", f"c{c}"): n, (f"c{c}", "b"): 2 * n}
+    assert got == want
+    below, pairs = summed[0]
+    assert below >= 9 and pairs.count() < 1000
