@@ -24,6 +24,8 @@ BUCKETS = 1 << 21
 STEMS = (4, 5, 6)
 #: Labelled rows that a model is fitted on, at most.
 FIT_ROWS = 8_000
+#: Texts whose features are unpacked at a time while fitting.
+FIT_STRIP = 500
 
 
 def features(data: np.ndarray, bounds: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -125,10 +127,23 @@ def toxic_limit(severity: np.ndarray, toxic: np.ndarray) -> float:
 def _telling(bucket: np.ndarray, text: np.ndarray, grades: np.ndarray) -> np.ndarray:
     """Features in at least three texts whose share among graded texts is five standard errors off that among all."""
     bad = grades > 0
-    n, n_bad = max(1, len(grades)), max(1, int(bad.sum()))
-    seen = np.bincount(bucket, minlength=BUCKETS)
-    expected = seen * n_bad / n
-    return (seen >= 3) & (np.abs(np.bincount(bucket, bad[text], BUCKETS) - expected) > 5 * np.sqrt(expected + 0.01))
+    return _departs(np.bincount(bucket, minlength=BUCKETS), np.bincount(bucket[bad[text]], minlength=BUCKETS), len(grades), int(bad.sum()))
+
+
+def _departs(seen: np.ndarray, in_bad: np.ndarray, n: int, n_bad: int) -> np.ndarray:
+    """The test of :func:`_telling` on the texts that have each feature, and the graded ones among them."""
+    found = seen >= 3
+    expected = seen[found] * max(1, n_bad) / max(1, n)
+    found[found] = np.abs(in_bad[found] - expected) > 5 * np.sqrt(expected + 0.01)
+    return found
+
+
+def _mostly_toxic(seen: np.ndarray, in_bad: np.ndarray, n: int, n_bad: int) -> np.ndarray:
+    """Features that are at least five times as common in toxic texts."""
+    found = in_bad > 0
+    good = (seen[found] - in_bad[found]) / max(1, n - n_bad)
+    found[found] = in_bad[found] / max(1, n_bad) > 5 * good + 0.002
+    return found
 
 
 def graded(bucket: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -136,14 +151,36 @@ def graded(bucket: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarra
 
     A feature tells if it is at least five times as common in toxic texts.
     """
-    n = len(toxic)
-    bad = np.bincount(bucket, toxic[text], BUCKETS) / max(1, toxic.sum())
-    good = np.bincount(bucket, 1 - toxic[text], BUCKETS) / max(1, n - toxic.sum())
-    count = np.bincount(text, (bad > 5 * good + 0.002)[bucket], n)
+    n, bad = len(toxic), toxic > 0
+    tells = _mostly_toxic(np.bincount(bucket, minlength=BUCKETS), np.bincount(bucket[bad[text]], minlength=BUCKETS), n, int(bad.sum()))
+    count = np.bincount(text[tells[bucket]], minlength=n)
     middle = np.median(count[toxic > 0]) if toxic.any() else 0
     return (toxic + (toxic > 0) * (count > middle)).astype(np.int64)
 
 
+def useful_features(lists: pa.ChunkedArray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(bucket, text)`` pairs of the features that grades or weights can depend on.
+
+    Texts are unpacked a few at a time, so most features never take up more room
+    than in ``lists``, which has the distinct features of each text.
+    """
+
+    def unpacked() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for at in range(0, len(lists), FIT_STRIP):
+            part = lists.slice(at, FIT_STRIP).combine_chunks()
+            yield part.flatten().to_numpy(), np.repeat(np.arange(at, at + len(part)), part.value_lengths().to_numpy())
+
+    seen, in_bad = np.zeros(BUCKETS, np.int32), np.zeros(BUCKETS, np.int32)
+    for bucket, text in unpacked():
+        for counts, mine in ((seen, bucket), (in_bad, bucket[toxic[text] > 0])):
+            found, times = np.unique(mine, return_counts=True)
+            counts[found] += times.astype(np.int32)
+    sizes = len(toxic), int((toxic > 0).sum())
+    useful = _departs(seen, in_bad, *sizes) | _mostly_toxic(seen, in_bad, *sizes)
+    kept = [(bucket[useful[bucket]].astype(np.int64), text[useful[bucket]]) for bucket, text in unpacked()]
+    return tuple(np.concatenate([np.empty(0, np.int64), *(pair[k] for pair in kept)]) for k in (0, 1))
+
+
 def train_severity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> SeverityModel:
     """Fit on at most ``fit_rows`` labelled documents, chosen by hash; rows without label or text are left out.
 
@@ -152,10 +189,8 @@ def train_severity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     rows = labelled_texts(docs.where("text IS NOT NULL"), labels, "toxic", fit_rows)
     encoded = rows.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_encode, "toxic int, buckets array<int>")
     table = encoded.orderBy(F.xxhash64("buckets"), "buckets", "toxic").limit(fit_rows).toArrow()
-    sizes = np.array([len(x) for x in table["buckets"]], np.int64)
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    bucket = np.concatenate([np.asarray(c.flatten(), np.int64) for c in table["buckets"].chunks] or [np.empty(0, np.int64)])
     toxic = np.asarray(table["toxic"].to_numpy(), np.int64)
+    bucket, text = useful_features(table["buckets"], toxic)
     model = fit_severity(bucket, text, graded(bucket, text, toxic))
     model.toxic_from = toxic_limit(model.expected(bucket, text, len(toxic)), toxic)
     return model

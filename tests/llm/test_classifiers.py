@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +100,25 @@ def test_quality_on_held_out_rows(spark, base_dir, odd):
     assert sum(r[0] == r[1] for r in rows) > 0.9 * len(rows)
     model = quality.fit_additive(np.empty((0, len(quality.FEATURES))), np.empty(0))
     assert [r["score"] for r in quality.quality_scores(odd, model).collect()] == [0.5] * 7
+
+
+def test_severity_training_unpacks_few_features_at_a_time():
+    # Features made up for the test: 3,000 texts of 500 features; the toxic ones have some of their own.
+    rng = np.random.default_rng(3)
+    toxic = (np.arange(3000) % 10 == 0).astype(np.int64)
+    rows = [np.unique(np.r_[rng.integers(1000, toxicity.BUCKETS, 500), rng.integers(0, 40, 8) if bad else 50]).astype(np.int32) for bad in toxic]
+    lists = pa.chunked_array([pa.array(rows[:1200], pa.list_(pa.int32())), pa.array(rows[1200:], pa.list_(pa.int32()))])
+    all_text = np.repeat(np.arange(3000), [len(r) for r in rows])
+    all_buckets = np.concatenate(rows).astype(np.int64)
+
+    tracemalloc.start()
+    bucket, text = toxicity.useful_features(lists, toxic)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Less than two 4-byte counts per bucket and the numbers of all pairs would take.
+    assert peak < 8 * toxicity.BUCKETS + 16 * len(all_buckets)
+
+    grades = toxicity.graded(all_buckets, all_text, toxic)
+    assert np.array_equal(toxicity.graded(bucket, text, toxic), grades) and grades.max() == 2
+    found, expected = toxicity.fit_severity(bucket, text, grades, 50), toxicity.fit_severity(all_buckets, all_text, grades, 50)
+    assert np.array_equal(found.weights, expected.weights) and np.array_equal(found.thresholds, expected.thresholds)
