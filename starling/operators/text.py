@@ -8,6 +8,7 @@ document-by-vocabulary vector is ever materialised.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import isqrt
 
 import numpy as np
@@ -21,10 +22,10 @@ from starling.session import materialize
 
 #: Most terms whose values are sent to every task.
 BROADCAST_TERMS = 500_000
-#: Fewest words whose pairs are summed in every task before they move: the most common ones.
-COMMON_WORDS = 1000
-#: Words of lines whose pairs one task sums at a time, and pairs that its table holds.
-WORDS_PER_TABLE, TABLE_CELLS = 16_000_000, 4_000_000
+#: Fewest and most words whose pairs are summed where their lines are before they move: the most common ones.
+COMMON_WORDS, MOST_COMMON_WORDS = 1000, 20_000
+#: Words of lines that one table sums, about, its cells, and pairs that are added to it at a time.
+WORDS_PER_TABLE, TABLE_CELLS, PAIRS_AT_ONCE = 64_000_000, 16_000_000, 1_000_000
 
 
 def term_counts(docs: DataFrame, doc: str, tokens: Column | str, term: str = "term", n: str = "n") -> DataFrame:
@@ -143,50 +144,48 @@ def hashed_term_counts(
     )
 
 
-def _summed_pairs(lines: DataFrame, below: int) -> DataFrame:
-    """``(b, a, n_ab, n_ba)``: pairs of word numbers ``a < b < below``, summed within each task.
+def _word_ranges(lines_with: np.ndarray, pieces: int) -> list[tuple[int, int]]:
+    """Ranges of word numbers with about equally many pairs, whose tables have at most ``TABLE_CELLS`` cells.
 
-    A line is a sorted array of word numbers and counts.  The sums of a range of
-    ``b`` fit a table of fixed size, so memory does not grow with the pairs.
+    ``lines_with`` is the number of lines of each word, most first.  A table has a row for each
+    word of its range and a column for each lower number.
     """
+    met = np.cumsum(lines_with * np.cumsum(lines_with, dtype=float))
+    ranges, low = [], 0
+    while low < len(met):
+        even = np.searchsorted(met, (met[low - 1] if low else 0) + met[-1] / pieces, "right")
+        high = int(min(len(met), max(low + 1, min(even, (low + isqrt(low * low + 4 * TABLE_CELLS)) // 2))))
+        ranges.append((low, high))
+        low = high
+    return ranges
 
-    def tables(word: np.ndarray, count: np.ndarray, before: np.ndarray) -> Iterator[pa.RecordBatch]:
-        order = np.argsort(word, kind="stable")
-        ends = np.searchsorted(word, np.arange(word.max() + 2), sorter=order)
-        low = 0
-        while low < len(ends) - 1:
-            # The table has a row for each ``b`` of the range and a column for each lower number.
-            high = min(len(ends) - 1, max(low + 1, (low + isqrt(low * low + 4 * TABLE_CELLS)) // 2))
-            mine = order[ends[low] : ends[high]]
-            sums = np.zeros((2, (high - low) * high))
-            met = np.cumsum(before[mine])
-            for part in np.split(mine, np.unique(np.searchsorted(met, np.arange(TABLE_CELLS, met[-1] if len(met) else 0, TABLE_CELLS)))):
-                n = before[part]
-                other = np.arange(n.sum()) + np.repeat(part - np.cumsum(n), n)
-                cell = np.repeat((word[part] - low).astype(np.int64) * high, n) + word[other]
-                sums[0] += np.bincount(cell, np.repeat(count[part], n), sums.shape[1])
-                sums[1] += np.bincount(cell, count[other], sums.shape[1])
-            found = np.flatnonzero(sums[0])
-            for cells in np.split(found, range(100_000, len(found), 100_000)):
-                columns = [(cells // high + low).astype(np.int32), (cells % high).astype(np.int32), *sums[:, cells].astype(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["b", "a", "n_ab", "n_ba"])
-            low = high
+
+def _summed_pairs(lines: DataFrame, low: int, high: int) -> DataFrame:
+    """``(b, a, n_ab, n_ba)``: pairs of word numbers ``a < b`` with ``low <= b < high``, summed within each task.
+
+    A line is a sorted array of word numbers and counts.  The sums are one table of
+    fixed size, so neither memory nor rows grow with the lines of a task.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        sums = np.zeros((2, (high - low) * high), np.int64)
         for batch in batches:
             lists = batch.column(0)
             packed, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-            before = np.arange(len(packed)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            # Numbers ascend within a line, so dropping the high ones leaves the places of the others.
-            near = packed >> 32 < below
-            held.append([(packed[near] >> 32).astype(np.int32), (packed[near] & 0xFFFFFFFF).astype(np.int32), before[near].astype(np.int32)])
-            size += len(held[-1][0])
-            if size >= WORDS_PER_TABLE:
-                yield from tables(*map(np.concatenate, zip(*held)))
-                held, size = [], 0
-        if size:
-            yield from tables(*map(np.concatenate, zip(*held)))
+            word, count = packed >> 32, packed & 0xFFFFFFFF
+            mine = np.flatnonzero((word >= low) & (word < high))
+            before = mine - np.repeat(np.cumsum(lengths) - lengths, lengths)[mine]
+            met = np.cumsum(before)
+            cuts = np.searchsorted(met, np.arange(PAIRS_AT_ONCE, met[-1] if len(met) else 0, PAIRS_AT_ONCE))
+            for part, n in zip(np.split(mine, cuts), np.split(before, cuts)):
+                other = np.arange(n.sum()) + np.repeat(part - np.cumsum(n), n)
+                cell = np.repeat((word[part] - low) * high, n) + word[other]
+                np.add.at(sums[0], cell, np.repeat(count[part], n))
+                np.add.at(sums[1], cell, count[other])
+        found = np.flatnonzero(sums[0])
+        for cells in np.split(found, range(100_000, len(found), 100_000)):
+            columns = [(cells // high + low).astype(np.int32), (cells % high).astype(np.int32), *sums[:, cells]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["b", "a", "n_ab", "n_ba"])
 
     return lines.mapInArrow(run, "b int, a int, n_ab long, n_ba long")
 
@@ -202,7 +201,8 @@ def word_cooccurrence(lines: DataFrame, line_key: list[str], words: Column | str
     becomes one array of numbers and counts.  An unordered pair of different
     words is met once, at the rarer one, and carries both counts, so one sum
     gives both ``(a, b)`` and ``(b, a)``.  A common word meets the words before it
-    again and again, so its pairs are summed where they are and only sums move.
+    again and again, so its pairs are summed where they are and only sums move.  Each
+    task does so for many lines and a range of words, so that few sums are made twice.
     Every other word gathers the beginnings of its lines, which hold the words
     before it, so its pairs are made where they are summed and never move.
     """
@@ -216,16 +216,18 @@ def word_cooccurrence(lines: DataFrame, line_key: list[str], words: Column | str
     number = lambda x: F.shiftright(x, 32).cast("int")
     count = lambda x: x.bitwiseAND(F.lit((1 << 32) - 1))
     size = vocab.agg(F.sum("_df").alias("words")).first().words or 0
-    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, size // WORDS_PER_TABLE)
-    # Sums of a word are at most its number in each task, and take four times the space of a word in a line's beginning.
-    repeated = F.col("_df") * (size / max(1, per_line.count()) / 2) >= F.col("wid") * (4.0 * tasks)
-    common = max(COMMON_WORDS, vocab.where(repeated).count())
+    shares = max(2, -(-size // WORDS_PER_TABLE))
+    # Sums of a word are at most its number in each share of the lines, and take four times the space of a word in a line's beginning.
+    repeated = F.col("_df") * (size / max(1, per_line.count()) / 2) >= F.col("wid") * (4.0 * shares)
+    common = min(MOST_COMMON_WORDS, max(COMMON_WORDS, vocab.where(repeated).count()))
+    lines_with = np.array([r["_df"] for r in vocab.where(F.col("wid") < common).orderBy("wid").select("_df").collect()], dtype=np.int64)
+    ranges = _word_ranges(lines_with, -(-lines.sparkSession.sparkContext.defaultParallelism // shares)) or [(0, 1)]
     met = per_line.select("_line", F.posexplode("_line").alias("at", "x")).select(
         number(F.col("x")).alias("b"), count(F.col("x")).alias("cb"), F.slice("_line", F.lit(1), F.col("at")).alias("before")
     )
     rare = met.where(F.col("b") >= common).repartition("b").select("b", "cb", F.explode("before").alias("y"))
     rare = rare.select("b", number(F.col("y")).alias("a"), F.col("cb").alias("n_ab"), count(F.col("y")).alias("n_ba"))
-    near = _summed_pairs(per_line.coalesce(tasks), common).repartition("b")
+    near = reduce(DataFrame.unionByName, (_summed_pairs(per_line.coalesce(shares), *r) for r in ranges)).repartition("b")
     total = lambda pairs: pairs.groupBy("b", "a").agg(F.sum("n_ab").alias("n_ab"), F.sum("n_ba").alias("n_ba"))
     sums = total(near).unionByName(total(rare))
     selves = met.where(F.col("cb") >= 2).groupBy("b").agg(F.count(F.lit(1)).alias("n"))

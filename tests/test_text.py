@@ -113,7 +113,7 @@ def test_pairs_of_rare_and_common_words(spark, monkeypatch):
 def test_pairs_that_come_again_are_summed_before_they_move(spark, monkeypatch):
     lines = spark.range(3000).selectExpr("id", "array('a', 'b', concat('c', id % 7), 'b', concat('d', id)) AS w").repartition(3)
     summed, real = [], tx._summed_pairs
-    monkeypatch.setattr(tx, "_summed_pairs", lambda rows, below: summed.append((below, real(rows, below))) or summed[-1][1])
+    monkeypatch.setattr(tx, "_summed_pairs", lambda rows, low, high: summed.append((high, real(rows, low, high))) or summed[-1][1])
     monkeypatch.setattr(tx, "COMMON_WORDS", 0)
     monkeypatch.setattr(tx, "WORDS_PER_TABLE", 5000)
     monkeypatch.setattr(tx, "TABLE_CELLS", 10)
@@ -123,5 +123,12 @@ def test_pairs_that_come_again_are_summed_before_they_move(spark, monkeypatch):
         n = len(range(c, 3000, 7))
         want |= {("a", f"c{c}"): n, (f"c{c}", "a"): n, ("b", f"c{c}"): n, (f"c{c}", "b"): 2 * n}
     assert got == want
-    below, pairs = summed[0]
-    assert below >= 9 and pairs.count() < 1000
+    assert summed[-1][0] >= 9 and sum(pairs.count() for _, pairs in summed) < 1000
+
+
+def test_sums_of_pairs_do_not_grow_with_the_lines(spark):
+    # A hundred times as many lines of the same words, over several batches, give as many rows.
+    lines = lambda n: spark.range(n).selectExpr("transform(sequence(0L, 5L), x -> shiftleft(x, 32) + 1 + id % 2) AS line").coalesce(1)
+    few, many = (tx._summed_pairs(lines(n), 2, 6).collect() for n in (1000, 100_000))
+    assert len(few) == len(many) == 14
+    assert {tuple(r) for r in many} == {(b, a, 150_000, 150_000) for b in range(2, 6) for a in range(b)}
